@@ -1,0 +1,3 @@
+"""DuckDB SQL that states the results of some jobs independently of Spark."""
+
+ORACLE_SQL: dict[str, str] = {}
