@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colscope.operators import enrich, profile
-from colscope.sources.tables import read_table, read_tables
+from colscope.operators import catalog, enrich, metadata, profile
 from colscope.session import work_dir
+from colscope.sources.documents import parse_documents
+from colscope.sources.tables import read_table, read_tables
 
 
 def _sources(spark: SparkSession, data_dir: str):
@@ -91,3 +92,86 @@ def query_ready_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.business_names(_sources(spark, data_dir), read_table(spark, data_dir, "catalog_columns"))
+
+
+
+def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_documents(read_table(spark, data_dir, "metadata_docs"))
+
+
+def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.catalog_tables(read_table(spark, data_dir, "table_catalog"))
+
+
+def latest_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.latest_table(read_table(spark, data_dir, "table_catalog"))
+
+
+def draft_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.draft_metadata(read_table(spark, data_dir, "table_catalog"), read_table(spark, data_dir, "catalog_columns"))
+
+
+def verify_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.verify_ingestion(
+        read_table(spark, data_dir, "table_catalog"),
+        read_table(spark, data_dir, "dataset_records"),
+        read_table(spark, data_dir, "column_records"),
+    )
+
+
+def read_metadata_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse every document; rejected ones are also written to a reject table."""
+    from colscope.plans.catalog_load import read_and_quarantine
+
+    return read_and_quarantine(_parsed(spark, data_dir), f"{work_dir(spark)}/metadata_rejects")
+
+
+def validate_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metadata.validate_structure(_parsed(spark, data_dir))
+
+
+def ingest_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from colscope.plans.catalog_load import append_datasets
+
+    return append_datasets(metadata.ingest_datasets(_parsed(spark, data_dir)), f"{work_dir(spark)}/catalog/datasets")
+
+
+def ingest_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    from colscope.plans.catalog_load import append_columns
+
+    return append_columns(
+        metadata.ingest_columns(_parsed(spark, data_dir)),
+        f"{work_dir(spark)}/catalog/columns",
+        f"{work_dir(spark)}/catalog/column_failures",
+    )
+
+
+def load_metadata_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    from colscope.plans.catalog_load import load_catalog
+
+    return load_catalog(read_table(spark, data_dir, "metadata_docs"), f"{work_dir(spark)}/catalog")
+
+
+def ingestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metadata.ingestion_summary(metadata.load_outcomes(_parsed(spark, data_dir)))
+
+
+def ground_sample_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _sources(spark, data_dir)
+    return metadata.ground_sample_values(
+        _parsed(spark, data_dir), profile.value_counts(tables), {"ops.moves": "moves", "ops.branches": "branches"}
+    )
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metadata.schema_drift(_parsed(spark, data_dir), read_table(spark, data_dir, "catalog_columns"))
+
+
+def undocumented_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metadata.undocumented_tables(
+        read_table(spark, data_dir, "table_catalog"), _parsed(spark, data_dir), read_table(spark, data_dir, "dataset_records")
+    )
+
+
+def stale_documentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metadata.stale_documentation(read_table(spark, data_dir, "table_catalog"), _parsed(spark, data_dir))

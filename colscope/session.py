@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +40,13 @@ def work_dir(spark: SparkSession) -> str:
         current = tempfile.mkdtemp(prefix="run-")
         sc.setCheckpointDir(current)
     return current.rstrip("/")
+
+
+def run_stamp() -> str:
+    """Run time as ``yyyyMMdd_HHmmss`` (UTC), used in output file and folder names."""
+    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of job ``name`` below the shared work folder."""
+    return f"{work_dir(spark)}/{name}/run-{run_stamp()}-{uuid.uuid4().hex[:8]}"
