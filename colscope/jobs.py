@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colscope.operators import catalog, enrich, metadata, profile
-from colscope.session import work_dir
+from colscope.operators import catalog, enrich, metadata, profile, replies
+from colscope.session import run_folder, run_stamp, work_dir
 from colscope.sources.documents import parse_documents
 from colscope.sources.tables import read_table, read_tables
 
@@ -175,3 +175,52 @@ def undocumented_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_documentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata.stale_documentation(read_table(spark, data_dir, "table_catalog"), _parsed(spark, data_dir))
+
+
+def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "model_replies")
+
+
+def extract_yaml(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replies.extract_yaml(_replies(spark, data_dir))
+
+
+def extract_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replies.extract_json(_replies(spark, data_dir))
+
+
+def refine_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replies.refine_names(_replies(spark, data_dir))
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replies.run_summary(_replies(spark, data_dir))
+
+
+def write_metadata_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each synthesized document as a file of this run; returns one row per reply."""
+    from colscope.plans.exports import export_synthesis
+
+    return export_synthesis(_replies(spark, data_dir), run_folder(spark, "metadata"), run_stamp())
+
+
+def write_validation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one JSON report per review reply; document names are those of the same run."""
+    import datetime as dt
+
+    from colscope.plans.exports import export_reports
+
+    run = run_stamp()
+    return export_reports(_replies(spark, data_dir), run_folder(spark, "reports"), run, dt.datetime.now(dt.timezone.utc).isoformat())
+
+
+def draft_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one draft document per listed table; returns the draft rows."""
+    from colscope.plans.exports import export_drafts
+
+    return export_drafts(
+        read_table(spark, data_dir, "table_catalog"),
+        read_table(spark, data_dir, "catalog_columns"),
+        run_folder(spark, "drafts"),
+        run_stamp(),
+    )
