@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colscope.operators import catalog, enrich, metadata, profile, replies
+from colscope.operators import catalog, enrich, metadata, profile, replies, search
 from colscope.session import run_folder, run_stamp, work_dir
 from colscope.sources.documents import parse_documents
 from colscope.sources.tables import read_table, read_tables
@@ -224,3 +224,49 @@ def draft_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         run_folder(spark, "drafts"),
         run_stamp(),
     )
+
+
+def _search_inputs(spark: SparkSession, data_dir: str):
+    return (
+        read_table(spark, data_dir, "search_requests"),
+        read_table(spark, data_dir, "column_records"),
+        read_table(spark, data_dir, "dataset_records"),
+    )
+
+
+def similar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    req, cols, _ = _search_inputs(spark, data_dir)
+    return search.similar_columns(req, cols)
+
+
+def similar_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    req, _, ds = _search_inputs(spark, data_dir)
+    return search.similar_datasets(req, ds)
+
+
+def pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    req, cols, ds = _search_inputs(spark, data_dir)
+    return search.pattern_search(req, cols, ds)
+
+
+def pattern_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    req, cols, _ = _search_inputs(spark, data_dir)
+    return search.pattern_insights(req, search.similar_columns(req, cols))
+
+
+def consistency_guidance(spark: SparkSession, data_dir: str) -> DataFrame:
+    req, cols, ds = _search_inputs(spark, data_dir)
+    return search.consistency_guidance(req, search.similar_columns(req, cols), search.similar_datasets(req, ds))
+
+
+def catalog_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, cols, ds = _search_inputs(spark, data_dir)
+    return search.catalog_status(ds, cols)
+
+
+def embed_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embed every record and request; vectors are written beside the catalog records."""
+    from colscope.plans.catalog_search import write_embeddings
+
+    req, cols, ds = _search_inputs(spark, data_dir)
+    return write_embeddings(search.embed_metadata(ds, cols, req), run_folder(spark, "embeddings"))
