@@ -33,16 +33,31 @@ def token_bucket(token: Column, buckets: int = EMBED_BUCKETS) -> Column:
     return F.pmod(F.conv(F.substring(F.md5(token), 1, 8), 16, 10).cast("long"), F.lit(buckets))
 
 
-def hashed_embedding(text: Column, buckets: int = EMBED_BUCKETS) -> Column:
-    """Token counts per hash bucket, divided by their Euclidean norm (zeros without tokens)."""
+def bucket_counts(text: Column, buckets: int = EMBED_BUCKETS) -> Column:
+    """Token counts per hash bucket of a text (an ``array<int>`` of ``buckets`` values)."""
     ids = F.transform(tokens(text), lambda t: token_bucket(t, buckets))
-    counts = F.transform(F.sequence(F.lit(0), F.lit(buckets - 1)), lambda i: F.size(F.filter(ids, lambda b: b == i)))
+    zeros = F.array_repeat(F.lit(0), buckets)
+    return F.aggregate(ids, zeros, lambda acc, b: F.transform(acc, lambda x, j: x + F.when(j == b, 1).otherwise(0)))
+
+
+def normalised(counts: Column) -> Column:
+    """Counts divided by their Euclidean norm as floats; all zeros when there are none."""
     norm = F.sqrt(F.aggregate(counts, F.lit(0).cast("long"), lambda acc, x: acc + x * x).cast("double"))
     return F.when(norm > 0, F.transform(counts, lambda x: (x / norm).cast("float"))).otherwise(
-        F.array_repeat(F.lit(0.0).cast("float"), buckets)
+        F.transform(counts, lambda x: F.lit(0.0).cast("float"))
     )
 
 
+def hashed_embedding(df: DataFrame, text: str, out: str = "embedding", buckets: int = EMBED_BUCKETS) -> DataFrame:
+    """Add the hashed-token vector of column ``text`` as column ``out``.
+
+    Bucket counts are materialised in their own projection so the per-token
+    hashing runs once per token, not once per bucket.
+    """
+    counted = df.withColumn("_counts", bucket_counts(F.col(text), buckets))
+    return counted.withColumn(out, normalised(F.col("_counts"))).drop("_counts")
+
+
 def _top_block(k: int, threshold: float):
     """Per block: cosine of every request with every record, keeping each request's top ``k`` above threshold."""
 

@@ -226,6 +226,5 @@ def embed_metadata(dataset_records: DataFrame, column_records: DataFrame, reques
     )
     from colscope.functions.vectors import tokens
 
-    return rows.select(
-        "kind", "id", F.size(tokens(F.col("text"))).cast("int").alias("tokens"), hashed_embedding(F.col("text")).alias("embedding")
-    )
+    counted = rows.select("kind", "id", "text", F.size(tokens(F.col("text"))).cast("int").alias("tokens"))
+    return hashed_embedding(counted, "text").select("kind", "id", "tokens", "embedding")
