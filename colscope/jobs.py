@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colscope.operators import catalog, enrich, metadata, profile, replies, search
+from colscope.operators import analysis, catalog, enrich, metadata, profile, records, replies, sampling, search
 from colscope.session import run_folder, run_stamp, work_dir
 from colscope.sources.documents import parse_documents
 from colscope.sources.tables import read_table, read_tables
@@ -270,3 +270,66 @@ def embed_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
     req, cols, ds = _search_inputs(spark, data_dir)
     return write_embeddings(search.embed_metadata(ds, cols, req), run_folder(spark, "embeddings"))
+
+
+def review_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review final documents offline and write one JSON report per document."""
+    from colscope.plans.review import review_and_report
+
+    return review_and_report(_parsed(spark, data_dir), run_folder(spark, "reviews"))
+
+
+def primary_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.primary_key_candidates(_sources(spark, data_dir))
+
+
+def foreign_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.foreign_key_candidates(_sources(spark, data_dir), "moves", "branches")
+
+
+def column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.column_correlations(read_table(spark, data_dir, "moves"))
+
+
+def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.seasonality_profile(read_table(spark, data_dir, "moves"))
+
+
+def geographic_variation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.geographic_variation(read_table(spark, data_dir, "moves"))
+
+
+def duplicate_catalog_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.duplicate_catalog_records(read_table(spark, data_dir, "dataset_records"), read_table(spark, data_dir, "column_records"))
+
+
+def upsert_column_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge stored records into current catalogs (columns by table and name, datasets by table)."""
+    from colscope.plans.catalog_load import merge_current
+
+    return merge_current(
+        read_table(spark, data_dir, "column_records"), read_table(spark, data_dir, "dataset_records"), f"{work_dir(spark)}/current"
+    )
+
+
+def business_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.business_name_conflicts(read_table(spark, data_dir, "column_records"))
+
+
+def analytics_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.analytics_coverage(read_table(spark, data_dir, "column_records"))
+
+
+def discovery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.discovery_report(_sources(spark, data_dir))
+
+
+def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.sample_rows(read_table(spark, data_dir, "moves"))
+
+
+def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from colscope.plans.describe import describe_tables
+
+    work_dir(spark)
+    return describe_tables(_sources(spark, data_dir))

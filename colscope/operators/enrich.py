@@ -64,3 +64,63 @@ def business_names(tables: Tables, catalog_columns: DataFrame | None = None) ->
     if catalog_columns is not None:
         names = catalog_columns.select("column_name").unionByName(names)
     return names.distinct().select("column_name", business_name(F.col("column_name")).alias("business_name"))
+
+
+# Business areas of discovery, in the order the name rules are tried.
+AREA_OF_CONTEXT = {
+    "crew_operations": "operational_metric",
+    "financial_metrics": "financial_amount",
+    "geographic_operations": "geographic_identifier",
+    "workflow_tracking": "workflow_status",
+}
+SERVICE_WORDS = ["tier", "service", "type", "priority"]
+CUSTOMER_WORDS = ["cust", "segment"]
+
+
+def area_expr(column_name: F.Column) -> F.Column:
+    """Business area of a column by name rules (the six semantic types, else general)."""
+    from functools import reduce
+
+    from colscope.operators.profile import domain_expr
+
+    ctx = domain_expr(column_name)
+    lowered = F.lower(column_name)
+
+    def any_of(words: list[str]) -> F.Column:
+        return reduce(lambda a, b: a | b, [lowered.contains(w) for w in words])
+
+    out = F.when(F.lit(False), F.lit(None))
+    for context, area in AREA_OF_CONTEXT.items():
+        out = out.when(ctx == context, F.lit(area))
+    return out.when(any_of(SERVICE_WORDS), "service_classification").when(any_of(CUSTOMER_WORDS), "customer_attribute").otherwise(
+        "general"
+    )
+
+
+def discovery_report(tables: Tables, stats: DataFrame | None = None) -> DataFrame:
+    """Columns of each table grouped into business areas, with profile figures."""
+    from colscope.operators.profile import column_stats, role_expr
+
+    stats = stats if stats is not None else column_stats(tables)
+    cols = F.broadcast(schema_columns(tables).select(*KEY, "ordinal_position"))
+    rows = stats.join(cols, KEY).select(
+        *KEY,
+        "ordinal_position",
+        "null_percentage",
+        area_expr(F.col("column_name")).alias("area"),
+        role_expr(F.col("non_null_count"), F.col("cardinality_ratio"), F.col("distinct_count")).alias("role"),
+    )
+    agg = rows.groupBy("table_name", "area").agg(
+        F.sort_array(F.collect_list(F.struct("ordinal_position", "column_name"))).alias("cols"),
+        F.round(F.avg("null_percentage"), 2).alias("mean_null_percentage"),
+        F.count(F.when(F.col("role") == "identifier", 1)).alias("identifiers"),
+    )
+    names = F.transform("cols", lambda c: c["column_name"])
+    return agg.select(
+        "table_name",
+        "area",
+        names.alias("columns"),
+        F.size(names).cast("int").alias("column_count"),
+        "mean_null_percentage",
+        F.col("identifiers").cast("int"),
+    )
