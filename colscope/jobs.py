@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colscope.operators import analysis, catalog, enrich, metadata, profile, records, replies, sampling, search
+from colscope.operators import analysis, approx, catalog, enrich, metadata, profile, records, replies, sampling, search
 from colscope.session import run_folder, run_stamp, work_dir
 from colscope.sources.documents import parse_documents
 from colscope.sources.tables import read_table, read_tables
@@ -333,3 +333,11 @@ def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     work_dir(spark)
     return describe_tables(_sources(spark, data_dir))
+
+
+def approx_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_column_stats(_sources(spark, data_dir))
+
+
+def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_values(_sources(spark, data_dir))
