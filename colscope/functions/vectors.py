@@ -58,12 +58,16 @@ def hashed_embedding(df: DataFrame, text: str, out: str = "embedding", buckets:
     return counted.withColumn(out, normalised(F.col("_counts"))).drop("_counts")
 
 
-def _top_block(k: int, threshold: float):
-    """Per block: cosine of every request with every record, keeping each request's top ``k`` above threshold."""
+def _top_block(k: int | None, threshold: float, at_least: bool = False):
+    """Per block: cosine of every request with every record, keeping each request's top ``k`` above threshold.
+
+    ``k=None`` keeps every record above the threshold; ``at_least`` makes the
+    threshold inclusive.
+    """
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "object_id": pd.Series([], dtype="object"),
-                              "similarity": pd.Series([], dtype="float64")})
+        empty = pd.DataFrame({"query_id": pd.Series([], dtype=left["query_id"].dtype),
+                              "object_id": pd.Series([], dtype="object"), "similarity": pd.Series([], dtype="float64")})
         if left.empty or right.empty:
             return empty
         q = np.stack(left["vec"].to_numpy()).astype(np.float64)
@@ -77,17 +81,19 @@ def _top_block(k: int, threshold: float):
         qids = left["query_id"].to_numpy()
         for i in range(sims.shape[0]):
             row = sims[i, order_ids]
-            hit = np.nonzero(row > threshold)[0]
+            hit = np.nonzero(row >= threshold if at_least else row > threshold)[0]
             if hit.size == 0:
                 continue
             # Sort hits by similarity descending; ties keep object_id order (stable sort).
-            top = hit[np.argsort(-row[hit], kind="stable")][:k]
+            top = hit[np.argsort(-row[hit], kind="stable")]
+            if k is not None:
+                top = top[:k]
             out_q.extend([qids[i]] * len(top))
             out_o.extend(ids[order_ids[top]].tolist())
             out_s.extend(row[top].tolist())
         if not out_q:
             return empty
-        return pd.DataFrame({"query_id": np.asarray(out_q, dtype="int64"), "object_id": out_o, "similarity": out_s})
+        return pd.DataFrame({"query_id": out_q, "object_id": out_o, "similarity": out_s})
 
     return run
 
@@ -95,10 +101,11 @@ def _top_block(k: int, threshold: float):
 def exact_neighbours(
     requests: DataFrame,
     records: DataFrame,
-    k: int,
+    k: int | None,
     threshold: float,
     record_blocks: int | None = None,
     max_requests_per_block: int = 50_000,
+    at_least: bool = False,
 ) -> DataFrame:
     """Exact top-``k`` cosine neighbours above ``threshold`` for every request.
 
@@ -112,8 +119,12 @@ def exact_neighbours(
     through the driver.
     """
     spark = requests.sparkSession
+    qtype = requests.schema["query_id"].dataType.simpleString()
     if record_blocks is None:
         record_blocks = max(1, spark.sparkContext.defaultParallelism)
+    # Fresh attributes on both sides, so a self-search (records against records) stays unambiguous.
+    requests = requests.select(F.col("query_id").alias("query_id"), F.col("vec").alias("vec"))
+    records = records.select(F.col("object_id").alias("object_id"), F.col("vec").alias("vec"))
     n_requests = requests.count()
     slices = max(1, -(-n_requests // max_requests_per_block))
     left = requests.withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(slices))).withColumn(
@@ -126,9 +137,38 @@ def exact_neighbours(
         left.select("qb", "rb", "query_id", "vec")
         .groupBy("qb", "rb")
         .cogroup(right.select("qb", "rb", "object_id", "vec").groupBy("qb", "rb"))
-        .applyInPandas(_top_block(k, threshold), "query_id long, object_id string, similarity double")
+        .applyInPandas(_top_block(k, threshold, at_least), f"query_id {qtype}, object_id string, similarity double")
     )
+    if k is None:
+        return hits
     from pyspark.sql import Window
 
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("object_id").asc())
     return hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def connected_components(edges: DataFrame, max_iterations: int = 64) -> DataFrame:
+    """``(node, component)`` for every node of an undirected edge list ``(src, dst)``.
+
+    Small-label propagation: each round every node takes the smallest label
+    among itself and its neighbours, until no label changes.  Each round is a
+    join and a grouped ``min`` (partial aggregation), and the labels are
+    checkpointed so lineage stays one round deep.
+    """
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = both.checkpoint()
+    labels = both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
+    for _ in range(max_iterations):
+        incoming = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+            F.min("component").alias("candidate")
+        )
+        updated = labels.join(incoming, "node", "left").select(
+            "node", F.least("component", F.coalesce("candidate", "component")).alias("component")
+        ).checkpoint()
+        changed = updated.join(labels.withColumnRenamed("component", "old"), "node").where(
+            F.col("component") != F.col("old")
+        ).limit(1).count()
+        labels = updated
+        if not changed:
+            break
+    return labels

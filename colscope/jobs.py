@@ -341,3 +341,13 @@ def approx_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_values(_sources(spark, data_dir))
+
+
+def column_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    work_dir(spark)
+    return search.column_similarity_groups(read_table(spark, data_dir, "column_records"))
+
+
+def approx_similar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    req, cols, _ = _search_inputs(spark, data_dir)
+    return search.approx_similar_columns(req, cols)

@@ -228,3 +228,95 @@ def embed_metadata(dataset_records: DataFrame, column_records: DataFrame, reques
 
     counted = rows.select("kind", "id", "text", F.size(tokens(F.col("text"))).cast("int").alias("tokens"))
     return hashed_embedding(counted, "text").select("kind", "id", "tokens", "embedding")
+
+
+GROUP_THRESHOLD = 0.85
+
+
+def column_similarity_groups(column_records: DataFrame, threshold: float = GROUP_THRESHOLD) -> DataFrame:
+    """Records linked transitively by cosine similarity of at least ``threshold``.
+
+    Links come from the blocked exact search of every record against every
+    record (only pairs at or above the threshold leave a task); groups are the
+    connected components of the links.
+    """
+    from colscope.functions.vectors import connected_components
+
+    vecs = _vectors(column_records, "object_id")
+    pairs = exact_neighbours(vecs.withColumnRenamed("object_id", "query_id"), vecs, None, threshold, at_least=True)
+    edges = pairs.where(F.col("query_id") < F.col("object_id")).select(
+        F.col("query_id").alias("src"), F.col("object_id").alias("dst")
+    )
+    comps = connected_components(edges)
+    names = column_records.select(F.col("object_id").alias("node"), "business_name")
+    groups = comps.join(names, "node").groupBy("component").agg(
+        F.count(F.lit(1)).alias("group_size"),
+        F.array_sort(F.collect_set("business_name")).alias("names"),
+    )
+    return comps.join(groups, "component").where(F.col("group_size") >= 2).select(
+        F.col("node").alias("object_id"),
+        F.col("component").alias("group_id"),
+        F.col("group_size").cast("long"),
+        "names",
+    )
+
+
+def approx_similar_columns(
+    requests: DataFrame,
+    column_records: DataFrame,
+    k: int = COLUMN_K,
+    threshold: float = COLUMN_THRESHOLD,
+    clusters: int | None = None,
+    probes: int = 3,
+    seed: int = 7,
+) -> DataFrame:
+    """Approximate column search: probe the nearest clusters of a k-means index.
+
+    Record vectors are clustered with Spark ML k-means (on unit vectors, so
+    Euclidean order matches cosine order); every request probes its
+    ``probes`` nearest centroids, and exact cosine runs only between a request
+    and the records of the clusters it probes.  Recall grows with ``probes``.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    from colscope.functions.vectors import _top_block
+
+    recs = _vectors(column_records, "object_id")
+    reqs = _vectors(requests, "query_id")
+
+    def unit(c):
+        norm = F.sqrt(F.aggregate(c, F.lit(0.0), lambda a, x: a + x * x))
+        return F.transform(c, lambda x: x / norm)
+
+    n = recs.count()
+    clusters = clusters or max(2, min(256, int(n ** 0.5 // 2)))
+    train = recs.select("object_id", array_to_vector(unit(F.col("vec"))).alias("features"))
+    model = KMeans(k=clusters, seed=seed, maxIter=20, featuresCol="features").fit(train)
+    centres = [list(map(float, c / (sum(x * x for x in c) ** 0.5 or 1.0))) for c in model.clusterCenters()]
+    centre_arr = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centres])
+    assigned = model.transform(train).select("object_id", F.col("prediction").alias("cell"))
+    rec_cells = recs.join(assigned, "object_id")
+
+    # Requests: similarity to every centre (a bounded broadcast of k centres), keep the nearest few.
+    dots = F.transform(centre_arr, lambda c: F.aggregate(F.zip_with(c, unit(F.col("vec")), lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x))
+    ranked = F.slice(
+        F.array_sort(F.transform(F.sequence(F.lit(0), F.lit(len(centres) - 1)), lambda i: F.struct((-F.element_at(dots, i + 1)).alias("d"), i.alias("cell")))),
+        1,
+        probes,
+    )
+    probes_df = reqs.select("query_id", "vec", F.explode(ranked).alias("p")).select("query_id", "vec", F.col("p.cell").alias("cell"))
+    hits = (
+        probes_df.groupBy("cell")
+        .cogroup(rec_cells.select("cell", "object_id", "vec").groupBy("cell"))
+        .applyInPandas(_top_block(k, threshold), "query_id long, object_id string, similarity double")
+    )
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("object_id").asc())
+    top = hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    fields = column_records.select("object_id", "column_name", "parent_table", "business_name", "semantic_type")
+    return top.join(fields, "object_id").select(
+        "query_id", F.col("rank").cast("int"), "object_id", "column_name", "parent_table", "business_name", "semantic_type",
+        F.round("similarity", 3).alias("similarity"),
+    )
