@@ -351,3 +351,12 @@ def column_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     req, cols, _ = _search_inputs(spark, data_dir)
     return search.approx_similar_columns(req, cols)
+
+
+def semantic_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on reviewed records, keep the model, and write predictions for declared columns."""
+    from colscope.plans.classification import train_and_predict
+
+    return train_and_predict(
+        read_table(spark, data_dir, "column_records"), read_table(spark, data_dir, "catalog_columns"), run_folder(spark, "semantic_types")
+    )
