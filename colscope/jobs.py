@@ -123,7 +123,7 @@ def read_metadata_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every document; rejected ones are also written to a reject table."""
     from colscope.plans.catalog_load import read_and_quarantine
 
-    return read_and_quarantine(_parsed(spark, data_dir), f"{work_dir(spark)}/metadata_rejects")
+    return read_and_quarantine(_parsed(spark, data_dir), f"{run_folder(spark, 'metadata_rejects')}/rejects")
 
 
 def validate_structure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,23 +133,20 @@ def validate_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     from colscope.plans.catalog_load import append_datasets
 
-    return append_datasets(metadata.ingest_datasets(_parsed(spark, data_dir)), f"{work_dir(spark)}/catalog/datasets")
+    return append_datasets(metadata.ingest_datasets(_parsed(spark, data_dir)), f"{run_folder(spark, 'catalog')}/datasets")
 
 
 def ingest_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     from colscope.plans.catalog_load import append_columns
 
-    return append_columns(
-        metadata.ingest_columns(_parsed(spark, data_dir)),
-        f"{work_dir(spark)}/catalog/columns",
-        f"{work_dir(spark)}/catalog/column_failures",
-    )
+    base = run_folder(spark, "catalog")
+    return append_columns(metadata.ingest_columns(_parsed(spark, data_dir)), f"{base}/columns", f"{base}/column_failures")
 
 
 def load_metadata_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     from colscope.plans.catalog_load import load_catalog
 
-    return load_catalog(read_table(spark, data_dir, "metadata_docs"), f"{work_dir(spark)}/catalog")
+    return load_catalog(read_table(spark, data_dir, "metadata_docs"), run_folder(spark, "catalog"))
 
 
 def ingestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,7 +305,7 @@ def upsert_column_records(spark: SparkSession, data_dir: str) -> DataFrame:
     from colscope.plans.catalog_load import merge_current
 
     return merge_current(
-        read_table(spark, data_dir, "column_records"), read_table(spark, data_dir, "dataset_records"), f"{work_dir(spark)}/current"
+        read_table(spark, data_dir, "column_records"), read_table(spark, data_dir, "dataset_records"), run_folder(spark, "current")
     )
 
 
@@ -360,3 +357,32 @@ def semantic_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_predict(
         read_table(spark, data_dir, "column_records"), read_table(spark, data_dir, "catalog_columns"), run_folder(spark, "semantic_types")
     )
+
+
+def stream_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the documents into fresh catalogs of this run; returns the outcome rows."""
+    from colscope.streaming.catalog_stream import stream_catalog_load as run
+
+    base = run_folder(spark, "stream_catalog")
+    return run(spark, f"{data_dir}/metadata_docs.parquet", f"{base}/catalog", f"{base}/checkpoint")
+
+
+def stream_pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    from colscope.streaming.search_stream import stream_pattern_search as run
+
+    base = run_folder(spark, "stream_search")
+    return run(
+        spark,
+        f"{data_dir}/search_requests.parquet",
+        read_table(spark, data_dir, "column_records"),
+        read_table(spark, data_dir, "dataset_records"),
+        f"{base}/out",
+        f"{base}/checkpoint",
+    )
+
+
+def stream_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from colscope.streaming.stats_stream import stream_column_stats as run
+
+    base = run_folder(spark, "stream_stats")
+    return run(spark, f"{data_dir}/moves.parquet", "moves", f"{base}/out", f"{base}/checkpoint")

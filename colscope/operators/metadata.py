@@ -8,7 +8,7 @@ an anti-join, and reruns never store a record twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Defaults for missing or null fields of dataset and column records.
@@ -221,14 +221,22 @@ def dataset_candidates(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _first_seen(rows: DataFrame, order: list[str]) -> DataFrame:
+def _first_seen(rows: DataFrame, order: list[str], stored: DataFrame | None = None) -> DataFrame:
     """Mark the first row of each ``object_id`` by ``order`` as ``first``.
 
     The first key per id is a grouped ``min`` (partial aggregation absorbs a
-    hot record stored many times), joined back on the id.
+    hot record stored many times), joined back on the id.  ``stored`` lists
+    records already in the catalog with the document that stored them
+    (``object_id, doc_id``); a record stored by another document is never
+    first again, one stored by the same document (a replayed load) still is.
     """
     firsts = rows.groupBy("object_id").agg(F.min(F.struct(*order)).alias("first_key"))
-    return rows.join(firsts, "object_id").withColumn("first", F.struct(*order) == F.col("first_key")).drop("first_key")
+    out = rows.join(firsts, "object_id").withColumn("first", F.struct(*order) == F.col("first_key")).drop("first_key")
+    if stored is None:
+        return out
+    prior = stored.select("object_id", F.col("doc_id").alias("_creator")).dropDuplicates(["object_id"])
+    own = F.col("_creator").isNull() | (F.col("_creator") == F.col("doc_id"))
+    return out.join(prior, "object_id", "left").withColumn("first", F.col("first") & own).drop("_creator")
 
 
 def ingest_datasets(parsed: DataFrame) -> DataFrame:
@@ -280,10 +288,10 @@ def column_candidates(parsed: DataFrame) -> DataFrame:
     return rows.withColumn("object_id", F.when(~F.col("failed"), record_id(COLUMN_RECORD_FIELDS)))
 
 
-def ingest_columns(parsed: DataFrame) -> DataFrame:
+def ingest_columns(parsed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Every Column entry with its record and status: stored, duplicate or failed."""
     cand = column_candidates(parsed)
-    good = _first_seen(cand.where(~F.col("failed")), ["written_at", "doc_id", "position"])
+    good = _first_seen(cand.where(~F.col("failed")), ["written_at", "doc_id", "position"], stored)
     bad = cand.where(F.col("failed")).withColumn("first", F.lit(False))
     rows = good.unionByName(bad)
     status = F.when(F.col("failed"), "failed").when(F.col("first"), "stored").otherwise("duplicate")
@@ -306,13 +314,19 @@ def ingest_columns(parsed: DataFrame) -> DataFrame:
     )
 
 
-def load_outcomes(parsed: DataFrame) -> DataFrame:
-    """Outcome of loading every document: what it created, what failed, and its status."""
-    ds = _first_seen(dataset_candidates(parsed).where(~F.col("failed")), ["written_at", "doc_id"])
+def load_outcomes(
+    parsed: DataFrame, stored_datasets: DataFrame | None = None, stored_columns: DataFrame | None = None
+) -> DataFrame:
+    """Outcome of loading every document: what it created, what failed, and its status.
+
+    ``stored_*`` are the catalogs as they were before this load (``object_id,
+    doc_id``); records they already hold count as neither created nor failed.
+    """
+    ds = _first_seen(dataset_candidates(parsed).where(~F.col("failed")), ["written_at", "doc_id"], stored_datasets)
     ds_flags = ds.select("doc_id", F.col("first").alias("dataset_created"))
     ds_failed = dataset_candidates(parsed).where(F.col("failed")).select("doc_id", F.lit(True).alias("dataset_failed"))
     cols = (
-        ingest_columns(parsed)
+        ingest_columns(parsed, stored_columns)
         .groupBy("doc_id")
         .agg(
             F.count(F.when(F.col("status") == "stored", 1)).alias("columns_created"),

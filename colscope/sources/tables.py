@@ -16,3 +16,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, base_dir: str, names=SOURCE_TABLES) -> dict[str, DataFrame]:
     """Read several tables into a ``{name: DataFrame}`` mapping, in the given order."""
     return {name: read_table(spark, base_dir, name) for name in names}
+
+
+def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """Read a Parquet table as a file stream, ``files_per_batch`` files per micro-batch.
+
+    A table stored as one file is streamed from its folder with a file-name
+    filter, since a file stream watches folders.
+    """
+    import os
+
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if "://" not in path and os.path.isfile(path):
+        folder, name = os.path.split(path)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
