@@ -8,6 +8,7 @@ Jobs that write results put them below the session's shared work folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from colscope.operators import analysis, approx, catalog, enrich, metadata, profile, records, replies, sampling, search
 from colscope.session import run_folder, run_stamp, work_dir
@@ -75,7 +76,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every source column and write the profile table partitioned by table."""
     from colscope.plans.profiling import write_profile
 
-    return write_profile(spark, _sources(spark, data_dir), f"{work_dir(spark)}/profile_columns")
+    return write_profile(spark, _sources(spark, data_dir), run_folder(spark, "profile_columns"))
 
 
 def value_meanings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,3 +387,38 @@ def stream_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = run_folder(spark, "stream_stats")
     return run(spark, f"{data_dir}/moves.parquet", "moves", f"{base}/out", f"{base}/checkpoint")
+
+
+# Qualified catalog names of the source tables.
+SOURCE_QUALIFIED = {"moves": "ops.moves", "branches": "ops.branches"}
+
+
+def synthesize_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-based business metadata for each source table and its columns."""
+    from colscope.plans.generate import synthesize
+
+    docs = synthesize(
+        _sources(spark, data_dir), SOURCE_QUALIFIED, read_table(spark, data_dir, "table_catalog"),
+        read_table(spark, data_dir, "column_records"),
+    )
+    return docs.select(
+        "table_name",
+        F.col("qualified").alias("qualified_name"),
+        "dataset.description",
+        F.col("dataset.answerableQuestions").alias("answerable_questions"),
+        F.col("dataset.llmHints").alias("llm_hints"),
+        F.col("dataset.dataOwner").alias("data_owner"),
+        F.col("dataset.sourceSystem").alias("source_system"),
+        "columns",
+        "yaml_text",
+    )
+
+
+def generate_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft, profile, search, synthesize, review and write metadata for the source tables."""
+    from colscope.plans.generate import generate_metadata as run
+
+    return run(
+        _sources(spark, data_dir), SOURCE_QUALIFIED, read_table(spark, data_dir, "table_catalog"),
+        read_table(spark, data_dir, "column_records"), run_folder(spark, "generated"), run_stamp(),
+    )

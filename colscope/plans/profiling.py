@@ -15,5 +15,5 @@ def write_profile(spark: SparkSession, tables: Tables, path: str, k: int = 20) -
     from storage rather than recomputing the profile.
     """
     result = profile(tables, k)
-    result.write.mode("overwrite").partitionBy("table_name").parquet(path)
+    result.write.partitionBy("table_name").parquet(path)
     return spark.read.parquet(path).select(*result.columns)
