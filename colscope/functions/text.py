@@ -68,7 +68,10 @@ def _sci_to_plain(s: Column) -> Column:
 def double_text(c: Column) -> Column:
     """Shortest round-trip decimal text of a double, with at least one fractional digit."""
     s = c.cast("string")
-    plain = F.when(s.rlike(_SCI), _sci_to_plain(s)).otherwise(s)
+    # Only magnitudes Java prints in scientific form need rewriting; the cheap
+    # range test keeps the regex off the common path.
+    sci = ((F.abs(c) >= 1e7) | (F.abs(c) < 1e-3)) & s.rlike(_SCI)
+    plain = F.when(sci, _sci_to_plain(s)).otherwise(s)
     return F.when(c.isNull(), F.lit(None).cast("string")).when(c == 0.0, F.lit("0.0")).otherwise(plain)
 
 
