@@ -144,3 +144,45 @@ def geographic_variation(df: DataFrame, state: str = "origin_state") -> DataFram
         )
         .select("state", F.col("rows").cast("long"), "mean_total_price", "mean_crew_size", F.col("branches").cast("long"))
     )
+
+
+# DuckDB SQL stating the analyses of moves, used to test them.
+GEOGRAPHIC_VARIATION_SQL = """
+SELECT nullif(upper(regexp_replace(origin_state, '^\\s+|\\s+$', '', 'g')), '') AS state,
+       count(*) AS rows,
+       avg(total_price) FILTER (WHERE NOT isnan(total_price)) AS mean_total_price,
+       avg(crew_size) AS mean_crew_size,
+       count(DISTINCT branch_id) AS branches
+FROM moves
+GROUP BY 1
+"""
+
+SEASONALITY_PROFILE_SQL = """
+WITH cells AS (
+  SELECT 'booked_at' AS column_name, strftime(timezone('UTC', booked_at), '%Y-%m') AS month FROM moves WHERE booked_at IS NOT NULL
+  UNION ALL SELECT 'updated_at', strftime(timezone('UTC', updated_at), '%Y-%m') FROM moves WHERE updated_at IS NOT NULL
+  UNION ALL SELECT 'loaded_at', strftime(timezone('UTC', loaded_at), '%Y-%m') FROM moves WHERE loaded_at IS NOT NULL
+), counts AS (
+  SELECT column_name, month, count(*) AS rows FROM cells GROUP BY 1, 2
+)
+SELECT column_name, month, rows,
+       ((rows * 20000 + sum(rows) OVER (PARTITION BY column_name)) // (2 * sum(rows) OVER (PARTITION BY column_name))) / 10000.0 AS share
+FROM counts
+"""
+
+COLUMN_CORRELATIONS_SQL = """
+WITH pairs AS (
+  SELECT 'crew_cost' AS a, 'crew_size' AS b, crew_cost::DOUBLE AS x, crew_size::DOUBLE AS y FROM moves
+  UNION ALL SELECT 'crew_cost', 'crew_totalHrs', crew_cost, crew_totalHrs FROM moves
+  UNION ALL SELECT 'crew_cost', 'total_price', crew_cost, total_price FROM moves
+  UNION ALL SELECT 'crew_size', 'crew_totalHrs', crew_size, crew_totalHrs FROM moves
+  UNION ALL SELECT 'crew_size', 'total_price', crew_size, total_price FROM moves
+  UNION ALL SELECT 'crew_totalHrs', 'total_price', crew_totalHrs, total_price FROM moves
+), ok AS (
+  SELECT * FROM pairs WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)
+)
+SELECT p.a AS column_a, p.b AS column_b, count(o.x) AS n,
+       CASE WHEN count(o.x) >= 2 AND var_pop(o.x) > 0 AND var_pop(o.y) > 0 THEN corr(o.x, o.y) END AS correlation
+FROM (SELECT DISTINCT a, b FROM pairs) p LEFT JOIN ok o ON o.a = p.a AND o.b = p.b
+GROUP BY p.a, p.b
+"""

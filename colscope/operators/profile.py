@@ -408,3 +408,11 @@ def profile(tables: Tables, k: int = 20) -> DataFrame:
         F.when(failed, F.lit(None).cast("string")).otherwise(domain_expr(F.col("column_name"))).alias("domain_context"),
         F.when(failed, F.lit("analysis_failed")).otherwise(F.lit("success")).alias("status"),
     )
+
+
+def column_stats_sql() -> str:
+    """DuckDB SQL stating ``column_stats`` for the moves and branches tables, used to test it."""
+    import os
+
+    with open(os.path.join(os.path.dirname(__file__), "column_stats.sql"), encoding="utf-8") as f:
+        return f.read()

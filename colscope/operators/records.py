@@ -87,3 +87,43 @@ def analytics_coverage(column_records: DataFrame) -> DataFrame:
         F.col("columns").cast("long"),
         areas.cast("int").alias("areas"),
     )
+
+
+# DuckDB SQL stating the record jobs over the same tables, used to test them.
+ANALYTICS_COVERAGE_SQL = """
+SELECT parent_table,
+       bool_or(semantic_type = 'operational_metric') AS operational,
+       bool_or(semantic_type = 'financial_amount') AS financial,
+       bool_or(semantic_type = 'geographic_identifier') AS geographic,
+       bool_or(semantic_type = 'customer_attribute') AS customer,
+       bool_or(semantic_type = 'service_classification') AS service,
+       count(*) AS columns,
+       CAST(bool_or(semantic_type = 'operational_metric') AS INTEGER) + CAST(bool_or(semantic_type = 'financial_amount') AS INTEGER)
+         + CAST(bool_or(semantic_type = 'geographic_identifier') AS INTEGER) + CAST(bool_or(semantic_type = 'customer_attribute') AS INTEGER)
+         + CAST(bool_or(semantic_type = 'service_classification') AS INTEGER) AS areas
+FROM column_records
+GROUP BY parent_table
+"""
+
+BUSINESS_NAME_CONFLICTS_SQL = """
+SELECT lower(regexp_replace(column_name, '^\\s+|\\s+$', '', 'g')) AS column_key,
+       list_sort(list(DISTINCT business_name)) AS business_names,
+       count(*) AS records,
+       count(DISTINCT parent_table) AS tables
+FROM column_records
+GROUP BY 1
+HAVING count(DISTINCT business_name) >= 2
+"""
+
+UPSERT_COLUMN_RECORDS_SQL = """
+SELECT parent_table, column_name,
+       arg_max(object_id, (ingested_at, object_id)) AS object_id,
+       arg_max(business_name, (ingested_at, object_id)) AS business_name,
+       arg_max(semantic_type, (ingested_at, object_id)) AS semantic_type,
+       arg_max(description, (ingested_at, object_id)) AS description,
+       max(ingested_at) AS ingested_at,
+       count(*) AS versions,
+       min(ingested_at) AS first_ingested_at
+FROM column_records
+GROUP BY parent_table, column_name
+"""

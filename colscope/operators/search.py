@@ -320,3 +320,18 @@ def approx_similar_columns(
         "query_id", F.col("rank").cast("int"), "object_id", "column_name", "parent_table", "business_name", "semantic_type",
         F.round("similarity", 3).alias("similarity"),
     )
+
+
+# DuckDB SQL stating the catalog status over the same tables, used to test it.
+CATALOG_STATUS_SQL = """
+WITH s AS (
+  SELECT 'DatasetMetadata' AS catalog, count(*) AS records,
+         count(*) FILTER (WHERE embedding IS NOT NULL AND len(embedding) = 64 AND (list_max(embedding) > 0 OR list_min(embedding) < 0)) AS usable_vectors
+  FROM dataset_records
+  UNION ALL
+  SELECT 'Column', count(*),
+         count(*) FILTER (WHERE embedding IS NOT NULL AND len(embedding) = 64 AND (list_max(embedding) > 0 OR list_min(embedding) < 0))
+  FROM column_records
+)
+SELECT catalog, records, usable_vectors, records > 0 AS has_data, (SELECT max(records) = 0 FROM s) AS cold_start FROM s
+"""
