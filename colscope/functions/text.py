@@ -80,13 +80,20 @@ def timestamp_text(c: Column) -> Column:
     us = F.unix_micros(c)
     tod = F.pmod(us, F.lit(_DAY_US))
     day = idiv(us - tod, _DAY_US).cast("int")
-    text = F.format_string(
-        "%s %02d:%02d:%02d.%06d",
+    def two(x: Column, width: int = 2) -> Column:
+        return F.lpad(x.cast("string"), width, "0")
+
+    # Built from parts with concat/lpad, which run in generated code (format_string does not).
+    text = F.concat(
         F.date_from_unix_date(day).cast("string"),
-        idiv(tod, 3_600_000_000),
-        F.pmod(idiv(tod, 60_000_000), F.lit(60)),
-        F.pmod(idiv(tod, 1_000_000), F.lit(60)),
-        F.pmod(tod, F.lit(1_000_000)),
+        F.lit(" "),
+        two(idiv(tod, 3_600_000_000)),
+        F.lit(":"),
+        two(F.pmod(idiv(tod, 60_000_000), F.lit(60))),
+        F.lit(":"),
+        two(F.pmod(idiv(tod, 1_000_000), F.lit(60))),
+        F.lit("."),
+        two(F.pmod(tod, F.lit(1_000_000)), 6),
     )
     return F.when(c.isNotNull(), text)
 

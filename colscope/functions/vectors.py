@@ -106,12 +106,14 @@ def exact_neighbours(
     record_blocks: int | None = None,
     max_requests_per_block: int = 50_000,
     at_least: bool = False,
+    max_records_per_block: int = 20_000,
 ) -> DataFrame:
     """Exact top-``k`` cosine neighbours above ``threshold`` for every request.
 
     ``requests`` has ``query_id, vec``; ``records`` has ``object_id, vec`` (usable
     vectors only).  Records are split into ``record_blocks`` blocks by id hash
-    and requests into slices of at most ``max_requests_per_block``; every
+    (sized from the record count) and requests into slices of at most
+    ``max_requests_per_block``; every
     (slice, block) pair is one cogroup task doing a dense matrix product in
     numpy.  Each task emits at most ``k`` hits per request, and a final
     ``row_number`` keeps the global top ``k`` ranked by similarity, then
@@ -121,7 +123,10 @@ def exact_neighbours(
     spark = requests.sparkSession
     qtype = requests.schema["query_id"].dataType.simpleString()
     if record_blocks is None:
-        record_blocks = max(1, spark.sparkContext.defaultParallelism)
+        # Blocks of at most max_records_per_block records, and enough blocks to use every core.
+        n_records = records.count()
+        cores = spark.sparkContext.defaultParallelism
+        record_blocks = max(1, -(-n_records // max_records_per_block), min(cores, -(-n_records // 500)))
     # Fresh attributes on both sides, so a self-search (records against records) stays unambiguous.
     requests = requests.select(F.col("query_id").alias("query_id"), F.col("vec").alias("vec"))
     records = records.select(F.col("object_id").alias("object_id"), F.col("vec").alias("vec"))
