@@ -132,10 +132,11 @@ def exact_neighbours(
     records = records.select(F.col("object_id").alias("object_id"), F.col("vec").alias("vec"))
     n_requests = requests.count()
     slices = max(1, -(-n_requests // max_requests_per_block))
-    left = requests.withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(slices))).withColumn(
+    # Block keys are ints on both sides: cogroup pairs groups by key value and type.
+    left = requests.withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(slices)).cast("int")).withColumn(
         "rb", F.explode(F.sequence(F.lit(0), F.lit(record_blocks - 1)))
     )
-    right = records.withColumn("rb", F.pmod(F.xxhash64("object_id"), F.lit(record_blocks))).withColumn(
+    right = records.withColumn("rb", F.pmod(F.xxhash64("object_id"), F.lit(record_blocks)).cast("int")).withColumn(
         "qb", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
     )
     hits = (

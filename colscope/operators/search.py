@@ -278,7 +278,7 @@ def approx_similar_columns(
     and the records of the clusters it probes.  Recall grows with ``probes``.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.functions import array_to_vector
 
     from colscope.functions.vectors import _top_block
 
@@ -293,19 +293,31 @@ def approx_similar_columns(
     clusters = clusters or max(2, min(256, int(n ** 0.5 // 2)))
     train = recs.select("object_id", array_to_vector(unit(F.col("vec"))).alias("features"))
     model = KMeans(k=clusters, seed=seed, maxIter=20, featuresCol="features").fit(train)
-    centres = [list(map(float, c / (sum(x * x for x in c) ** 0.5 or 1.0))) for c in model.clusterCenters()]
-    centre_arr = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centres])
+    import numpy as np
+
+    # The k centres (k x 64 floats, bounded by the cluster count) travel with the task closure.
+    centres = np.array([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()], dtype=np.float64)
     assigned = model.transform(train).select("object_id", F.col("prediction").alias("cell"))
     rec_cells = recs.join(assigned, "object_id")
 
-    # Requests: similarity to every centre (a bounded broadcast of k centres), keep the nearest few.
-    dots = F.transform(centre_arr, lambda c: F.aggregate(F.zip_with(c, unit(F.col("vec")), lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x))
-    ranked = F.slice(
-        F.array_sort(F.transform(F.sequence(F.lit(0), F.lit(len(centres) - 1)), lambda i: F.struct((-F.element_at(dots, i + 1)).alias("d"), i.alias("cell")))),
-        1,
-        probes,
-    )
-    probes_df = reqs.select("query_id", "vec", F.explode(ranked).alias("p")).select("query_id", "vec", F.col("p.cell").alias("cell"))
+    def nearest(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            q = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
+            q /= np.linalg.norm(q, axis=1, keepdims=True)
+            order = np.argsort(-(q @ centres.T), axis=1, kind="stable")[:, :probes]
+            yield pd.DataFrame(
+                {
+                    "query_id": np.repeat(pdf["query_id"].to_numpy(), order.shape[1]),
+                    "vec": np.repeat(pdf["vec"].to_numpy(), order.shape[1]),
+                    "cell": order.reshape(-1).astype("int32"),
+                }
+            )
+
+    probes_df = reqs.mapInPandas(nearest, "query_id long, vec array<float>, cell int")
     hits = (
         probes_df.groupBy("cell")
         .cogroup(rec_cells.select("cell", "object_id", "vec").groupBy("cell"))
