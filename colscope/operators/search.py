@@ -266,61 +266,59 @@ def approx_similar_columns(
     column_records: DataFrame,
     k: int = COLUMN_K,
     threshold: float = COLUMN_THRESHOLD,
-    clusters: int | None = None,
-    probes: int = 3,
-    seed: int = 7,
+    cells: int | None = None,
+    probes: int | None = None,
 ) -> DataFrame:
-    """Approximate column search: probe the nearest clusters of a k-means index.
-
-    Record vectors are clustered with Spark ML k-means (on unit vectors, so
-    Euclidean order matches cosine order); every request probes its
-    ``probes`` nearest centroids, and exact cosine runs only between a request
-    and the records of the clusters it probes.  Recall grows with ``probes``.
+    """Approximate column search: exact cosine only within the nearest cells of each request.
+
+    The space is cut into cells around pivot records (the records with the
+    smallest id hashes, so the choice is repeatable); every record joins the
+    cell of its nearest pivot, every request probes the ``probes`` cells with
+    the nearest pivots, and exact cosine runs per (cell, requests of the cell)
+    in one cogroup task.  Recall grows with ``probes`` (by default a sixth of
+    the cells, at least 8); no training pass is needed, so the index costs
+    one pass over the records.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
+    import numpy as np
 
     from colscope.functions.vectors import _top_block
 
     recs = _vectors(column_records, "object_id")
     reqs = _vectors(requests, "query_id")
-
-    def unit(c):
-        norm = F.sqrt(F.aggregate(c, F.lit(0.0), lambda a, x: a + x * x))
-        return F.transform(c, lambda x: x / norm)
-
     n = recs.count()
-    clusters = clusters or max(2, min(256, int(n ** 0.5 // 2)))
-    train = recs.select("object_id", array_to_vector(unit(F.col("vec"))).alias("features"))
-    model = KMeans(k=clusters, seed=seed, maxIter=20, featuresCol="features").fit(train)
-    import numpy as np
-
-    # The k centres (k x 64 floats, bounded by the cluster count) travel with the task closure.
-    centres = np.array([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()], dtype=np.float64)
-    assigned = model.transform(train).select("object_id", F.col("prediction").alias("cell"))
-    rec_cells = recs.join(assigned, "object_id")
-
-    def nearest(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            q = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
-            q /= np.linalg.norm(q, axis=1, keepdims=True)
-            order = np.argsort(-(q @ centres.T), axis=1, kind="stable")[:, :probes]
-            yield pd.DataFrame(
-                {
-                    "query_id": np.repeat(pdf["query_id"].to_numpy(), order.shape[1]),
-                    "vec": np.repeat(pdf["vec"].to_numpy(), order.shape[1]),
-                    "cell": order.reshape(-1).astype("int32"),
-                }
-            )
-
-    probes_df = reqs.mapInPandas(nearest, "query_id long, vec array<float>, cell int")
+    cells = cells or max(2, min(256, int(n**0.5 // 2)))
+    # Probing a fixed share of the cells keeps recall steady as the catalog grows.
+    probes = probes or min(cells, max(8, -(-cells // 6)))
+    # The pivots (at most 256 x 64 floats) travel with the task closures.
+    pivot_rows = recs.orderBy(F.xxhash64("object_id"), "object_id").limit(cells).select("vec").collect()
+    pivots = np.array([np.asarray(r["vec"], dtype=np.float64) for r in pivot_rows])
+    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+
+    def nearest(count: int, key: str, key_type):
+        def run(batches):
+            import pandas as pd
+
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                q = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
+                q /= np.linalg.norm(q, axis=1, keepdims=True)
+                order = np.argsort(-(q @ pivots.T), axis=1, kind="stable")[:, :count]
+                yield pd.DataFrame(
+                    {
+                        key: np.repeat(pdf[key].to_numpy(), order.shape[1]).astype(key_type),
+                        "vec": np.repeat(pdf["vec"].to_numpy(), order.shape[1]),
+                        "cell": order.reshape(-1).astype("int32"),
+                    }
+                )
+
+        return run
+
+    rec_cells = recs.mapInPandas(nearest(1, "object_id", object), "object_id string, vec array<float>, cell int")
+    probes_df = reqs.mapInPandas(nearest(probes, "query_id", "int64"), "query_id long, vec array<float>, cell int")
     hits = (
         probes_df.groupBy("cell")
-        .cogroup(rec_cells.select("cell", "object_id", "vec").groupBy("cell"))
+        .cogroup(rec_cells.groupBy("cell"))
         .applyInPandas(_top_block(k, threshold), "query_id long, object_id string, similarity double")
     )
     from pyspark.sql import Window
