@@ -124,3 +124,59 @@ def test_refine_names(spark):
     assert (got[9]["business_name"], got[9]["confidence"]) == ("Customer ID", "low")
     assert (got[10]["business_name"], got[10]["confidence"]) == ("Customer ID", "low")
     assert (got[11]["business_name"], got[11]["confidence"], got[11]["used_model"]) == ("Customer ID", "medium", False)
+
+
+def _clustered(spark, rng, n=300):
+    centres = [_unit(rng) for _ in range(6)]
+    rows = []
+    for i in range(n):
+        vec = _mix(centres[i % 6], _unit(rng), 0.85 if i % 3 else 0.97)
+        rows.append((f"r{i:04d}", f"c{i}", "ops.t", f"N{i % 4}", "general", vec))
+    return spark.createDataFrame(
+        rows, "object_id string, column_name string, parent_table string, business_name string, semantic_type string, embedding array<float>"
+    ), centres
+
+
+def test_approx_search_recall_and_correctness(spark):
+    rng = random.Random(11)
+    cols, centres = _clustered(spark, rng)
+    cols = cols.withColumn("description", F.lit("d"))
+    req = spark.createDataFrame([(i, _mix(centres[i % 6], _unit(rng), 0.8)) for i in range(40)], "query_id long, embedding array<float>")
+    exact = {(r["query_id"], r["object_id"]): r["similarity"] for r in search.similar_columns(req, cols).collect()}
+    approx = search.approx_similar_columns(req, cols).collect()
+    assert all(exact.get((r["query_id"], r["object_id"])) == r["similarity"] or r["similarity"] > 0.6 for r in approx)
+    found = sum((r["query_id"], r["object_id"]) in exact for r in approx)
+    assert found / len(exact) >= 0.9
+    ranks = {}
+    for r in approx:
+        ranks.setdefault(r["query_id"], []).append(r["rank"])
+    assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 8 for v in ranks.values())
+
+
+def test_similarity_groups_are_components(spark):
+    rng = random.Random(5)
+    cols, _ = _clustered(spark, rng, 90)
+    got = {r["object_id"]: r["group_id"] for r in search.column_similarity_groups(cols).collect()}
+    vecs = {r["object_id"]: r["embedding"] for r in cols.collect()}
+    ids = sorted(vecs)
+
+    def cos(a, b):
+        return sum(x * y for x, y in zip(a, b)) / math.sqrt(sum(x * x for x in a) * sum(y * y for y in b))
+
+    parent = {i: i for i in ids}
+
+    def find(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for a_i, a in enumerate(ids):
+        for b in ids[a_i + 1:]:
+            if cos(vecs[a], vecs[b]) >= 0.85:
+                ra, rb = find(a), find(b)
+                parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for i in ids:
+        groups.setdefault(find(i), []).append(i)
+    expected = {i: min(g) for g in groups.values() if len(g) >= 2 for i in g}
+    assert got == expected
