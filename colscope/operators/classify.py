@@ -2,7 +2,8 @@
 
 A Spark ML pipeline: the column name (whole and split into its words), the
 business name and the declared type become tokens, hashed to term
-frequencies, weighted by IDF and fed to a multinomial logistic regression.
+frequencies, weighted by IDF and fed to a multinomial naive Bayes model, which
+trains in a single pass over the records.
 Training and scoring are distributed; the model is saved with its training
 date so predictions can be traced to it.
 """
@@ -10,7 +11,7 @@ date so predictions can be traced to it.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -57,7 +58,7 @@ def _pipeline(features: int = 1 << 18) -> Pipeline:
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}_]+", toLowercase=True),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
             IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=0.001, family="multinomial"),
+            NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5, modelType="multinomial"),
         ]
     )
 
