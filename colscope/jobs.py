@@ -21,54 +21,67 @@ def _sources(spark: SparkSession, data_dir: str):
 
 
 def schema_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of each source table in file order, with type and nullability as read."""
     return profile.schema_columns(_sources(spark, data_dir))
 
 
 def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact row, null, non-null and distinct counts per source column, with their ratios."""
     return profile.column_stats(_sources(spark, data_dir))
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 most frequent non-null values of every source column, as text."""
     return profile.top_values(_sources(spark, data_dir), 50)
 
 
 def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent values of every source column with their share of all rows."""
     return profile.value_distribution(_sources(spark, data_dir), 20)
 
 
 def top_value_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many top values each column lists and the sum of their rounded shares."""
     return profile.top_value_coverage(_sources(spark, data_dir))
 
 
 def sample_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null share, distinct count and cardinality per column, counting empty text as null."""
     return profile.sample_stats(_sources(spark, data_dir))
 
 
 def value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric, date and code detection, mean length and value type per column."""
     return profile.value_patterns(_sources(spark, data_dir))
 
 
 def example_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short sorted list of each column's distinct values."""
     return profile.example_values(_sources(spark, data_dir))
 
 
 def infer_value_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cells of each text column read as null, integer, float or text."""
     return profile.infer_value_types(_sources(spark, data_dir))
 
 
 def quality_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade each column good, fair or poor from its null percentage."""
     return profile.quality_grade(_sources(spark, data_dir))
 
 
 def column_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each column identifier, categorical, status_or_type or unknown."""
     return profile.column_role(_sources(spark, data_dir))
 
 
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advice per column from its nulls, role and top-value coverage."""
     return profile.recommendations(_sources(spark, data_dir))
 
 
 def domain_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business area of every declared and source column from keywords in its name."""
     return profile.domain_context(_sources(spark, data_dir), read_table(spark, data_dir, "catalog_columns"))
 
 
@@ -80,18 +93,22 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_meanings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short business meaning for each top value of every column."""
     return enrich.value_meanings(_sources(spark, data_dir))
 
 
 def searchable_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search terms for each top value: its text, synonyms, variants or tokens."""
     return enrich.value_terms(_sources(spark, data_dir))
 
 
 def query_ready_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 20 search terms per column from its most frequent values."""
     return enrich.query_ready_terms(_sources(spark, data_dir))
 
 
 def business_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable business names for every column name of the sources and the catalog."""
     return enrich.business_names(_sources(spark, data_dir), read_table(spark, data_dir, "catalog_columns"))
 
 
@@ -101,18 +118,22 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory of listed tables: first creation, last change, listings, type and comment."""
     return catalog.catalog_tables(read_table(spark, data_dir, "table_catalog"))
 
 
 def latest_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recently changed table of each database."""
     return catalog.latest_table(read_table(spark, data_dir, "table_catalog"))
 
 
 def draft_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A draft record per listed table with its ordered declared columns."""
     return catalog.draft_metadata(read_table(spark, data_dir, "table_catalog"), read_table(spark, data_dir, "catalog_columns"))
 
 
 def verify_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored catalogs hold each listed table's dataset and column records."""
     return catalog.verify_ingestion(
         read_table(spark, data_dir, "table_catalog"),
         read_table(spark, data_dir, "dataset_records"),
@@ -128,16 +149,19 @@ def read_metadata_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight structural checks per metadata document."""
     return metadata.validate_structure(_parsed(spark, data_dir))
 
 
 def ingest_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dataset records of accepted documents, appended to this run's dataset catalog."""
     from colscope.plans.catalog_load import append_datasets
 
     return append_datasets(metadata.ingest_datasets(_parsed(spark, data_dir)), f"{run_folder(spark, 'catalog')}/datasets")
 
 
 def ingest_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column records of accepted documents with their status; stored ones are appended."""
     from colscope.plans.catalog_load import append_columns
 
     base = run_folder(spark, "catalog")
@@ -145,16 +169,19 @@ def ingest_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_metadata_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every document into this run's catalogs; one outcome row per document."""
     from colscope.plans.catalog_load import load_catalog
 
     return load_catalog(read_table(spark, data_dir, "metadata_docs"), run_folder(spark, "catalog"))
 
 
 def ingestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of a catalog load with an overall status."""
     return metadata.ingestion_summary(metadata.load_outcomes(_parsed(spark, data_dir)))
 
 
 def ground_sample_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether documented sample values occur in the source tables' data."""
     tables = _sources(spark, data_dir)
     return metadata.ground_sample_values(
         _parsed(spark, data_dir), profile.value_counts(tables), {"ops.moves": "moves", "ops.branches": "branches"}
@@ -162,16 +189,19 @@ def ground_sample_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undocumented, vanished and retyped columns of documented tables."""
     return metadata.schema_drift(_parsed(spark, data_dir), read_table(spark, data_dir, "catalog_columns"))
 
 
 def undocumented_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed tables with no accepted document and no stored dataset record."""
     return metadata.undocumented_tables(
         read_table(spark, data_dir, "table_catalog"), _parsed(spark, data_dir), read_table(spark, data_dir, "dataset_records")
     )
 
 
 def stale_documentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documented tables changed after their latest accepted document."""
     return metadata.stale_documentation(read_table(spark, data_dir, "table_catalog"), _parsed(spark, data_dir))
 
 
@@ -180,18 +210,22 @@ def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_yaml(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The YAML document inside each recorded synthesis reply."""
     return replies.extract_yaml(_replies(spark, data_dir))
 
 
 def extract_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON review inside each recorded review reply, with fallback statuses."""
     return replies.extract_json(_replies(spark, data_dir))
 
 
 def refine_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business names from recorded naming replies, falling back to the rule-based name."""
     return replies.refine_names(_replies(spark, data_dir))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table: synthesis outcome, review status and score, and readiness to load."""
     return replies.run_summary(_replies(spark, data_dir))
 
 
@@ -233,31 +267,37 @@ def _search_inputs(spark: SparkSession, data_dir: str):
 
 
 def similar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest stored column records for every search request."""
     req, cols, _ = _search_inputs(spark, data_dir)
     return search.similar_columns(req, cols)
 
 
 def similar_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest stored dataset records for every search request."""
     req, _, ds = _search_inputs(spark, data_dir)
     return search.similar_datasets(req, ds)
 
 
 def pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit counts and status for every search request."""
     req, cols, ds = _search_inputs(spark, data_dir)
     return search.pattern_search(req, cols, ds)
 
 
 def pattern_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct business names and semantic types among each request's column hits."""
     req, cols, _ = _search_inputs(spark, data_dir)
     return search.pattern_insights(req, search.similar_columns(req, cols))
 
 
 def consistency_guidance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naming and description guidance per request from its hits."""
     req, cols, ds = _search_inputs(spark, data_dir)
     return search.consistency_guidance(req, search.similar_columns(req, cols), search.similar_datasets(req, ds))
 
 
 def catalog_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored catalog holds data and usable vectors."""
     _, cols, ds = _search_inputs(spark, data_dir)
     return search.catalog_status(ds, cols)
 
@@ -278,26 +318,32 @@ def review_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def primary_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source columns whose values are never null and never repeated."""
     return analysis.primary_key_candidates(_sources(spark, data_dir))
 
 
 def foreign_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of moves whose values all occur in a unique column of branches."""
     return analysis.foreign_key_candidates(_sources(spark, data_dir), "moves", "branches")
 
 
 def column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric measure columns of moves."""
     return analysis.column_correlations(read_table(spark, data_dir, "moves"))
 
 
 def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly row counts and shares per timestamp column of moves."""
     return analysis.seasonality_profile(read_table(spark, data_dir, "moves"))
 
 
 def geographic_variation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, mean price, mean crew size and branches per origin state."""
     return analysis.geographic_variation(read_table(spark, data_dir, "moves"))
 
 
 def duplicate_catalog_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog records stored more than once, with the copy to keep."""
     return records.duplicate_catalog_records(read_table(spark, data_dir, "dataset_records"), read_table(spark, data_dir, "column_records"))
 
 
@@ -311,22 +357,27 @@ def upsert_column_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column names documented with more than one business name."""
     return records.business_name_conflicts(read_table(spark, data_dir, "column_records"))
 
 
 def analytics_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which analysis areas each cataloged table's columns support."""
     return records.analytics_coverage(read_table(spark, data_dir, "column_records"))
 
 
 def discovery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source table's columns grouped into business areas with profile figures."""
     return enrich.discovery_report(_sources(spark, data_dir))
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A small random sample of moves with the first five rows marked as preview."""
     return sampling.sample_rows(read_table(spark, data_dir, "moves"))
 
 
 def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source column described from a sample, with whole-table top values and terms."""
     from colscope.plans.describe import describe_tables
 
     work_dir(spark)
@@ -334,19 +385,23 @@ def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column counts with sketched distinct counts, for very large tables."""
     return approx.approx_column_stats(_sources(spark, data_dir))
 
 
 def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent values per column from a mergeable sketch, for very large tables."""
     return approx.approx_top_values(_sources(spark, data_dir))
 
 
 def column_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored column records grouped by transitively near-identical vectors."""
     work_dir(spark)
     return search.column_similarity_groups(read_table(spark, data_dir, "column_records"))
 
 
 def approx_similar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate column search probing the nearest pivot cells of each request."""
     req, cols, _ = _search_inputs(spark, data_dir)
     return search.approx_similar_columns(req, cols)
 
@@ -369,6 +424,7 @@ def stream_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer search requests as a stream against the stored catalogs."""
     from colscope.streaming.search_stream import stream_pattern_search as run
 
     base = run_folder(spark, "stream_search")
@@ -383,6 +439,7 @@ def stream_pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep column counts of moves current as a stream; returns the final statistics."""
     from colscope.streaming.stats_stream import stream_column_stats as run
 
     base = run_folder(spark, "stream_stats")
