@@ -23,6 +23,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
+    work_dir(spark)
     return spark
 
 
