@@ -153,3 +153,22 @@ def validation_reports(replies: DataFrame, run: str) -> DataFrame:
         "issue_count",
         "method",
     )
+
+
+# DuckDB SQL stating extract_yaml over the same table, used to test it.
+EXTRACT_YAML_SQL = """
+WITH s AS (
+  SELECT reply_id, table_name, reply,
+         strpos(reply, '```yaml') AS p,
+         strpos(reply, 'DatasetMetadata:') AS m
+  FROM model_replies WHERE stage = 'synthesis'
+), f AS (
+  SELECT *, CASE WHEN p > 0 THEN strpos(substr(reply, p + 7), '```') ELSE 0 END AS c FROM s
+)
+SELECT reply_id, table_name,
+       CASE WHEN p > 0 AND c > 0 THEN 'fence' WHEN m > 0 THEN 'marker' ELSE 'none' END AS method,
+       regexp_replace(
+         CASE WHEN p > 0 AND c > 0 THEN substr(reply, p + 7, c - 1) WHEN m > 0 THEN substr(reply, m) ELSE '' END,
+         '^\\s+|\\s+$', '', 'g') AS yaml_text
+FROM f
+"""
