@@ -127,3 +127,23 @@ SELECT parent_table, column_name,
 FROM column_records
 GROUP BY parent_table, column_name
 """
+
+DUPLICATE_CATALOG_RECORDS_SQL = """
+WITH d AS (
+  SELECT 'dataset' AS kind, count(*) AS copies, arg_min(object_id, (ingested_at, object_id)) AS keep_object_id,
+         list(object_id) AS ids, min(athena_table_name) AS "table"
+  FROM dataset_records
+  GROUP BY table_name, athena_table_name, description, answerable_questions, llm_hints, data_owner, source_system
+  HAVING count(*) >= 2
+), c AS (
+  SELECT 'column' AS kind, count(*) AS copies, arg_min(object_id, (ingested_at, object_id)) AS keep_object_id,
+         list(object_id) AS ids, min(parent_table) AS "table"
+  FROM column_records
+  GROUP BY column_name, athena_data_type, parent_table, description, business_name, semantic_type, sql_usage_pattern,
+           sample_values, foreign_key_info, is_primary_key, data_classification
+  HAVING count(*) >= 2
+)
+SELECT kind, keep_object_id, list_sort(list_filter(ids, lambda x: x <> keep_object_id)) AS duplicate_object_ids,
+       CAST(copies AS INTEGER) AS copies, "table"
+FROM (SELECT * FROM d UNION ALL SELECT * FROM c)
+"""
