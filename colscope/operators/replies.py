@@ -6,8 +6,11 @@ repeated action re-reads a reply instead of calling the model again.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from colscope.functions.extract import brace_span, naming_fields, review_fields, strip_ws, yaml_method, yaml_text
 from colscope.functions.naming import business_name
@@ -172,3 +175,45 @@ SELECT reply_id, table_name,
          '^\\s+|\\s+$', '', 'g') AS yaml_text
 FROM f
 """
+
+
+NAMING_PROMPT = (
+    "Suggest a business name for the database column '{column}' of table '{table}'. "
+    "The rule-based name is '{rule}'. Reply with JSON: "
+    '{{"business_name": ..., "confidence": "high|medium|low", "alternatives": [...]}}'
+)
+
+
+def ask_for_names(columns: DataFrame, model, received_at=None) -> DataFrame:
+    """Ask a caller-supplied model to name columns; returns naming replies for ``refine_names``.
+
+    ``columns`` has ``table_name`` and ``column_name``; each distinct pair is
+    asked once.  ``model`` maps a pandas Series of prompts to a Series of
+    replies and runs inside Arrow-batched tasks, so the number of partitions
+    bounds how many calls run at once.  A call that raises yields an empty
+    reply, which ``refine_names`` turns into the rule-based name.  Write the
+    result to a table before parsing it, so a retried task does not ask again.
+    """
+    @pandas_udf(T.StringType())
+    def ask(prompts: pd.Series) -> pd.Series:
+        try:
+            out = model(prompts)
+        except Exception:
+            return pd.Series([""] * len(prompts), dtype="object")
+        return pd.Series(out, dtype="object").fillna("")
+
+    pairs = columns.select("table_name", "column_name").distinct()
+    prompt = F.format_string(
+        NAMING_PROMPT.replace("{column}", "%s").replace("{table}", "%s").replace("{rule}", "%s").replace("{{", "{").replace("}}", "}"),
+        F.col("column_name"),
+        F.col("table_name"),
+        business_name(F.col("column_name")),
+    )
+    return pairs.select(
+        F.xxhash64("table_name", "column_name").alias("reply_id"),
+        "table_name",
+        F.lit("naming").alias("stage"),
+        F.col("column_name").alias("subject"),
+        ask(prompt).alias("reply"),
+        (F.lit(received_at).cast("timestamp") if received_at is not None else F.current_timestamp()).alias("received_at"),
+    )

@@ -180,3 +180,25 @@ def test_similarity_groups_are_components(spark):
         groups.setdefault(find(i), []).append(i)
     expected = {i: min(g) for g in groups.values() if len(g) >= 2 for i in g}
     assert got == expected
+
+
+def test_naming_with_stub_models(spark):
+    cols = spark.createDataFrame([("ops.t", "custID"), ("ops.t", "crew_size"), ("ops.t", "custID")], "table_name string, column_name string")
+
+    def good(prompts):
+        # A made-up model for the test: answers with well-formed JSON inside prose.
+        return prompts.map(lambda p: 'Sure: {"business_name": "Named", "confidence": "high", "alternatives": ["A"]}')
+
+    def malformed(prompts):
+        return prompts.map(lambda p: "{not json}")
+
+    def failing(prompts):
+        raise RuntimeError("model unavailable")
+
+    for model, name, confidence in ((good, "Named", "high"), (malformed, None, "medium"), (failing, None, "low")):
+        asked = replies.ask_for_names(cols, model)
+        assert asked.count() == 2
+        got = {r["column_name"]: r for r in replies.refine_names(asked).collect()}
+        assert got["custID"]["business_name"] == (name or "Customer ID")
+        assert got["custID"]["confidence"] == confidence
+        assert got["crew_size"]["used_model"] == (name is not None)
