@@ -184,16 +184,13 @@ NAMING_PROMPT = (
 )
 
 
-def ask_for_names(columns: DataFrame, model, received_at=None) -> DataFrame:
-    """Ask a caller-supplied model to name columns; returns naming replies for ``refine_names``.
+def _asker(model):
+    """Wrap a caller-supplied model (pandas Series of prompts -> Series of replies) as a pandas UDF.
 
-    ``columns`` has ``table_name`` and ``column_name``; each distinct pair is
-    asked once.  ``model`` maps a pandas Series of prompts to a Series of
-    replies and runs inside Arrow-batched tasks, so the number of partitions
-    bounds how many calls run at once.  A call that raises yields an empty
-    reply, which ``refine_names`` turns into the rule-based name.  Write the
-    result to a table before parsing it, so a retried task does not ask again.
+    A call that raises yields empty replies, which the parsers turn into their
+    fallbacks; the number of partitions bounds how many calls run at once.
     """
+
     @pandas_udf(T.StringType())
     def ask(prompts: pd.Series) -> pd.Series:
         try:
@@ -202,6 +199,20 @@ def ask_for_names(columns: DataFrame, model, received_at=None) -> DataFrame:
             return pd.Series([""] * len(prompts), dtype="object")
         return pd.Series(out, dtype="object").fillna("")
 
+    return ask
+
+
+def _received(received_at) -> F.Column:
+    return F.lit(received_at).cast("timestamp") if received_at is not None else F.current_timestamp()
+
+
+def ask_for_names(columns: DataFrame, model, received_at=None) -> DataFrame:
+    """Ask a caller-supplied model to name columns; returns naming replies for ``refine_names``.
+
+    ``columns`` has ``table_name`` and ``column_name``; each distinct pair is
+    asked once.  Write the result to a table before parsing it, so a retried
+    task does not ask again.
+    """
     pairs = columns.select("table_name", "column_name").distinct()
     prompt = F.format_string(
         NAMING_PROMPT.replace("{column}", "%s").replace("{table}", "%s").replace("{rule}", "%s").replace("{{", "{").replace("}}", "}"),
@@ -214,6 +225,29 @@ def ask_for_names(columns: DataFrame, model, received_at=None) -> DataFrame:
         "table_name",
         F.lit("naming").alias("stage"),
         F.col("column_name").alias("subject"),
-        ask(prompt).alias("reply"),
-        (F.lit(received_at).cast("timestamp") if received_at is not None else F.current_timestamp()).alias("received_at"),
+        _asker(model)(prompt).alias("reply"),
+        _received(received_at).alias("received_at"),
+    )
+
+
+REVIEW_PROMPT = (
+    "Review this table metadata document for structure, JSON fields and sample values. Reply with JSON: "
+    '{"validation_status": "APPROVED|REJECTED", "overall_score": 0-10, "next_action": ..., "issues": [...]}\n'
+)
+
+
+def ask_for_reviews(documents: DataFrame, model, received_at=None) -> DataFrame:
+    """Ask a caller-supplied model to review documents; returns review replies for ``extract_json``.
+
+    ``documents`` has ``doc_id``, ``table_name`` and ``content``; each
+    document is asked once.
+    """
+    docs = documents.dropDuplicates(["doc_id"])
+    return docs.select(
+        F.xxhash64("doc_id").alias("reply_id"),
+        "table_name",
+        F.lit("review").alias("stage"),
+        F.col("doc_id").alias("subject"),
+        _asker(model)(F.concat(F.lit(REVIEW_PROMPT), F.col("content"))).alias("reply"),
+        _received(received_at).alias("received_at"),
     )

@@ -202,3 +202,21 @@ def test_naming_with_stub_models(spark):
         assert got["custID"]["business_name"] == (name or "Customer ID")
         assert got["custID"]["confidence"] == confidence
         assert got["crew_size"]["used_model"] == (name is not None)
+
+
+def test_review_with_stub_models(spark):
+    docs = spark.createDataFrame([("d1", "ops.t", "DatasetMetadata: {}"), ("d2", "ops.u", "x")], "doc_id string, table_name string, content string")
+
+    def approving(prompts):
+        # A made-up model for the test.
+        return prompts.map(lambda p: 'Review: {"validation_status": "APPROVED", "overall_score": 9.5, "next_action": "ingest"}')
+
+    def broken(prompts):
+        return prompts.map(lambda p: "{oops")
+
+    def failing(prompts):
+        raise RuntimeError("model unavailable")
+
+    for model, status in ((approving, "APPROVED"), (broken, "COMPLETED"), (failing, "COMPLETED")):
+        got = replies.extract_json(replies.ask_for_reviews(docs, model)).collect()
+        assert len(got) == 2 and {r["validation_status"] for r in got} == {status}
