@@ -135,3 +135,29 @@ def test_load_is_idempotent(spark, parsed, tmp_path):
     assert two["status"] == "success" and two["total_created"] == 0
     summary = metadata.ingestion_summary(load_documents(parsed, str(tmp_path))).first()
     assert summary["documents"] == len(DOCS) and summary["rejected"] == 5
+
+
+def test_stream_load_equals_batch_load_and_survives_restart(spark, tmp_path):
+    from colscope.plans.catalog_load import load_catalog
+    from colscope.streaming.catalog_stream import stream_catalog_load
+
+    rows = [(k, v, T0 + dt.timedelta(days=i)) for i, (k, v) in enumerate(DOCS.items())]
+    rows.append(rows[0])  # the same file delivered again, in a later batch
+    src = tmp_path / "docs"
+    for i, chunk in enumerate([rows[:3], rows[3:6], rows[6:]]):
+        spark.createDataFrame(chunk, "doc_id string, content string, written_at timestamp").coalesce(1).write.parquet(
+            str(src / f"part={i}")
+        )
+    docs = spark.read.parquet(str(src)).drop("part")
+    batch = {r["doc_id"]: r.asDict() for r in load_catalog(docs, str(tmp_path / "batch")).collect()}
+    files = sorted(str(p) for p in src.rglob("*.parquet"))
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    for n, f in enumerate(files):
+        (flat / f"{n:03d}.parquet").write_bytes(open(f, "rb").read())
+    out, ckpt = str(tmp_path / "stream"), str(tmp_path / "ckpt")
+    streamed = {r["doc_id"]: r.asDict() for r in stream_catalog_load(spark, str(flat), out, ckpt).collect()}
+    assert streamed == batch
+    again = {r["doc_id"]: r.asDict() for r in stream_catalog_load(spark, str(flat), out, ckpt).collect()}
+    assert again == batch
+    assert spark.read.parquet(f"{out}/columns").count() == spark.read.parquet(str(tmp_path / "batch" / "columns")).count()
