@@ -220,3 +220,33 @@ def test_review_with_stub_models(spark):
     for model, status in ((approving, "APPROVED"), (broken, "COMPLETED"), (failing, "COMPLETED")):
         got = replies.extract_json(replies.ask_for_reviews(docs, model)).collect()
         assert len(got) == 2 and {r["validation_status"] for r in got} == {status}
+
+
+def test_stream_search_equals_batch(spark, tmp_path):
+    from colscope.streaming.search_stream import stream_pattern_search
+
+    rng = random.Random(21)
+    cols, centres = _clustered(spark, rng, 120)
+    cols = cols.withColumn("description", F.lit("d"))
+    ds = spark.createDataFrame(
+        [(f"d{i}", "t", f"ops.t{i}", "desc", '["q"]', _mix(centres[i % 6], _unit(rng), 0.9)) for i in range(12)],
+        "object_id string, table_name string, athena_table_name string, description string, answerable_questions string, "
+        "embedding array<float>",
+    )
+    types = ["column_similarity", "dataset_context", None, "PATTERN_DISCOVERY"]
+    reqs = [(i, types[i % 4], _mix(centres[i % 6], _unit(rng), 0.8) if i % 7 else None) for i in range(30)]
+    src = tmp_path / "requests"
+    for part in range(3):
+        spark.createDataFrame(reqs[part::3], "query_id long, search_type string, embedding array<float>").coalesce(1).write.parquet(
+            str(src / f"p{part}")
+        )
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    for n, f in enumerate(sorted(src.rglob("*.parquet"))):
+        (flat / f"{n:03d}.parquet").write_bytes(f.read_bytes())
+    batch = {r["query_id"]: r.asDict() for r in search.pattern_search(spark.read.parquet(str(flat)), cols, ds).collect()}
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    streamed = {r["query_id"]: r.asDict() for r in stream_pattern_search(spark, str(flat), cols, ds, out, ckpt).collect()}
+    assert streamed == batch
+    again = {r["query_id"]: r.asDict() for r in stream_pattern_search(spark, str(flat), cols, ds, out, ckpt).collect()}
+    assert again == batch
