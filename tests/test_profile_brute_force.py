@@ -91,3 +91,22 @@ def _is_float(v):
     except ValueError:
         return False
     return True
+
+
+def test_describe_table_is_consistent(spark, tables, cells):
+    from colscope.plans.describe import describe_tables
+
+    rows = {(r["table_name"], r["column_name"]): r for r in describe_tables(tables).collect()}
+    assert set(rows) == set(cells)
+    top = {}
+    for r in P.top_values(tables).collect():
+        top.setdefault((r["table_name"], r["column_name"]), []).append((r["rank"], r["value"], r["frequency"]))
+    for key, r in rows.items():
+        n = len(cells[key])
+        assert r["status"] == "success"
+        assert r["sample_rows"] == (n if n <= 100 else r["sample_rows"]) and r["sample_rows"] <= max(n, 100)
+        assert r["distinct_count"] <= r["sample_rows"]
+        ex = r["example_values"]
+        assert ex == sorted(ex, key=lambda s: s.encode("utf-8")) and len(ex) <= 20
+        assert [(t["value"], t["frequency"]) for t in r["top_values"]] == [(v, c) for _, v, c in sorted(top.get(key, []))]
+        assert r["query_terms"] == sorted(set(r["query_terms"]), key=lambda s: s.encode("utf-8")) and len(r["query_terms"]) <= 20
