@@ -110,3 +110,17 @@ def test_describe_table_is_consistent(spark, tables, cells):
         assert ex == sorted(ex, key=lambda s: s.encode("utf-8")) and len(ex) <= 20
         assert [(t["value"], t["frequency"]) for t in r["top_values"]] == [(v, c) for _, v, c in sorted(top.get(key, []))]
         assert r["query_terms"] == sorted(set(r["query_terms"]), key=lambda s: s.encode("utf-8")) and len(r["query_terms"]) <= 20
+
+
+def test_profile_table_written_by_table(spark, tables, tmp_path):
+    from colscope.plans.profiling import write_profile
+
+    path = str(tmp_path / "profile")
+    written = write_profile(spark, tables, path)
+    assert sorted(p.name for p in (tmp_path / "profile").iterdir() if p.is_dir()) == ["table_name=branches", "table_name=moves"]
+    direct = P.profile(tables)
+    assert written.columns == direct.columns
+    key = ["table_name", "column_name"]
+    a = {tuple(r[k] for k in key): r.asDict(recursive=True) for r in written.collect()}
+    b = {tuple(r[k] for k in key): r.asDict(recursive=True) for r in direct.collect()}
+    assert a == b
