@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colscope.llm import decontamination, mixing
+from colscope.llm import decontamination, licenses, mixing, simhash
 from colscope.session import work_dir
 from colscope.sources.tables import read_table
 
@@ -29,3 +29,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its SimHash fingerprint and the group of near-duplicates that it belongs to."""
+    work_dir(spark)
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licence phrases and notices found in its text."""
+    found = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
+    return found.withColumns(joined)
