@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colscope.llm import decontamination, licenses, mixing, simhash
-from colscope.session import work_dir
+from colscope.llm import decontamination, language_model, licenses, mixing, neighbours, simhash, toxicity, warc
+from colscope.session import run_folder, work_dir
 from colscope.sources.tables import read_table
 
 
@@ -44,3 +44,52 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     found = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
     joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
     return found.withColumns(joined)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in a new folder, read them back, and return a row per record."""
+    pages = read_table(spark, data_dir, "pages")
+    folder = run_folder(spark, "warc")
+    warc.write_archives(pages, f"{folder}/archives").write.parquet(f"{folder}/written")
+    chunks = warc.read_chunks(spark.read.parquet(f"{folder}/written"), pages.schema["page_id"].dataType.simpleString())
+    return chunks.where("last").select(
+        "page_id",
+        F.col("bytes_so_far").alias("payload_bytes"),
+        F.col("digest_so_far").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels; the other documents are held out."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = toxicity.train_on(docs, labels.where(~held_out))
+    return toxicity.score_documents(spark, docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document by a model learned from four fifths of them; the others are held out."""
+    work_dir(spark)
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    model = language_model.LanguageModel(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    work_dir(spark)
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors.where("vec_id % 100 = 0"), vectors, k=10)
