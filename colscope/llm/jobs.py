@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colscope.llm import decontamination, language_model, licenses, mixing, neighbours, simhash, toxicity, warc
+from colscope.llm import decontamination, language_model, licenses, line_dedup, mixing, neighbours, passage_dedup, simhash, toxicity, warc
 from colscope.session import run_folder, work_dir
 from colscope.sources.tables import read_table
 
@@ -66,7 +66,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     model = toxicity.train_on(docs, labels.where(~held_out))
-    return toxicity.score_documents(spark, docs, model).select(
+    return toxicity.with_scores(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
 
@@ -93,3 +93,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     work_dir(spark)
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier line."""
+    work_dir(spark)
+    return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place of every passage that stands in several places of the documents."""
+    work_dir(spark)
+    return passage_dedup.repeated_passages(read_table(spark, data_dir, "documents"))

@@ -16,13 +16,22 @@ MIN_SHARE = 2.0**-22
 ORDER = 3
 #: Share of a probability that comes from the longest known context.
 LONGER = 0.6
+#: Texts that are worked on together.
+_GROUP = 500
 _END = np.uint64(1)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def tokens(texts: list[str | None]) -> list[np.ndarray]:
-    """Hashed tokens of each text: its words, A-Z in lower case, and one end."""
-    return [np.append(h, _END) for h in word_hashes([(t or "").encode("utf-8", "replace").lower() for t in texts])]
+def tokens(texts: pa.Array):
+    """Hashed tokens of all texts, a group of texts at a time: their words, A-Z in lower case, and one end each.
+
+    Yields the tokens of a group in one array, and the place of each token in its text.
+    """
+    for at in range(0, len(texts), _GROUP):
+        group = texts.slice(at, _GROUP).to_pylist()
+        found = [np.append(h, _END) for h in word_hashes([(t or "").encode("utf-8", "replace").lower() for t in group])]
+        sizes = np.array([len(f) for f in found])
+        yield np.concatenate(found), np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 def _followed(context: np.ndarray, token: np.ndarray) -> np.ndarray:
@@ -70,12 +79,12 @@ class LogCountFilter:
 
 
 def _count(docs: DataFrame, grams) -> DataFrame:
-    """``(gram, n)`` over all texts; ``grams`` turns the tokens of one text into n-gram hashes."""
+    """``(gram, n)`` over all texts; ``grams`` turns tokens and their places into n-gram hashes."""
 
     def run(batches):
         for batch in batches:
-            found = [grams(t) for t in tokens(batch.column(0).to_pylist())]
-            values, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.empty(0, np.uint64), np.empty(0, int))
+            found = [grams(*group) for group in tokens(batch.column(0))]
+            values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts.astype(np.int64))], ["gram", "n"])
 
     return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -106,7 +115,7 @@ class LanguageModel:
     def __init__(self, train: DataFrame, order: int = ORDER, min_share: float = MIN_SHARE):
         spark = train.sparkSession
         self.order = order
-        self.counts = _count(train, lambda t: t).checkpoint()
+        self.counts = _count(train, lambda found, place: found).checkpoint()
         sums = self.counts.agg(F.sum("n"), F.count("*")).first()
         self.total, self.distinct = sums[0] or 0, sums[1]
         least = max(2.0, self.total * min_share)
@@ -116,13 +125,13 @@ class LanguageModel:
             # An n-gram is not more frequent than the shorter ones in it, so only those of frequent ones are counted.
             shared = spark.sparkContext.broadcast((frequent[0], levels[-1][0]))
 
-            def grams(tokens: np.ndarray, n=n, shared=shared) -> np.ndarray:
+            def grams(tokens: np.ndarray, place: np.ndarray, n=n, shared=shared) -> np.ndarray:
                 words, shorter = shared.value
                 runs = tokens
                 for k in range(1, n - 1):
                     runs = _followed(runs[:-1], tokens[k:])
                 fit = _known(runs[:-1], shorter) & _known(runs[1:], shorter) & _known(tokens[n - 1 :], words)
-                return _followed(runs[:-1], tokens[n - 1 :])[fit]
+                return _followed(runs[:-1], tokens[n - 1 :])[fit & (place[n - 1 :] >= n - 1)]
 
             levels.append(_frequent(_count(train, grams), least))
         self.filter = LogCountFilter(np.concatenate([g for g, _ in levels]), np.concatenate([c for _, c in levels]), least)
@@ -135,21 +144,23 @@ class LanguageModel:
         return self.total + 0.5 * (self.distinct + 1)
 
 
-def _log_probability(tokens: np.ndarray, counts: LogCountFilter, order: int, rare: float, scale: float) -> float:
-    """Sum of log10 probabilities; each token's mixes its estimates after 0, 1, ... ``order - 1`` known tokens."""
+def _log_probabilities(
+    tokens: np.ndarray, place: np.ndarray, counts: LogCountFilter, order: int, rare: float, scale: float
+) -> np.ndarray:
+    """log10 probability of each token, mixed from its estimates after 0, 1, ... ``order - 1`` known tokens."""
     held = counts.counts(tokens)
     chance = (np.where(held > 0, held, rare) + 0.5) / scale
     runs, context = tokens, held
     for n in range(2, order + 1):
         if len(tokens) < n:
             break
-        runs = _followed(runs[:-1], tokens[n - 1 :])
-        found = counts.counts(runs)
-        before = context[:-1]
-        share = np.where(before > 0, np.minimum(found / np.maximum(before, 1), 1), 0)
-        chance[n - 1 :] = np.where(before > 0, LONGER * share + (1 - LONGER) * chance[n - 1 :], chance[n - 1 :])
-        context = found
-    return float(np.log10(chance).sum())
+        runs, before = _followed(runs[:-1], tokens[n - 1 :]), context[:-1]
+        known = np.flatnonzero((before > 0) & (place[n - 1 :] >= n - 1))
+        context = np.zeros(len(runs))
+        context[known] = counts.counts(runs[known])
+        share = np.minimum(context[known] / before[known], 1)
+        chance[known + n - 1] = LONGER * share + (1 - LONGER) * chance[known + n - 1]
+    return np.log10(chance)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -171,14 +182,17 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         (frequent, counts), ngrams, order, rare, scale = shared.value
         for batch in batches:
             rows: dict[str, list] = {k: [] for k in ("n_tokens", "n_frequent", "frequent_score", "score", "rare")}
-            for found in tokens(batch.column(1).to_pylist()):
+            for found, place in tokens(batch.column(1)):
+                first = np.flatnonzero(place == 0)
                 known = _known(found, frequent)
-                hits = counts[np.searchsorted(frequent, found[known])]
-                rows["n_tokens"].append(len(found))
-                rows["n_frequent"].append(int(known.sum()))
-                rows["frequent_score"].append(float(np.log10((hits + 0.5) / scale).sum()))
-                rows["score"].append(_log_probability(found, ngrams, order, rare, scale))
-                rows["rare"].append(found[~known].view(np.int64))
+                exact = np.zeros(len(found))
+                exact[known] = np.log10((counts[np.searchsorted(frequent, found[known])] + 0.5) / scale)
+                rows["n_tokens"].extend(np.diff(first, append=len(found)))
+                rows["n_frequent"].extend(np.add.reduceat(known.astype(np.int64), first))
+                rows["frequent_score"].extend(np.add.reduceat(exact, first))
+                rows["score"].extend(np.add.reduceat(_log_probabilities(found, place, ngrams, order, rare, scale), first))
+                others = np.cumsum(np.add.reduceat((~known).astype(np.int64), first))
+                rows["rare"].extend(np.split(found[~known].view(np.int64), others[:-1]))
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
             columns = [pa.array(v, t) for v, t in zip(rows.values(), kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *rows])

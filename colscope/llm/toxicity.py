@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colscope.llm.words import word_hashes
@@ -140,9 +141,9 @@ class ToxicityModel:
     def odds(self, rows: list[np.ndarray]) -> np.ndarray:
         return np.array([self.weights[r].sum() + self.weights[-1] for r in rows])
 
-    def scores(self, texts: list[str | None]) -> np.ndarray:
+    def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         """The probability that each text is toxic."""
-        return _probability(self.odds([features(t) for t in texts]), self.scale)
+        return _probability(np.array([self.odds([features(t)])[0] for t in texts], dtype=float), self.scale)
 
 
 def train(texts: list[str | None], labels: list[int], voters: int = VOTERS) -> ToxicityModel:
@@ -187,15 +188,15 @@ def train_on(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS)
     return train(found["text"].where(found["text"].notna(), None).tolist(), found["toxic"].astype(int).tolist())
 
 
-def score_documents(spark: SparkSession, docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``(doc_id, score)`` for every whole text of ``docs``; null and empty texts get the score of no words."""
-    shared = spark.sparkContext.broadcast((model.weights, model.scale))
+def with_scores(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
+    """``docs`` with the toxicity of every whole ``text`` as column ``name``, which replaces one of that name.
 
-    def run(batches):
-        scorer = ToxicityModel(*shared.value)
-        for batch in batches:
-            scores = np.concatenate([scorer.scores([t.as_py()]) for t in batch.column(1)]) if batch.num_rows else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
+    Null and empty texts get the score of no words.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.scale))
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(ToxicityModel(*shared.value).scores(texts))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
+    return docs.withColumn(name, score("text"))

@@ -41,7 +41,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+def hashes_and_starts(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash and the start of every word of ``data``, words parted by white space."""
     codes = np.frombuffer(data, dtype=np.uint8)
     inside = np.flatnonzero(~_SPACES[codes])
@@ -68,7 +68,7 @@ def word_hashes(texts: Iterable[bytes]) -> list[np.ndarray]:
         nonlocal size
         if group:
             ends = np.cumsum([len(t) + 1 for t in group])
-            found, starts = _hashes(b" ".join(group))
+            found, starts = hashes_and_starts(b" ".join(group))
             out.extend(np.split(found, np.searchsorted(starts, ends[:-1])))
             group.clear()
             size = 0
@@ -81,7 +81,7 @@ def word_hashes(texts: Iterable[bytes]) -> list[np.ndarray]:
                 end = at + _PIECE
                 while end < len(text) and not _SPACES[text[end]]:
                     end += 1
-                parts.append(_hashes(text[at:end])[0])
+                parts.append(hashes_and_starts(text[at:end])[0])
                 at = end
             out.append(np.concatenate(parts))
             continue
