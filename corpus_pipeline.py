@@ -13,6 +13,9 @@ from colscope.session import run_folder
 from colscope.sources.tables import read_table
 
 STAGES = [
+    ("toxicity", stages.without_toxic_documents),
+    ("line dedup", stages.without_repeated_lines),
+    ("near-dedup", stages.without_near_duplicates),
     ("decontamination", stages.without_benchmark_passages),
     ("mixing", stages.mixed),
 ]
