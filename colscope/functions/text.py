@@ -121,7 +121,7 @@ def text_columns(df) -> list[Column]:
 
 
 # Cell classes of text values, in the order they are tested.
-INTEGER_PATTERN = r"^[0-9]+$"
+INTEGER_PATTERN = r"^[0-9]+\z"
 # Text that Python's float() accepts: optional surrounding white space, sign,
 # digits with single underscores, optional fraction and exponent, or nan/inf.
 FLOAT_PATTERN = (

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 DIMENSIONS = 64
 EMBED_BUCKETS = 256
+# Requests whose similarities with a whole block of records are held in memory together.
+REQUESTS_AT_ONCE = 1000
 # Split text on every character that is not a Unicode letter or number.
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
@@ -74,13 +76,15 @@ def _top_block(k: int | None, threshold: float, at_least: bool = False):
         r = np.stack(right["vec"].to_numpy()).astype(np.float64)
         q /= np.linalg.norm(q, axis=1, keepdims=True)
         r /= np.linalg.norm(r, axis=1, keepdims=True)
-        sims = q @ r.T
         ids = right["object_id"].to_numpy()
         order_ids = np.argsort(ids, kind="stable")
         out_q, out_o, out_s = [], [], []
         qids = left["query_id"].to_numpy()
-        for i in range(sims.shape[0]):
-            row = sims[i, order_ids]
+        for i in range(len(q)):
+            if i % REQUESTS_AT_ONCE == 0:
+                # Rounded, so that equal vectors tie wherever they stand in a block.
+                sims = np.round(q[i : i + REQUESTS_AT_ONCE] @ r.T, 12)
+            row = sims[i % REQUESTS_AT_ONCE, order_ids]
             hit = np.nonzero(row >= threshold if at_least else row > threshold)[0]
             if hit.size == 0:
                 continue
@@ -151,30 +155,3 @@ def exact_neighbours(
 
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("object_id").asc())
     return hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
-
-def connected_components(edges: DataFrame, max_iterations: int = 64) -> DataFrame:
-    """``(node, component)`` for every node of an undirected edge list ``(src, dst)``.
-
-    Small-label propagation: each round every node takes the smallest label
-    among itself and its neighbours, until no label changes.  Each round is a
-    join and a grouped ``min`` (partial aggregation), and the labels are
-    checkpointed so lineage stays one round deep.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_iterations):
-        incoming = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("component").alias("candidate")
-        )
-        updated = labels.join(incoming, "node", "left").select(
-            "node", F.least("component", F.coalesce("candidate", "component")).alias("component")
-        ).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("component", "old"), "node").where(
-            F.col("component") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if not changed:
-            break
-    return labels

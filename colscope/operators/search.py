@@ -240,7 +240,7 @@ def column_similarity_groups(column_records: DataFrame, threshold: float = GROUP
     record (only pairs at or above the threshold leave a task); groups are the
     connected components of the links.
     """
-    from colscope.functions.vectors import connected_components
+    from colscope.functions.graph import connected_components
 
     vecs = _vectors(column_records, "object_id")
     pairs = exact_neighbours(vecs.withColumnRenamed("object_id", "query_id"), vecs, None, threshold, at_least=True)
@@ -281,7 +281,7 @@ def approx_similar_columns(
     """
     import numpy as np
 
-    from colscope.functions.vectors import _top_block
+    from colscope.functions.vectors import DIMENSIONS, _top_block
 
     recs = _vectors(column_records, "object_id")
     reqs = _vectors(requests, "query_id")
@@ -291,7 +291,7 @@ def approx_similar_columns(
     probes = probes or min(cells, max(8, -(-cells // 6)))
     # The pivots (at most 256 x 64 floats) travel with the task closures.
     pivot_rows = recs.orderBy(F.xxhash64("object_id"), "object_id").limit(cells).select("vec").collect()
-    pivots = np.array([np.asarray(r["vec"], dtype=np.float64) for r in pivot_rows])
+    pivots = np.array([np.asarray(r["vec"], dtype=np.float64) for r in pivot_rows] or [np.ones(DIMENSIONS)])
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
 
     def nearest(count: int, key: str, key_type):

@@ -10,6 +10,8 @@ file, so a retried task leaves one file, not two.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 def _filesystem(path: str):
     from pyarrow import fs
 
+    path = re.sub(r"^file:/+", "/", path)
     if "://" in path:
         return fs.FileSystem.from_uri(path)
     return fs.LocalFileSystem(), path

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # The source tables that the profiling jobs describe.
@@ -18,6 +19,16 @@ def read_tables(spark: SparkSession, base_dir: str, names=SOURCE_TABLES) -> dict
     return {name: read_table(spark, base_dir, name) for name in names}
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """Read a Parquet table as a file stream, ``files_per_batch`` files per micro-batch.
 
