@@ -166,7 +166,7 @@ def read_chunks(archives: DataFrame, page_type: str = "bigint", chunk_bytes: int
         [("record_id", pa.string()), ("page_id", number), ("record_type", pa.string()), ("target_uri", pa.string()),
          ("refers_to", number), ("payload_bytes", pa.int64()), ("chunk_no", pa.int64()), ("chunk", pa.binary()),
          ("bytes_so_far", pa.int64()), ("digest_so_far", pa.string()), ("last", pa.bool_())]
-    )
+    )
     to_page = str if number == pa.string() else int
 
     def chunks(headers, piece):
