@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colscope.llm.pieces import SHINGLE_WORDS, SIMILARITY, cut, similar
+from colscope.llm.pieces import SHINGLE_WORDS, SIMILARITY, cut, may_match, shingle_sets, similar
 from colscope.llm.words import ngram_hashes, word_hashes
 from colscope.session import run_folder
 
@@ -85,17 +85,15 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     tokens = lines.dropDuplicates(["key"]).select("key", "size", F.posexplode("prefix").alias("pos", "token"))
     a, b = tokens.alias("a"), tokens.alias("b")
     shorter = (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & (F.col("a.key") < F.col("b.key")))
-    together = F.col("a.size") + F.col("b.size")
-    # What the lines can still share from this token on must reach the overlap that the similarity asks for.
-    left = F.least(F.col("a.size") - F.col("a.pos"), F.col("b.size") - F.col("b.pos")) + F.least("a.pos", "b.pos")
     pairs = (
         a.join(b, F.col("a.token") == F.col("b.token"))
-        .where(shorter & (F.col("a.size") >= least * F.col("b.size")) & (left * (1 + least) >= least * together))
+        .where(shorter & may_match("a", "b", least))
         .select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
         .distinct()
         .checkpoint()
     )
-    matched = similar(pairs, docs, 0, least)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("key"))
+    matched = similar(pairs, shingle_sets(ends, docs, 0), least)
     first = lambda end: firsts.select(F.col("key").alias(end), F.col("first").alias(f"first_{end}"))
     later = matched.join(first("a"), "a").join(first("b"), "b")
     gone = later.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("key")).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colscope.functions.graph import connected_components
-from colscope.llm.pieces import SIMILARITY, cut, similar
+from colscope.llm.pieces import SIMILARITY, cut, may_match, possibly_in, shingle_sets, similar
 from colscope.llm.words import mixed
 from colscope.session import run_folder
 
@@ -20,7 +20,7 @@ MIN_WORDS = 9
 
 
 def _banded(docs: DataFrame) -> DataFrame:
-    """``(doc_id, number, first_word, n_words, key, bands)`` for every passage of ``docs``."""
+    """``(doc_id, first_word, n_words, key, bands)`` for every passage of ``docs``."""
 
     def run(batches):
         seeds = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
@@ -37,35 +37,52 @@ def _banded(docs: DataFrame) -> DataFrame:
                 flat = np.stack(bands, axis=1)[fit].reshape(-1).view(np.int64)
                 columns = [
                     batch.column(0).take(pa.array(found.text[fit] + start)),
-                    pa.array(found.number[fit], pa.int32()),
                     pa.array(found.first_word[fit], pa.int64()),
                     pa.array(found.n_words[fit], pa.int32()),
                     pa.array(found.key[fit].view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, BANDS), pa.int32()), pa.array(flat)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "number", "first_word", "n_words", "key", "bands"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first_word", "n_words", "key", "bands"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, number int, first_word long, n_words int, key long, bands array<long>"
+    schema = f"doc_id {kind}, first_word long, n_words int, key long, bands array<long>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def _rarest(sets: DataFrame, least: float) -> DataFrame:
+    """``(key, size, pos, token)``: the rarest shingles of each set, as many as it takes that similar sets share one."""
+    tokens = sets.select("key", F.size("shingles").alias("size"), F.explode("shingles").alias("token"))
+    counts = tokens.groupBy("token").agg(F.count("*").alias("n"))
+    ranked = tokens.join(counts, "token").groupBy("key", "size").agg(F.array_sort(F.collect_list(F.struct("n", "token"))).alias("all"))
+    length = (F.col("size") - F.ceil(least * F.col("size") - 1e-9) + 1).cast("int")
+    return ranked.select("key", "size", F.posexplode(F.slice("all.token", F.lit(1), length)).alias("pos", "token"))
+
+
 def _links(passages: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """Edges ``(src, dst)`` between similar passages that share a band, enough to connect all of them.
 
-    All passages of a bucket are compared with one of them.  Those that match it are
-    connected through it; only the others are compared with the rest of the bucket.
+    Passages of a band are compared if they also share one of their rarest shingles, as
+    similar ones must: among many copies with a change each, the changes are what is rare.
+    All that share both are compared with one of them first.  Those that match it are
+    connected through it; only the others are compared with the rest.
     """
-    members = passages.dropDuplicates(["key"]).select("key", F.explode("bands").alias("band"))
-    lowest = members.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    met = members.join(lowest.select("band", "low"), "band").checkpoint()
-    stars = met.where("key <> low").select(F.col("key").alias("a"), F.col("low").alias("b")).distinct().checkpoint()
-    matched = similar(stars, docs, REACH, least).checkpoint()
-    rest = met.where("key <> low").join(matched, (F.col("key") == F.col("a")) & (F.col("low") == F.col("b")), "left_anti")
-    others = met.where("key <> low").select("band", F.col("key").alias("other"))
-    pairs = rest.join(others, "band").where("key <> other")
-    pairs = pairs.select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct().checkpoint()
-    return matched.unionByName(similar(pairs, docs, REACH, least)).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    members = passages.select("key", F.explode("bands").alias("band"))
+    crowded = members.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    crowded = crowded.select("band").checkpoint()
+    likely = possibly_in(crowded.select(F.col("band").alias("key")))
+    met = members.where(likely("band")).distinct().join(crowded, "band").checkpoint()
+    sets = shingle_sets(met.select("key"), docs, REACH).checkpoint()
+    near = met.join(_rarest(sets, least), "key").select(F.xxhash64("band", "token").alias("bucket"), "key", "size", "pos")
+    near = near.checkpoint()
+    lowest = near.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    near = near.join(lowest.select("bucket", "low"), "bucket").checkpoint()
+    stars = near.where("key <> low").select(F.col("key").alias("a"), F.col("low").alias("b")).distinct()
+    matched = similar(stars, sets, least).checkpoint()
+    rest = near.where("key <> low").join(matched, (F.col("key") == F.col("a")) & (F.col("low") == F.col("b")), "left_anti")
+    x, y = rest.alias("x"), near.where("key <> low").alias("y")
+    pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.key") != F.col("y.key")) & may_match("x", "y", least))
+    pairs = pairs.select(F.greatest("x.key", "y.key").alias("a"), F.least("x.key", "y.key").alias("b")).distinct()
+    return matched.unionByName(similar(pairs, sets, least)).select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
 def repeated_passages(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colscope.llm.words import hashes_and_starts, mixed, ngram_hashes
@@ -115,27 +115,46 @@ def _bit_table(keys: DataFrame) -> np.ndarray:
     return table.reshape(-1)
 
 
-def similar(pairs: DataFrame, docs: DataFrame, passage_reach: int, least: float = SIMILARITY) -> DataFrame:
-    """Those of ``pairs`` (``a, b``, keys of pieces) whose shingle sets have a Jaccard similarity of ``least``.
+def possibly_in(keys: DataFrame):
+    """A filter for columns of longs that passes all of ``keys`` (``key``) and keeps nearly all others back.
 
-    The sets are read from the texts again, but only for pieces that may be in a pair: a
-    bit table of fixed size, sent to all tasks, keeps nearly all others back.
+    It is a bit table of fixed size, sent to all tasks; the more keys, the more others pass.
     """
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("key"))
-    wanted = docs.sparkSession.sparkContext.broadcast(_bit_table(ends))
+    wanted = keys.sparkSession.sparkContext.broadcast(_bit_table(keys))
+
+    @F.pandas_udf("boolean")
+    def passes(values: pd.Series) -> pd.Series:
+        return pd.Series(_marked(wanted.value, values.to_numpy()))
+
+    return passes
+
+
+def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys % _BITS
+    return ((bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1).astype(bool)
+
+
+def shingle_sets(keys: DataFrame, docs: DataFrame, passage_reach: int) -> DataFrame:
+    """``(key, shingles)`` of the pieces named by ``keys`` (``key``), and of a few others.
+
+    The sets are read from the texts again, so that those of all other pieces are never stored.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(_bit_table(keys))
 
     def run(batches):
-        bits = wanted.value
         for batch in batches:
             for _, found in cut(batch.column(0), passage_reach):
-                place = found.key.view(np.int64) % _BITS
-                pick = np.flatnonzero((bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1)
+                pick = np.flatnonzero(_marked(wanted.value, found.key.view(np.int64)))
                 sets = [found.shingles[found.first[i] : found.first[i] + found.size[i]].view(np.int64) for i in pick]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found.key[pick].view(np.int64)), pa.array(sets, pa.list_(pa.int64()))], ["key", "shingles"]
                 )
 
-    sets = docs.select("text").mapInArrow(run, "key long, shingles array<long>").dropDuplicates(["key"])
+    return docs.select("text").mapInArrow(run, "key long, shingles array<long>").dropDuplicates(["key"])
+
+
+def similar(pairs: DataFrame, sets: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """Those of ``pairs`` (``a, b``, keys of ``sets``) whose sets have a Jaccard similarity of ``least``."""
     named = lambda end: sets.select(F.col("key").alias(end), F.col("shingles").alias(f"set_{end}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (
@@ -144,3 +163,14 @@ def similar(pairs: DataFrame, docs: DataFrame, passage_reach: int, least: float
         .where(both >= F.lit(least) * (F.size("set_a") + F.size("set_b") - both))
         .select("a", "b")
     )
+
+
+def may_match(a: str, b: str, least: float = SIMILARITY) -> Column:
+    """Whether two sets can be similar if the first shingle that they share is this one.
+
+    ``a`` and ``b`` are tables with the ``size`` of a set and the shingle's place ``pos`` in
+    it, in an order common to all sets.  All that they share then comes from there on.
+    """
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    left = F.least(size_a - F.col(f"{a}.pos"), size_b - F.col(f"{b}.pos"))
+    return left * (1 + least) >= least * (size_a + size_b) - 1e-9
