@@ -37,9 +37,15 @@ def token_bucket(token: Column, buckets: int = EMBED_BUCKETS) -> Column:
 
 def bucket_counts(text: Column, buckets: int = EMBED_BUCKETS) -> Column:
     """Token counts per hash bucket of a text (an ``array<int>`` of ``buckets`` values)."""
-    ids = F.transform(tokens(text), lambda t: token_bucket(t, buckets))
-    zeros = F.array_repeat(F.lit(0), buckets)
-    return F.aggregate(ids, zeros, lambda acc, b: F.transform(acc, lambda x, j: x + F.when(j == b, 1).otherwise(0)))
+
+    @F.pandas_udf("array<int>")
+    def count(ids: pd.Series) -> pd.Series:
+        sizes = [0 if found is None else len(found) for found in ids]
+        flat = np.concatenate([np.empty(0, np.int64), *[found for found in ids if found is not None]]).astype(np.int64)
+        cells = np.repeat(np.arange(len(ids)), sizes) * buckets + flat
+        return pd.Series(list(np.bincount(cells, minlength=len(ids) * buckets).reshape(len(ids), buckets).astype(np.int32)))
+
+    return count(F.transform(tokens(text), lambda t: token_bucket(t, buckets)))
 
 
 def normalised(counts: Column) -> Column:
@@ -60,7 +66,7 @@ def hashed_embedding(df: DataFrame, text: str, out: str = "embedding", buckets:
     return counted.withColumn(out, normalised(F.col("_counts"))).drop("_counts")
 
 
-def _top_block(k: int | None, threshold: float, at_least: bool = False):
+def _top_block(k: int | None, threshold: float, at_least: bool = False, places: int = 12):
     """Per block: cosine of every request with every record, keeping each request's top ``k`` above threshold.
 
     ``k=None`` keeps every record above the threshold; ``at_least`` makes the
@@ -83,7 +89,7 @@ def _top_block(k: int | None, threshold: float, at_least: bool = False):
         for i in range(len(q)):
             if i % REQUESTS_AT_ONCE == 0:
                 # Rounded, so that equal vectors tie wherever they stand in a block.
-                sims = np.round(q[i : i + REQUESTS_AT_ONCE] @ r.T, 12)
+                sims = np.round(q[i : i + REQUESTS_AT_ONCE] @ r.T, places)
             row = sims[i % REQUESTS_AT_ONCE, order_ids]
             hit = np.nonzero(row >= threshold if at_least else row > threshold)[0]
             if hit.size == 0:
@@ -111,6 +117,7 @@ def exact_neighbours(
     max_requests_per_block: int = 50_000,
     at_least: bool = False,
     max_records_per_block: int = 20_000,
+    places: int = 12,
 ) -> DataFrame:
     """Exact top-``k`` cosine neighbours above ``threshold`` for every request.
 
@@ -121,7 +128,7 @@ def exact_neighbours(
     (slice, block) pair is one cogroup task doing a dense matrix product in
     numpy.  Each task emits at most ``k`` hits per request, and a final
     ``row_number`` keeps the global top ``k`` ranked by similarity, then
-    ``object_id``.  No pair list is ever materialised and nothing passes
+    ``object_id``.  Similarities are rounded to ``places``.  No pair list is ever materialised and nothing passes
     through the driver.
     """
     spark = requests.sparkSession
@@ -147,7 +154,7 @@ def exact_neighbours(
         left.select("qb", "rb", "query_id", "vec")
         .groupBy("qb", "rb")
         .cogroup(right.select("qb", "rb", "object_id", "vec").groupBy("qb", "rb"))
-        .applyInPandas(_top_block(k, threshold, at_least), f"query_id {qtype}, object_id string, similarity double")
+        .applyInPandas(_top_block(k, threshold, at_least, places), f"query_id {qtype}, object_id string, similarity double")
     )
     if k is None:
         return hits

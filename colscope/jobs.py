@@ -310,6 +310,12 @@ def embed_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_embeddings(search.embed_metadata(ds, cols, req), run_folder(spark, "embeddings"))
 
 
+def catalog_search_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer search requests by their text instead of their stored vectors."""
+    req, cols, ds = _search_inputs(spark, data_dir)
+    return search.search_by_text(req, cols, ds)
+
+
 def review_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review final documents offline and write one JSON report per document."""
     from colscope.plans.review import review_and_report

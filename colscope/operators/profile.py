@@ -62,7 +62,7 @@ def cells(tables: Tables) -> DataFrame:
     """``(table_name, column_name, value)`` for every cell of every table, value as text."""
     parts = []
     for name, df in tables.items():
-        names = df.columns
+        names = [f"`{c}`" for c in df.columns]
         wide = df.select(*text_columns(df))
         long = wide.unpivot([], names, "column_name", "value")
         parts.append(long.select(F.lit(name).alias("table_name"), "column_name", "value"))
@@ -250,19 +250,16 @@ def example_values(tables: Tables, counts: DataFrame | None = None, full: int =
     )
 
 
-def infer_value_types(tables: Tables, counts: DataFrame | None = None) -> DataFrame:
+def infer_value_types(tables: Tables) -> DataFrame:
     """Type census of text columns: cells that read as null, integer, float or string."""
-    counts = counts if counts is not None else value_counts(tables)
-    text_cols = [
-        (name, f.name) for name, df in tables.items() for f in df.schema.fields if isinstance(f.dataType, T.StringType)
-    ]
-    spark = _spark(tables)
-    wanted = F.broadcast(spark.createDataFrame(text_cols, "table_name string, column_name string"))
-    return (
-        counts.join(wanted, KEY, "left_semi")
-        .groupBy(*KEY, cell_type(F.col("value")).alias("cell_type"))
-        .agg(F.sum("frequency").cast("long").alias("cells"))
-    )
+    texts = {}
+    for name, df in tables.items():
+        columns = [f"`{f.name}`" for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        if columns:
+            texts[name] = df.select(*columns)
+    if not texts:
+        return _spark(tables).createDataFrame([], "table_name string, column_name string, cell_type string, cells long")
+    return cells(texts).groupBy(*KEY, cell_type(F.col("value")).alias("cell_type")).agg(F.count(F.lit(1)).alias("cells"))
 
 
 def quality_expr(non_null: Column, null_pct: Column) -> Column:
@@ -288,10 +285,21 @@ def usefulness_expr(role: Column) -> Column:
     return F.when(role == "unknown", "medium").when(role.isNotNull(), "high")
 
 
-def quality_grade(tables: Tables, stats: DataFrame | None = None) -> DataFrame:
+def non_null_counts(tables: Tables) -> DataFrame:
+    """``(table_name, column_name, row_count, non_null_count)``, counted in one pass that shuffles no values."""
+    parts = []
+    for name, df in tables.items():
+        column = lambda c: F.struct(F.lit(c).alias("column_name"), F.count(df[f"`{c}`"]).alias("non_null_count"))
+        found = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*[column(c) for c in df.columns]).alias("columns"))
+        parts.append(found.select(F.lit(name).alias("table_name"), "row_count", F.inline("columns")))
+    return _union(parts)
+
+
+def quality_grade(tables: Tables) -> DataFrame:
     """Grade every column good, fair or poor from its null percentage."""
-    stats = stats if stats is not None else column_stats(tables)
-    return stats.select(
+    nulls = ratio_half_up(F.col("row_count") - F.col("non_null_count"), F.col("row_count"), 2, scale=100)
+    graded = non_null_counts(tables).withColumn("null_percentage", nulls)
+    return graded.select(
         *KEY, "null_percentage", quality_expr(F.col("non_null_count"), F.col("null_percentage")).alias("quality")
     )
 

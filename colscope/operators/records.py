@@ -46,10 +46,16 @@ def duplicate_catalog_records(dataset_records: DataFrame, column_records: DataFr
 
 
 def latest_versions(records: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
-    """One row per key: the record with the greatest ingested_at (ties to the greater id)."""
+    """One row per key: the record with the greatest ingested_at (ties to the greater id).
+
+    Records that were merged before bring the ``versions`` and ``first_ingested_at`` they
+    stand for; other records count as one version.
+    """
+    if "versions" not in records.columns:
+        records = records.withColumns({"versions": F.lit(1), "first_ingested_at": F.col("ingested_at")})
     pick = F.max(F.struct("ingested_at", "object_id", *[F.col(f).alias(f) for f in fields if f not in ("ingested_at", "object_id")]))
     agg = records.groupBy(*keys).agg(
-        pick.alias("cur"), F.count(F.lit(1)).alias("versions"), F.min("ingested_at").alias("first_ingested_at")
+        pick.alias("cur"), F.sum("versions").alias("versions"), F.min("first_ingested_at").alias("first_ingested_at")
     )
     return agg.select(*keys, *[F.col(f"cur.{f}").alias(f) for f in fields], F.col("versions").cast("long"), "first_ingested_at")
 

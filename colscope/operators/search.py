@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colscope.functions.extract import decode_questions
-from colscope.functions.vectors import exact_neighbours, hashed_embedding, usable
+from colscope.functions.vectors import bucket_counts, exact_neighbours, hashed_embedding, tokens, usable
 
 COLUMN_K, COLUMN_THRESHOLD = 8, 0.6
 DATASET_K, DATASET_THRESHOLD = 5, 0.5
@@ -207,29 +207,57 @@ def consistency_guidance(requests: DataFrame, column_hits: DataFrame, dataset_hi
     return reqs.join(per, "query_id", "left").select("query_id", n.cast("int").alias("hits"), guidance.alias("guidance"))
 
 
+def _joined(*parts: str) -> Column:
+    return F.concat_ws(" ", *[F.coalesce(F.col(p), F.lit("")) for p in parts])
+
+
+# The text by which each kind of row is found.
+DATASET_TEXT = ("description", "answerable_questions")
+COLUMN_TEXT = ("description", "business_name", "semantic_type")
+REQUEST_TEXT = ("search_context",)
+
+
 def embed_metadata(dataset_records: DataFrame, column_records: DataFrame, requests: DataFrame) -> DataFrame:
     """Hashed-token vectors of the searchable text of every record and request."""
-    def text(*parts: str) -> Column:
-        return F.concat_ws(" ", *[F.coalesce(F.col(p), F.lit("")) for p in parts])
+    def texts(df: DataFrame, kind: str, key: str, parts: tuple[str, ...]) -> DataFrame:
+        return df.select(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("id"), _joined(*parts).alias("text"))
 
     rows = (
-        dataset_records.select(F.lit("dataset").alias("kind"), F.col("object_id").alias("id"),
-                               text("description", "answerable_questions").alias("text"))
-        .unionByName(
-            column_records.select(F.lit("column").alias("kind"), F.col("object_id").alias("id"),
-                                  text("description", "business_name", "semantic_type").alias("text"))
-        )
-        .unionByName(
-            requests.select(F.lit("request").alias("kind"), F.col("query_id").cast("string").alias("id"),
-                            F.coalesce(F.col("search_context"), F.lit("")).alias("text"))
-        )
+        texts(dataset_records, "dataset", "object_id", DATASET_TEXT)
+        .unionByName(texts(column_records, "column", "object_id", COLUMN_TEXT))
+        .unionByName(texts(requests, "request", "query_id", REQUEST_TEXT))
     )
-    from colscope.functions.vectors import tokens
-
     counted = rows.select("kind", "id", "text", F.size(tokens(F.col("text"))).cast("int").alias("tokens"))
     return hashed_embedding(counted, "text").select("kind", "id", "tokens", "embedding")
 
 
+def search_by_text(requests: DataFrame, column_records: DataFrame, dataset_records: DataFrame) -> DataFrame:
+    """The column and dataset records whose own text is most like that of each request.
+
+    Texts are compared by their token counts, so stored vectors are not needed and neither
+    case nor word order matters.  A text without tokens finds nothing and is never found.
+    """
+    def counted(df: DataFrame, key: str, parts: tuple[str, ...]) -> DataFrame:
+        return df.select(key, bucket_counts(_joined(*parts)).alias("vec")).where(F.exists("vec", lambda n: n > 0))
+
+    def hits(kind: str, asked: Column, records: DataFrame, parts, k: int, threshold: float, name: str, parent: str) -> DataFrame:
+        found = exact_neighbours(
+            counted(requests.where(asked), "query_id", REQUEST_TEXT), counted(records, "object_id", parts), k, threshold, places=9
+        )
+        fields = records.select("object_id", F.col(name).alias("name"), F.col(parent).alias("parent"), "description")
+        return found.join(fields, "object_id").select(
+            "query_id", F.lit(kind).alias("kind"), F.col("rank").cast("int").alias("rank"),
+            "object_id", "name", "parent", "description", F.round("similarity", 3).alias("similarity"),
+        )
+
+    asked = F.col("search_type")
+    return hits(
+        "column", searches_columns(asked), column_records, COLUMN_TEXT, COLUMN_K, COLUMN_THRESHOLD, "business_name", "parent_table"
+    ).unionByName(
+        hits("dataset", searches_datasets(asked), dataset_records, DATASET_TEXT, DATASET_K, DATASET_THRESHOLD, "table_name", "athena_table_name")
+    )
+
+
 GROUP_THRESHOLD = 0.85
 
 
