@@ -70,6 +70,30 @@ def _prefixes(docs: DataFrame, least: float) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, line int, key long, size int, prefix array<long>")
 
 
+def _matching_earlier(tokens: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """``(key)`` of the lines that match one with an earlier ``first`` place.
+
+    All lines that share a token are compared with the earliest of them.  Those that match
+    it are settled; only the others are compared with the rest, so that a large group of
+    near-copies takes few comparisons.
+    """
+    heads = tokens.groupBy("token").agg(F.min(F.struct("first", "key", "size", "pos")).alias("head"), F.count("*").alias("n"))
+    met = tokens.join(heads.where("n > 1").select("token", "head"), "token").checkpoint()
+
+    def matched(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct().checkpoint()
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("key"))
+        return similar(pairs, shingle_sets(ends, docs, 0), least).select(F.col("a").alias("key")).distinct().checkpoint()
+
+    later = met.where("key <> head.key")
+    with_head = later.select(F.struct("key", "size", "pos").alias("x"), F.col("head").alias("y"))
+    settled = matched(with_head.where(may_match("x", "y", least)))
+    x, y = later.join(settled, "key", "left_anti").alias("x"), met.alias("y")
+    earlier = (F.col("x.first") > F.col("y.first")) & (F.col("y.key") != F.col("x.head.key"))
+    rest = x.join(y, (F.col("x.token") == F.col("y.token")) & earlier & may_match("x", "y", least))
+    return settled.unionByName(matched(rest)).distinct()
+
+
 def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``(doc_id, line)`` of every line that matches an earlier one, lines counted from 0.
 
@@ -82,21 +106,8 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     lines = docs.sparkSession.read.parquet(folder)
     place = F.struct("doc_id", "line")
     firsts = lines.groupBy("key").agg(F.min(place).alias("first"))
-    tokens = lines.dropDuplicates(["key"]).select("key", "size", F.posexplode("prefix").alias("pos", "token"))
-    a, b = tokens.alias("a"), tokens.alias("b")
-    shorter = (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & (F.col("a.key") < F.col("b.key")))
-    pairs = (
-        a.join(b, F.col("a.token") == F.col("b.token"))
-        .where(shorter & may_match("a", "b", least))
-        .select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
-        .distinct()
-        .checkpoint()
-    )
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("key"))
-    matched = similar(pairs, shingle_sets(ends, docs, 0), least)
-    first = lambda end: firsts.select(F.col("key").alias(end), F.col("first").alias(f"first_{end}"))
-    later = matched.join(first("a"), "a").join(first("b"), "b")
-    gone = later.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("key")).distinct()
+    prefixes = lines.dropDuplicates(["key"]).select("key", "size", F.posexplode("prefix").alias("pos", "token"))
+    gone = _matching_earlier(prefixes.join(firsts, "key"), docs, least)
     kept = firsts.join(gone, "key", "left_anti").select("key", F.col("first").alias("kept"))
     return lines.join(kept, "key", "left").where(F.col("kept").isNull() | (place != F.col("kept"))).select("doc_id", "line")
 
