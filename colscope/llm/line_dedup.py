@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colscope.llm.pieces import SHINGLE_WORDS, SIMILARITY, cut, may_match, shingle_sets, similar
+from colscope.llm.pieces import SHINGLE_WORDS, SIMILARITY, cut, may_match, possibly_in, shingle_sets, similar
 from colscope.llm.words import ngram_hashes, word_hashes
 from colscope.session import run_folder
 
@@ -70,27 +70,31 @@ def _prefixes(docs: DataFrame, least: float) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, line int, key long, size int, prefix array<long>")
 
 
-def _matching_earlier(tokens: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+def _matching_earlier(lines: DataFrame, firsts: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """``(key)`` of the lines that match one with an earlier ``first`` place.
 
     All lines that share a token are compared with the earliest of them.  Those that match
     it are settled; only the others are compared with the rest, so that a large group of
     near-copies takes few comparisons.
     """
-    heads = tokens.groupBy("token").agg(F.min(F.struct("first", "key", "size", "pos")).alias("head"), F.count("*").alias("n"))
-    met = tokens.join(heads.where("n > 1").select("token", "head"), "token").checkpoint()
+    tokens = lines.select("key", F.explode("prefix").alias("token"))
+    shared = tokens.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    shared = shared.select("token").checkpoint()
+    likely = possibly_in(shared.select(F.col("token").alias("key")))
+    met = lines.select("key", "size", F.posexplode("prefix").alias("pos", "token")).where(likely("token")).distinct()
+    met = met.join(shared, "token").join(firsts, "key").checkpoint()
+    sets = shingle_sets(met.select("key"), docs, 0).checkpoint()
 
     def matched(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct().checkpoint()
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("key"))
-        return similar(pairs, shingle_sets(ends, docs, 0), least).select(F.col("a").alias("key")).distinct().checkpoint()
-
-    later = met.where("key <> head.key")
-    with_head = later.select(F.struct("key", "size", "pos").alias("x"), F.col("head").alias("y"))
-    settled = matched(with_head.where(may_match("x", "y", least)))
-    x, y = later.join(settled, "key", "left_anti").alias("x"), met.alias("y")
-    earlier = (F.col("x.first") > F.col("y.first")) & (F.col("y.key") != F.col("x.head.key"))
-    rest = x.join(y, (F.col("x.token") == F.col("y.token")) & earlier & may_match("x", "y", least))
+        pairs = pairs.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
+        return similar(pairs, sets, least).select(F.col("a").alias("key")).distinct().checkpoint()
+
+    heads = met.groupBy("token").agg(F.min(F.struct("first", "key", "size", "pos")).alias("y"))
+    x = met.select("token", F.struct("first", "key", "size", "pos").alias("x")).join(heads, "token").where("x.key <> y.key")
+    settled = matched(x.where(may_match("x", "y", least)))
+    x = x.join(settled, F.col("x.key") == settled["key"], "left_anti").select("token", "x", F.col("y.key").alias("head"))
+    earlier = (F.col("x.first") > F.col("y.first")) & (F.col("y.key") != F.col("head"))
+    rest = x.join(met.alias("y"), (x["token"] == F.col("y.token")) & earlier & may_match("x", "y", least))
     return settled.unionByName(matched(rest)).distinct()
 
 
@@ -106,8 +110,7 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     lines = docs.sparkSession.read.parquet(folder)
     place = F.struct("doc_id", "line")
     firsts = lines.groupBy("key").agg(F.min(place).alias("first"))
-    prefixes = lines.dropDuplicates(["key"]).select("key", "size", F.posexplode("prefix").alias("pos", "token"))
-    gone = _matching_earlier(prefixes.join(firsts, "key"), docs, least)
+    gone = _matching_earlier(lines, firsts, docs, least)
     kept = firsts.join(gone, "key", "left_anti").select("key", F.col("first").alias("kept"))
     return lines.join(kept, "key", "left").where(F.col("kept").isNull() | (place != F.col("kept"))).select("doc_id", "line")
 
