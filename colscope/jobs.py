@@ -485,3 +485,44 @@ def generate_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
         _sources(spark, data_dir), SOURCE_QUALIFIED, read_table(spark, data_dir, "table_catalog"),
         read_table(spark, data_dir, "column_records"), run_folder(spark, "generated"), run_stamp(),
     )
+
+
+def find_column_precedents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documented columns whose names and types the undocumented ones should follow."""
+    return search.column_precedents(read_table(spark, data_dir, "catalog_columns"), read_table(spark, data_dir, "column_records"))
+
+
+def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored column catalog up to date with the metadata documents."""
+    from colscope.plans.refresh import refresh_catalog as run
+
+    return run(_parsed(spark, data_dir), read_table(spark, data_dir, "column_records"), run_folder(spark, "refreshed"))
+
+
+def column_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly completeness and cardinality of every column of moves, kept in a history table."""
+    from colscope.plans.profile_history import keep_runs, monthly_profile, read_history
+
+    history = f"{run_folder(spark, 'profile_history')}/runs"
+    keep_runs(monthly_profile(read_table(spark, data_dir, "moves"), "moves", "loaded_at"), history)
+    return read_history(spark.read.parquet(history))
+
+
+# The sales tables, documented by name.
+SALES_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "nation", "region")
+
+
+def document_chosen_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document the sales tables from their data and return their records in the column catalog."""
+    from colscope.plans.document_tables import document_tables
+
+    base = run_folder(spark, "chosen_tables")
+    names = [f"ops.{name}" for name in SALES_TABLES]
+    records, statuses = document_tables(
+        spark, names, lambda name: read_table(spark, data_dir, name.removeprefix("ops.")), f"{base}/catalog", f"{base}/documents", run_stamp()
+    )
+    statuses.write.parquet(f"{base}/statuses")
+    return records.select(
+        "parent_table", "column_name", "athena_data_type", "description", "business_name", "semantic_type",
+        "sql_usage_pattern", "sample_values", "foreign_key_info", "is_primary_key",
+    )

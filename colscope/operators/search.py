@@ -258,6 +258,46 @@ def search_by_text(requests: DataFrame, column_records: DataFrame, dataset_recor
     )
 
 
+def column_precedents(catalog_columns: DataFrame, column_records: DataFrame) -> DataFrame:
+    """Documented columns that the metadata of each undocumented column should follow.
+
+    A declared column without a record of its own is looked up by its business name and
+    area, once per distinct text.  ``precedent`` is strong from three hits on.
+    """
+    from colscope.functions.naming import business_name
+    from colscope.operators.enrich import area_expr
+
+    key = ["database", "table_name", "column_name"]
+    documented = column_records.select(F.col("parent_table").alias("_parent"), F.col("column_name").alias("_column")).distinct()
+    same = (F.concat_ws(".", "database", "table_name") == F.col("_parent")) & (F.col("column_name") == F.col("_column"))
+    text = F.concat_ws(" ", business_name(F.col("column_name")), area_expr(F.col("column_name")))
+    missing = catalog_columns.select(key).distinct().join(documented, same, "left_anti").withColumn("search_text", text)
+    asked = missing.select(F.col("search_text").alias("query_id")).distinct()
+
+    def counted(df: DataFrame, id_column: str, searched: Column) -> DataFrame:
+        return df.select(id_column, bucket_counts(searched).alias("vec")).where(F.exists("vec", lambda n: n > 0))
+
+    hits = exact_neighbours(
+        counted(asked, "query_id", F.col("query_id")), counted(column_records, "object_id", _joined(*COLUMN_TEXT)),
+        COLUMN_K, COLUMN_THRESHOLD, places=9,
+    )
+
+    def ranked(field: str) -> Column:
+        return F.collect_list(F.struct("rank", F.col(field).alias("value")))
+
+    found = hits.join(column_records.select("object_id", "business_name", "semantic_type"), "object_id").groupBy("query_id").agg(
+        F.transform(F.array_sort(ranked("object_id")), lambda s: s["value"]).alias("object_ids"),
+        _first_seen_distinct(ranked("business_name")).alias("similar_names"),
+        _first_seen_distinct(ranked("semantic_type")).alias("semantic_types"),
+    )
+    n = F.coalesce(F.size("object_ids"), F.lit(0))
+    lists = [F.coalesce(F.col(c), F.array().cast("array<string>")).alias(c) for c in ("object_ids", "similar_names", "semantic_types")]
+    precedent = F.when(n >= 3, "strong").when(n >= 1, "limited").otherwise("none")
+    return missing.join(found, F.col("search_text") == F.col("query_id"), "left").select(
+        *key, "search_text", *lists, precedent.alias("precedent")
+    )
+
+
 GROUP_THRESHOLD = 0.85
 
 
