@@ -117,6 +117,12 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_documents(read_table(spark, data_dir, "metadata_docs"))
 
 
+def _parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed documents for jobs that use them several times."""
+    work_dir(spark)
+    return _parsed(spark, data_dir).checkpoint()
+
+
 def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory of listed tables: first creation, last change, listings, type and comment."""
     return catalog.catalog_tables(read_table(spark, data_dir, "table_catalog"))
@@ -177,7 +183,7 @@ def load_metadata_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of a catalog load with an overall status."""
-    return metadata.ingestion_summary(metadata.load_outcomes(_parsed(spark, data_dir)))
+    return metadata.ingestion_summary(metadata.load_outcomes(_parsed_once(spark, data_dir)))
 
 
 def ground_sample_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,13 +196,13 @@ def ground_sample_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undocumented, vanished and retyped columns of documented tables."""
-    return metadata.schema_drift(_parsed(spark, data_dir), read_table(spark, data_dir, "catalog_columns"))
+    return metadata.schema_drift(_parsed_once(spark, data_dir), read_table(spark, data_dir, "catalog_columns"))
 
 
 def undocumented_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed tables with no accepted document and no stored dataset record."""
     return metadata.undocumented_tables(
-        read_table(spark, data_dir, "table_catalog"), _parsed(spark, data_dir), read_table(spark, data_dir, "dataset_records")
+        read_table(spark, data_dir, "table_catalog"), _parsed_once(spark, data_dir), read_table(spark, data_dir, "dataset_records")
     )
 
 
