@@ -3,22 +3,32 @@
 from __future__ import annotations
 
 import math
+import pickle
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colscope.llm.words import mixed, word_hashes
 
-#: An n-gram is kept if it makes up this share of the training tokens, so at most 1/share of each length are.
+#: Every n-gram that occurs this often is kept, however large the corpus is.
+MIN_COUNT = 2
+#: Exact counts of tokens with this share of all are sent to every task; the others are joined.
 MIN_SHARE = 2.0**-22
 ORDER = 3
 #: Share of a probability that comes from the longest known context.
 LONGER = 0.6
-#: Texts that are worked on together.
-_GROUP = 500
+#: Texts are worked on together up to this many bytes.
+_GROUP_BYTES = 1 << 23
+#: N-grams are counted, and their filters built, in blocks of about this many.
+_BLOCK_GRAMS = 1 << 22
+#: Filters are sent to the tasks, and held by them, in pieces of about this size.
+_PIECE_BYTES = 1 << 25
 _END = np.uint64(1)
+_LOW = np.uint64(2**32 - 1)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -27,11 +37,15 @@ def tokens(texts: pa.Array):
 
     Yields the tokens of a group in one array, and the place of each token in its text.
     """
-    for at in range(0, len(texts), _GROUP):
-        group = texts.slice(at, _GROUP).to_pylist()
-        found = [np.append(h, _END) for h in word_hashes([(t or "").encode("utf-8", "replace").lower() for t in group])]
-        sizes = np.array([len(f) for f in found])
-        yield np.concatenate(found), np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    group, size = [], 0
+    for number, text in enumerate(texts, 1):
+        group.append((text.as_py() or "").encode("utf-8", "replace").lower())
+        size += len(group[-1])
+        if size >= _GROUP_BYTES or number == len(texts):
+            found = [np.append(h, _END) for h in word_hashes(group)]
+            sizes = np.array([len(f) for f in found])
+            yield np.concatenate(found), np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            group, size = [], 0
 
 
 def _followed(context: np.ndarray, token: np.ndarray) -> np.ndarray:
@@ -39,6 +53,14 @@ def _followed(context: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mixed(context * _FACTOR + token)
 
 
+def _ngrams(tokens: np.ndarray, order: int) -> list[np.ndarray]:
+    """Hashes of the runs of 1, 2, ... ``order`` tokens, also of those that reach into the next text."""
+    runs = [tokens]
+    for n in range(2, order + 1):
+        runs.append(_followed(runs[-1][:-1], tokens[n - 1 :]))
+    return runs
+
+
 class LogCountFilter:
     """A Bloom filter that holds the logarithm of n-gram counts.
 
@@ -78,12 +100,79 @@ class LogCountFilter:
         return found
 
 
-def _count(docs: DataFrame, grams) -> DataFrame:
-    """``(gram, n)`` over all texts; ``grams`` turns tokens and their places into n-gram hashes."""
+def _blocks_of(grams: np.ndarray, blocks: int) -> np.ndarray:
+    """Where each block of the sorted ``grams`` begins, and the end; the upper half of a hash gives its block."""
+    number = ((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
+    return np.searchsorted(number, np.arange(blocks + 1, dtype=np.uint64))
+
+
+class BlockedCounts:
+    """Counts of any number of n-grams: a ``LogCountFilter`` for each block of them, sent in pieces.
+
+    A task holds one piece at a time, so its memory does not depend on the size of the corpus.
+    """
+
+    def __init__(self, train: DataFrame, order: int, blocks: int):
+        self.blocks = blocks
+        self.pieces: list[Broadcast] = []
+        piece: list[tuple[int, bytes]] = []
+        for row in _filters(train, order, blocks).checkpoint().toLocalIterator():
+            piece.append((row["block"], bytes(row["held"])))
+            if sum(len(held) for _, held in piece) >= _PIECE_BYTES:
+                self.pieces.append(train.sparkSession.sparkContext.broadcast(piece))
+                piece = []
+        if piece:
+            self.pieces.append(train.sparkSession.sparkContext.broadcast(piece))
+
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        """The count of each n-gram as its filter gives it; 0 if it is not held."""
+        grams, back = np.unique(grams, return_inverse=True)
+        found, starts = np.zeros(len(grams)), _blocks_of(grams, self.blocks)
+        for piece in self.pieces:
+            # Broadcast.value would keep every piece in memory.
+            for block, held in piece.load_from_path(piece._path) if piece._path else piece.value:
+                own = slice(starts[block], starts[block + 1])
+                found[own] = pickle.loads(held).counts(grams[own] & _LOW)
+        return found[back]
+
+
+def _filters(train: DataFrame, order: int, blocks: int) -> DataFrame:
+    """``(block, held)``: a pickled filter of the n-grams of each block that occur at least ``MIN_COUNT`` times.
+
+    Within a block, n-grams are told apart by the lower half of their hashes.
+    """
+
+    def count(batches):
+        for batch in batches:
+            for found, place in tokens(batch.column(0)):
+                runs = [r[place[n:] >= n] for n, r in enumerate(_ngrams(found, order))]
+                grams, counts = np.unique(np.concatenate(runs), return_counts=True)
+                cuts = _blocks_of(grams, blocks)[1:-1]
+                parts = [
+                    [part.tobytes() for part in np.split(values.astype(np.uint32), cuts)] for values in (grams & _LOW, counts)
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(range(blocks), pa.int32()), *map(pa.array, parts)], ["block", "grams", "counts"])
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        grams, counts = (np.frombuffer(b"".join(rows[c]), dtype=np.uint32).astype(np.uint64) for c in ("grams", "counts"))
+        both = np.sort(grams << np.uint64(32) | counts)
+        grams = both >> np.uint64(32)
+        first = np.flatnonzero(np.diff(grams.view(np.int64), prepend=-1))
+        totals = np.add.reduceat(both & _LOW, first) if len(first) else both
+        kept = totals >= MIN_COUNT
+        held = LogCountFilter(grams[first][kept], totals[kept], MIN_COUNT)
+        return pd.DataFrame({"block": [rows["block"].iloc[0]], "held": [pickle.dumps(held)]})
+
+    parts = train.select("text").mapInArrow(count, "block int, grams binary, counts binary")
+    return parts.groupBy("block").applyInPandas(build, "block int, held binary")
+
+
+def _count(docs: DataFrame) -> DataFrame:
+    """``(gram, n)`` of the tokens of all texts."""
 
     def run(batches):
         for batch in batches:
-            found = [grams(*group) for group in tokens(batch.column(0))]
+            found = [group for group, _ in tokens(batch.column(0))]
             values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts.astype(np.int64))], ["gram", "n"])
 
@@ -98,7 +187,7 @@ def _known(grams: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 
 def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that occur at least ``least`` times, sorted, with their counts."""
+    """The tokens that occur at least ``least`` times, sorted, with their counts."""
     table = counts.where(F.col("n") >= least).toArrow()
     grams = table.column("gram").to_numpy().view(np.uint64)
     order = np.argsort(grams)
@@ -106,38 +195,21 @@ def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
 
 
 class LanguageModel:
-    """What scoring needs of a corpus: exact counts of frequent tokens, and a filter of n-gram counts.
+    """What scoring needs of a corpus: exact counts of tokens, and filters of n-gram counts.
 
     ``counts`` is a table of all training tokens (``gram, n``), ``total`` their number and
     ``distinct`` the number of different ones.
     """
 
     def __init__(self, train: DataFrame, order: int = ORDER, min_share: float = MIN_SHARE):
-        spark = train.sparkSession
         self.order = order
-        self.counts = _count(train, lambda found, place: found).checkpoint()
-        sums = self.counts.agg(F.sum("n"), F.count("*")).first()
+        self.counts = _count(train).checkpoint()
+        sums = self.counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") < MIN_COUNT)).first()
         self.total, self.distinct = sums[0] or 0, sums[1]
-        least = max(2.0, self.total * min_share)
-        self.frequent = frequent = _frequent(self.counts, least)
-        levels = [frequent]
-        for n in range(2, order + 1):
-            # An n-gram is not more frequent than the shorter ones in it, so only those of frequent ones are counted.
-            shared = spark.sparkContext.broadcast((frequent[0], levels[-1][0]))
-
-            def grams(tokens: np.ndarray, place: np.ndarray, n=n, shared=shared) -> np.ndarray:
-                words, shorter = shared.value
-                runs = tokens
-                for k in range(1, n - 1):
-                    runs = _followed(runs[:-1], tokens[k:])
-                fit = _known(runs[:-1], shorter) & _known(runs[1:], shorter) & _known(tokens[n - 1 :], words)
-                return _followed(runs[:-1], tokens[n - 1 :])[fit & (place[n - 1 :] >= n - 1)]
-
-            levels.append(_frequent(_count(train, grams), least))
-        self.filter = LogCountFilter(np.concatenate([g for g, _ in levels]), np.concatenate([c for _, c in levels]), least)
-        rare = self.distinct - len(frequent[0])
-        #: Mean count of the tokens that the filter does not hold.
-        self.rare_count = float((self.total - frequent[1].sum()) / rare) if rare else 0.0
+        self.frequent = _frequent(self.counts, max(MIN_COUNT, self.total * min_share))
+        self.ngrams = BlockedCounts(train, order, max(1, math.ceil(self.total * order / _BLOCK_GRAMS)))
+        #: Count of the tokens that the filters do not hold.
+        self.rare_count = float(MIN_COUNT - 1) if sums[2] else 0.0
 
     @property
     def scale(self) -> float:
@@ -145,19 +217,17 @@ class LanguageModel:
 
 
 def _log_probabilities(
-    tokens: np.ndarray, place: np.ndarray, counts: LogCountFilter, order: int, rare: float, scale: float
+    tokens: np.ndarray, place: np.ndarray, ngrams: BlockedCounts, order: int, rare: float, scale: float
 ) -> np.ndarray:
     """log10 probability of each token, mixed from its estimates after 0, 1, ... ``order - 1`` known tokens."""
-    held = counts.counts(tokens)
-    chance = (np.where(held > 0, held, rare) + 0.5) / scale
-    runs, context = tokens, held
-    for n in range(2, order + 1):
-        if len(tokens) < n:
-            break
-        runs, before = _followed(runs[:-1], tokens[n - 1 :]), context[:-1]
+    runs = _ngrams(tokens, order)
+    context, *longer = np.split(ngrams.counts(np.concatenate(runs)), np.cumsum([len(r) for r in runs])[:-1])
+    chance = (np.where(context > 0, context, rare) + 0.5) / scale
+    for n, found in enumerate(longer, 2):
+        before = context[:-1]
         known = np.flatnonzero((before > 0) & (place[n - 1 :] >= n - 1))
-        context = np.zeros(len(runs))
-        context[known] = counts.counts(runs[known])
+        context = np.zeros(len(found))
+        context[known] = found[known]
         share = np.minimum(context[known] / before[known], 1)
         chance[known + n - 1] = LONGER * share + (1 - LONGER) * chance[known + n - 1]
     return np.log10(chance)
@@ -174,12 +244,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Null and empty texts have one token, the end.
     """
-    parts = (model.frequent, model.filter, model.order, model.rare_count, model.scale)
-    shared = docs.sparkSession.sparkContext.broadcast(parts)
+    ngrams, order, rare, scale = model.ngrams, model.order, model.rare_count, model.scale
+    shared = docs.sparkSession.sparkContext.broadcast(model.frequent)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
-        (frequent, counts), ngrams, order, rare, scale = shared.value
+        frequent, counts = shared.value
         for batch in batches:
             rows: dict[str, list] = {k: [] for k in ("n_tokens", "n_frequent", "frequent_score", "score", "rare")}
             for found, place in tokens(batch.column(1)):

@@ -27,6 +27,17 @@ def test_base_scores_are_exact_and_the_model_prefers_known_order(spark):
     assert language_model.score_texts(docs.limit(0), model).count() == 0
 
 
+def test_rare_word_runs_count_in_a_large_corpus_too(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_PIECE_BYTES", 1)
+    rare = [(i, f"seldom seen phrase number{i // 2} stays known{i // 2}") for i in range(40)]
+    filler = spark.range(1000, 1300).selectExpr("id AS doc_id", "repeat('x ', 30000) AS text")
+    docs = spark.createDataFrame(rare, "doc_id long, text string")
+    model = language_model.LanguageModel(docs.union(filler))
+    assert model.total > 9_000_000 and len(model.ngrams.pieces) > 1
+    found = language_model.score_texts(docs, model).collect()
+    assert len(found) == 40 and all(r.score > r.base_score + 20 for r in found)
+
+
 def test_filter_gives_counts_back_within_a_factor_of_two():
     grams = np.random.Generator(np.random.PCG64(1)).integers(0, 2**63, 20_000, dtype=np.uint64)
     counts = np.arange(2, 20_002)
