@@ -40,7 +40,7 @@ def _shingle_counts(docs: DataFrame) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, least: float) -> DataFrame:
-    """``(doc_id, line, key, size, prefix)`` of every line with shingles.
+    """``(doc_id, text_hash, line, key, size, prefix)`` of every line with shingles.
 
     ``prefix`` holds the line's rarest shingles, as many as it takes that two lines with
     the wanted similarity must share one of them.
@@ -52,22 +52,24 @@ def _prefixes(docs: DataFrame, least: float) -> DataFrame:
             return counts.value[shingles % np.uint64(_COUNTERS)]
 
         for batch in batches:
-            for start, found in cut(batch.column(1), rank=rank):
+            for start, found in cut(batch.column(2), rank=rank):
                 length = found.size - np.ceil(least * found.size - 1e-9).astype(int) + 1
                 prefix = [found.shingles[a : a + n].view(np.int64) for a, n in zip(found.first, length)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(found.text + start)),
+                        batch.column(1).take(pa.array(found.text + start)),
                         pa.array(found.number, pa.int32()),
                         pa.array(found.key.view(np.int64)),
                         pa.array(found.size, pa.int32()),
                         pa.array(prefix, pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "line", "key", "size", "prefix"],
+                    ["doc_id", "text_hash", "line", "key", "size", "prefix"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, line int, key long, size int, prefix array<long>")
+    schema = f"doc_id {kind}, text_hash long, line int, key long, size int, prefix array<long>"
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)
 
 
 def _matching_earlier(lines: DataFrame, firsts: DataFrame, docs: DataFrame, least: float) -> DataFrame:
@@ -98,32 +100,44 @@ def _matching_earlier(lines: DataFrame, firsts: DataFrame, docs: DataFrame, leas
     return settled.unionByName(matched(rest)).distinct()
 
 
-def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """``(doc_id, line)`` of every line that matches an earlier one, lines counted from 0.
+def _repeated(docs: DataFrame, least: float) -> DataFrame:
+    """``(doc_id, text_hash, line)`` of every line that ``repeated_lines`` finds.
 
-    Two lines match if their sets of five-word shingles have a Jaccard similarity of at
-    least ``least``; lines of fewer than five words have none and never match.  Lines are
-    ordered by ``doc_id`` (null first) and place.  Lines with equal sets are compared once.
+    Ids can be missing or given twice, so a row is known by its id and its text.
     """
     folder = run_folder(docs.sparkSession, "line_dedup")
     _prefixes(docs, least).write.parquet(folder)
     lines = docs.sparkSession.read.parquet(folder)
-    place = F.struct("doc_id", "line")
+    place = F.struct("doc_id", "text_hash", "line")
     firsts = lines.groupBy("key").agg(F.min(place).alias("first"))
     gone = _matching_earlier(lines, firsts, docs, least)
     kept = firsts.join(gone, "key", "left_anti").select("key", F.col("first").alias("kept"))
-    return lines.join(kept, "key", "left").where(F.col("kept").isNull() | (place != F.col("kept"))).select("doc_id", "line")
+    found = lines.join(kept, "key", "left").where(F.col("kept").isNull() | (place != F.col("kept")))
+    return found.select("doc_id", "text_hash", "line")
+
+
+def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """``(doc_id, line)`` of every line that matches an earlier one, lines counted from 0.
+
+    Two lines match if their sets of five-word shingles have a Jaccard similarity of at
+    least ``least``; lines of fewer than five words have none and never match.  Lines are
+    ordered by ``doc_id`` (null first), a hash of the text, and place.  Lines with equal sets
+    are compared once.
+    """
+    return _repeated(docs, least).select("doc_id", "line")
 
 
 def remove_repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds; every row and column stays.
 
-    A text whose lines all go is empty.  ``n_chars``, if there is such a column, follows the text.
+    Rows with the same ``doc_id`` and text are treated alike.  A text whose lines all go is empty.  ``n_chars``, if there is such a column, follows the text.
     """
-    gone = repeated_lines(docs, least).groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("line").alias("_gone"))
+    row = [F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash")]
+    gone = _repeated(docs, least).groupBy(*row).agg(F.collect_set("line").alias("_gone"))
+    same = docs["doc_id"].eqNullSafe(gone["_of"]) & (F.xxhash64(docs["text"]) == gone["_hash"])
     left = F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("_gone", k))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    cleaned = docs.join(gone, docs["doc_id"].eqNullSafe(gone["_of"]), "left").withColumn("text", text)
+    cleaned = docs.join(gone, same, "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         size = F.char_length("text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(size))

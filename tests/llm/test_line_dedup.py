@@ -40,3 +40,12 @@ def test_repeated_lines_equal_brute_force(spark):
     assert len(cleaned) == len(rows) and cleaned[2003] == "\nshort line" and cleaned[None] == "a b c d e f g"
     assert cleaned[2000] is None and cleaned[2001] == "" and cleaned[2002] == "\n\n"
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_rows_without_or_with_equal_ids_lose_only_their_own_repeated_lines(spark):
+    line = lambda name: " ".join(f"{name}{k}" for k in range(8))
+    for doc_id in (None, 5):
+        texts = [[line("a"), line("b")], [line("a"), line("c")], [line("d"), line("e")], [line("f"), line("b")]]
+        docs = spark.createDataFrame([(doc_id, "\n".join(t)) for t in texts], "doc_id long, text string")
+        left = [r.text.split("\n") for r in line_dedup.remove_repeated_lines(docs).collect()]
+        assert len(left) == 4 and sorted(x for t in left for x in t if x) == [line(n) for n in "abcdef"]
