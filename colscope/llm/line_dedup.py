@@ -72,6 +72,13 @@ def _prefixes(docs: DataFrame, least: float) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df``, computed once; Parquet files take less space than a checkpoint."""
+    folder = run_folder(df.sparkSession, "line_dedup")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def _matching_earlier(lines: DataFrame, firsts: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """``(key)`` of the lines that match one with an earlier ``first`` place.
 
@@ -84,7 +91,7 @@ def _matching_earlier(lines: DataFrame, firsts: DataFrame, docs: DataFrame, leas
     shared = shared.select("token").checkpoint()
     likely = possibly_in(shared.select(F.col("token").alias("key")))
     met = lines.select("key", "size", F.posexplode("prefix").alias("pos", "token")).where(likely("token")).distinct()
-    met = met.join(shared, "token").join(firsts, "key").checkpoint()
+    met = _stored(met.join(shared, "token").join(firsts, "key"))
     sets = shingle_sets(met.select("key"), docs, 0).checkpoint()
 
     def matched(pairs: DataFrame) -> DataFrame:
@@ -105,11 +112,9 @@ def _repeated(docs: DataFrame, least: float) -> DataFrame:
 
     Ids can be missing or given twice, so a row is known by its id and its text.
     """
-    folder = run_folder(docs.sparkSession, "line_dedup")
-    _prefixes(docs, least).write.parquet(folder)
-    lines = docs.sparkSession.read.parquet(folder)
+    lines = _stored(_prefixes(docs, least))
     place = F.struct("doc_id", "text_hash", "line")
-    firsts = lines.groupBy("key").agg(F.min(place).alias("first"))
+    firsts = _stored(lines.groupBy("key").agg(F.min(place).alias("first")))
     gone = _matching_earlier(lines, firsts, docs, least)
     kept = firsts.join(gone, "key", "left_anti").select("key", F.col("first").alias("kept"))
     found = lines.join(kept, "key", "left").where(F.col("kept").isNull() | (place != F.col("kept")))
@@ -120,9 +125,10 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``(doc_id, line)`` of every line that matches an earlier one, lines counted from 0.
 
     Two lines match if their sets of five-word shingles have a Jaccard similarity of at
-    least ``least``; lines of fewer than five words have none and never match.  Lines are
-    ordered by ``doc_id`` (null first), a hash of the text, and place.  Lines with equal sets
-    are compared once.
+    least ``least``; a line of fewer than five words has one, all of its words, and so matches
+    only its exact copies.  Lines without words never match.  Lines are
+    ordered by ``doc_id`` (null first), a hash of the text, and place.  Lines with equal
+    sets are compared once.
     """
     return _repeated(docs, least).select("doc_id", "line")
 

@@ -57,6 +57,11 @@ def _pieces(texts: list[bytes], passage_reach: int, rank=None) -> Pieces:
     runs = ngram_hashes(words, SHINGLE_WORDS) if len(words) >= SHINGLE_WORDS else np.empty(0, np.uint64)
     inside = piece[: len(runs)] == piece[len(words) - len(runs) :]
     owner, runs = piece[: len(runs)][inside], runs[inside]
+    if not passage_reach:
+        for n in range(1, SHINGLE_WORDS):  # a shorter line has one shingle, all of its words
+            short = np.flatnonzero(length == n)
+            whole = ngram_hashes(words[(begin[short][:, None] + np.arange(n)).reshape(-1)], n)[::n]
+            owner, runs = np.append(owner, short), np.append(runs, whole)
     order = np.lexsort((runs, owner) if rank is None else (runs, rank(runs), owner))
     owner, runs = owner[order], runs[order]
     once = (np.diff(owner, prepend=-1) != 0) | (np.diff(runs.view(np.int64), prepend=0) != 0)

@@ -9,8 +9,8 @@ def brute_force(rows, least):
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
         for number, line in enumerate((text or "").split("\n")):
             words = line.lower().split()
-            shingles = {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
-            if shingles:
+            shingles = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+            if words:
                 lines.append((doc_id, number, shingles))
     return {
         (d, n)
@@ -49,3 +49,10 @@ def test_rows_without_or_with_equal_ids_lose_only_their_own_repeated_lines(spark
         docs = spark.createDataFrame([(doc_id, "\n".join(t)) for t in texts], "doc_id long, text string")
         left = [r.text.split("\n") for r in line_dedup.remove_repeated_lines(docs).collect()]
         assert len(left) == 4 and sorted(x for t in left for x in t if x) == [line(n) for n in "abcdef"]
+
+
+def test_repeated_short_lines_go(spark):
+    texts = ["Read more\none", "read  more\n\ntwo words", "Read\nmore\n\ntwo words here now", "two words\nread more"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert cleaned == {0: texts[0], 1: "\ntwo words", 2: texts[2], 3: ""}
