@@ -17,7 +17,7 @@ BLOCK_ROWS = 200_000
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """``(item_id, window)``: the runs of ``window`` words of each item, or all words of a shorter one."""
-    items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", alnum_words(F.col("text")).alias("words"))
+    items = benchmark.select("item_id", alnum_words(F.col("text")).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     runs = F.transform(starts, lambda at: F.slice("words", at, window))
     return items.where(F.size("words") > 0).select("item_id", F.explode(runs).alias("window")).distinct()
@@ -59,7 +59,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     dropped and the rest are compared word by word.  Texts are never shuffled, and the
     benchmark is broadcast in blocks of bounded size.
 
-    Null and empty texts have no words.  Items without id or words find nothing.
+    Null and empty texts have no words.  Items without words find nothing;
+    what items without id find is counted as hit, but not listed.
     Repeated rows give repeated results.
     """
     windows = _rarest_words(_item_windows(benchmark, window), docs).checkpoint()

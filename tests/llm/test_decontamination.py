@@ -12,13 +12,13 @@ def brute_force(text, items):
     found, hit, said = set(), set(), words(text)
     for item, item_text in items:
         w = words(item_text)
-        for k in range(max(1, len(w) - 9)) if w and item is not None else ():
+        for k in range(max(1, len(w) - 9)) if w else ():
             window = w[k : k + 10]
             for at in range(len(said) - len(window) + 1):
                 if said[at : at + len(window)] == window:
                     found.add(item)
                     hit |= set(range(at, at + len(window)))
-    return len(said), len(hit), found
+    return len(said), len(hit), found - {None}
 
 
 def test_hits_equal_brute_force(spark):
