@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colscope.llm import decontamination, language_model, licenses, line_dedup, mixing, neighbours, passage_dedup, simhash, toxicity, warc
+from colscope.llm import decontamination, filter_audit, language_model, licenses, line_dedup, mixing, neighbours, passage_dedup, simhash, toxicity, warc
 from colscope.session import run_folder, work_dir
 from colscope.sources.tables import read_table
 
@@ -105,3 +105,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place of every passage that stands in several places of the documents."""
     work_dir(spark)
     return passage_dedup.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove of the documents in every order, per language."""
+    counts = filter_audit.failure_counts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return filter_audit.audit_filters(counts)
