@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colscope.llm import decontamination, filter_audit, language_model, licenses, line_dedup, mixing, neighbours, passage_dedup, simhash, toxicity, warc
+from colscope.llm import (
+    decontamination, filter_audit, language_model, licenses, line_dedup, mixing, neighbours, passage_dedup, personal_data, simhash,
+    toxicity, warc,
+)
 from colscope.session import run_folder, work_dir
 from colscope.sources.tables import read_table
 
@@ -111,3 +114,20 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five quality filters remove of the documents in every order, per language."""
     counts = filter_audit.failure_counts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return filter_audit.audit_filters(counts)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, personal data found by patterns, counted by kind, and all places of personal data."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.personal_data(docs, personal_data.learn(docs))
+    patterns = F.filter("spans", lambda s: s["by_pattern"])
+
+    def count(kind: str):
+        return F.size(F.filter(patterns, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in personal_data.KINDS],
+        F.sha2(personal_data.span_list(patterns), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("spans")).alias("spans"),
+    )
