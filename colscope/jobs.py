@@ -532,3 +532,17 @@ def document_chosen_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "parent_table", "column_name", "athena_data_type", "description", "business_name", "semantic_type",
         "sql_usage_pattern", "sample_values", "foreign_key_info", "is_primary_key",
     )
+
+
+def table_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that link the source and sales tables; each table's document records its foreign keys."""
+    from colscope.plans.generate import document_links
+
+    work_dir(spark)
+    tables = read_tables(spark, data_dir, (*SOURCE_QUALIFIED, *SALES_TABLES))
+    return document_links(tables, {name: f"ops.{name}" for name in tables}, run_folder(spark, "linked_documents"), run_stamp())
+
+
+def name_warehouse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A business name for every declared column, from recorded replies where they are usable."""
+    return replies.name_columns(read_table(spark, data_dir, "catalog_columns"), _replies(spark, data_dir))

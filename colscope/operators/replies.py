@@ -14,6 +14,7 @@ from pyspark.sql.functions import pandas_udf
 
 from colscope.functions.extract import brace_span, naming_fields, review_fields, strip_ws, yaml_method, yaml_text
 from colscope.functions.naming import business_name
+from colscope.sources.model_calls import ask_once
 
 
 def _stage(replies: DataFrame, stage: str) -> DataFrame:
@@ -251,3 +252,40 @@ def ask_for_reviews(documents: DataFrame, model, received_at=None) -> DataFrame:
         _asker(model)(F.concat(F.lit(REVIEW_PROMPT), F.col("content"))).alias("reply"),
         _received(received_at).alias("received_at"),
     )
+
+
+COLUMN_PROMPT = (
+    "Suggest a business name for the database column '%s'. The rule-based name is '%s'. "
+    'Reply with JSON: {"business_name": ..., "confidence": "high|medium|low", "alternatives": [...]}'
+)
+
+
+def name_columns(columns: DataFrame, replies: DataFrame, model=None, reply_dir: str | None = None) -> DataFrame:
+    """A business name for every distinct ``(database, table_name, column_name)`` of ``columns``.
+
+    Equal column names get equal names, whatever their table.  The latest usable one of the recorded
+    naming ``replies`` about a name counts (``source`` is recorded).  Names without one are
+    put to ``model`` if there is one, each once and with its reply kept in the folder ``reply_dir``
+    (model).  Where that gives no usable reply either, the name follows from the rules (rule).
+    """
+    usable = refine_names(replies).where("used_model").select("reply_id", "business_name")
+    latest = F.max(F.struct("received_at", "reply_id", "business_name"))["business_name"]
+    known = replies.select("reply_id", "received_at", F.col("subject").alias("column_name")).join(usable, "reply_id").groupBy("column_name").agg(
+        latest.alias("business_name"), F.lit("recorded").alias("source")
+    )
+    asked = columns.select("column_name").distinct()
+    if model is not None:
+        waiting = asked.join(known, "column_name", "left_anti")
+        waiting = waiting.withColumn("prompt", F.format_string(COLUMN_PROMPT, "column_name", business_name(F.col("column_name"))))
+        answers = waiting.join(ask_once(waiting, model, reply_dir), "prompt").select(
+            F.lit(0).alias("reply_id"), F.lit(None).cast("string").alias("table_name"), F.lit("naming").alias("stage"),
+            F.col("column_name").alias("subject"), "reply",
+        )
+        known = known.unionByName(refine_names(answers).where("used_model").select("column_name", "business_name", F.lit("model").alias("source")))
+    named = asked.join(known, "column_name", "left").select(
+        "column_name",
+        F.coalesce("business_name", business_name(F.col("column_name"))).alias("business_name"),
+        F.coalesce("source", F.lit("rule")).alias("source"),
+    )
+    key = ["database", "table_name", "column_name"]
+    return columns.select(key).distinct().join(named, "column_name").select(*key, "business_name", "source")

@@ -114,7 +114,8 @@ def field_of(mapping: dict, key: str) -> dict:
         return {"kind": "list", "text": _dumps(value), "json": None}
     if isinstance(value, dict):
         return {"kind": "map", "text": _dumps(value), "json": None}
-    return {"kind": "scalar", "text": _yaml_text(value), "json": None}
+    text = _yaml_text(value)
+    return {"kind": "scalar", "text": text, "json": _json_kind(text)}
 
 
 def _item_text(value) -> str:

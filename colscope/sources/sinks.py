@@ -13,31 +13,41 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _filesystem(path: str):
+def default_filesystem(spark: SparkSession) -> str:
+    """Where Spark looks for paths that name no file system, such as ``hdfs://host:8020``."""
+    return spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+
+
+def open_path(path: str, default: str = "file:///"):
+    """The file system of ``path`` and the path on it; ``default`` serves paths that name none."""
     from pyarrow import fs
 
+    if "://" not in path and not path.startswith("file:") and not default.startswith("file:"):
+        path = default.rstrip("/") + "/" + path.lstrip("/")
     path = re.sub(r"^file:/+", "/", path)
     if "://" in path:
         return fs.FileSystem.from_uri(path)
     return fs.LocalFileSystem(), path
 
 
-def _write_batches(batches):
-    for pdf in batches:
-        sizes = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            filesystem, local = _filesystem(path)
-            parent = local.rsplit("/", 1)[0]
-            filesystem.create_dir(parent, recursive=True)
-            data = content.encode("utf-8")
-            with filesystem.open_output_stream(local) as out:
-                out.write(data)
-            sizes.append(len(data))
-        yield pd.DataFrame({"path": pdf["path"], "bytes": pd.Series(sizes, dtype="int64")})
+def _writer(default: str):
+    def write(batches):
+        for pdf in batches:
+            sizes = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                filesystem, local = open_path(path, default)
+                filesystem.create_dir(local.rsplit("/", 1)[0], recursive=True)
+                data = content.encode("utf-8")
+                with filesystem.open_output_stream(local) as out:
+                    out.write(data)
+                sizes.append(len(data))
+            yield pd.DataFrame({"path": pdf["path"], "bytes": pd.Series(sizes, dtype="int64")})
+
+    return write
 
 
 def write_files(rows: DataFrame) -> DataFrame:
@@ -47,5 +57,5 @@ def write_files(rows: DataFrame) -> DataFrame:
     the (small) file listing or write it as a manifest.
     """
     return rows.select(F.col("path").cast("string"), F.col("content").cast("string")).mapInPandas(
-        _write_batches, "path string, bytes long"
+        _writer(default_filesystem(rows.sparkSession)), "path string, bytes long"
     )
