@@ -546,3 +546,10 @@ def table_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_warehouse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A business name for every declared column, from recorded replies where they are usable."""
     return replies.name_columns(read_table(spark, data_dir, "catalog_columns"), _replies(spark, data_dir))
+
+
+def recent_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the moves that arrived in the 28 days up to each day, from figures kept per day."""
+    from colscope.plans.daily_profile import keep_days, recent_profile
+
+    return recent_profile(keep_days(read_table(spark, data_dir, "moves"), "loaded_at", run_folder(spark, "daily_figures")))
