@@ -188,10 +188,7 @@ def ingestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ground_sample_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether documented sample values occur in the source tables' data."""
-    tables = _sources(spark, data_dir)
-    return metadata.ground_sample_values(
-        _parsed(spark, data_dir), profile.value_counts(tables), {"ops.moves": "moves", "ops.branches": "branches"}
-    )
+    return metadata.ground_sample_values(_parsed_once(spark, data_dir), _sources(spark, data_dir), SOURCE_QUALIFIED)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,14 +44,15 @@ def approx_column_stats(tables: Tables, rsd: float = DISTINCT_RSD) -> DataFrame:
     )
 
 
-def approx_top_values(tables: Tables, k: int = 50, min_share: float = 0.0075, tracked: int = TRACKED_ITEMS) -> DataFrame:
+def approx_top_values(tables: Tables, min_share: float = 0.0075, tracked: int = TRACKED_ITEMS) -> DataFrame:
     """Frequent values per column with sketched counts, kept from ``min_share`` of the rows.
 
     With the sketch error far below 0.25% of the rows, a share threshold of
     0.75% keeps every value held by at least 1% of rows and drops every value
-    held by under 0.5%.
+    held by under 0.5%.  All values above the share are listed; there can't be more than its inverse.
     """
     c = cells(tables)
+    k = int(1 / min_share) + 1
     sketch = F.expr(f"approx_top_k(value, {k}, {tracked}) FILTER (WHERE value IS NOT NULL)")
     agg = c.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"), sketch.alias("items"))
     items = agg.select(*KEY, "rows", F.explode("items").alias("it")).select(
@@ -59,8 +60,4 @@ def approx_top_values(tables: Tables, k: int = 50, min_share: float = 0.0075, tr
     )
     kept = items.where(F.col("value").isNotNull() & (F.col("est_frequency") >= F.col("rows") * F.lit(min_share)))
     w = Window.partitionBy(*KEY).orderBy(F.col("est_frequency").desc(), F.col("value").asc())
-    return (
-        kept.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select(*KEY, F.col("rank").cast("int"), "value", F.col("est_frequency").cast("long"))
-    )
+    return kept.select(*KEY, F.row_number().over(w).cast("int").alias("rank"), "value", F.col("est_frequency").cast("long"))

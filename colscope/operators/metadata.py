@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colscope.operators.profile import Tables, cells
+
 # Defaults for missing or null fields of dataset and column records.
 DATASET_DEFAULTS = {
     "table_name": "",
@@ -399,14 +401,21 @@ def latest_accepted(parsed: DataFrame) -> DataFrame:
     ).drop("k")
 
 
-def ground_sample_values(parsed: DataFrame, counts: DataFrame, source_tables: dict[str, str]) -> DataFrame:
-    """Check documented sample values against every value of the documented source column.
+#: Documented samples up to this many bytes are sent to every task that scans the tables.
+BROADCAST_BYTES = 64 << 20
+
+
+def ground_sample_values(parsed: DataFrame, tables: Tables, qualified: dict[str, str]) -> DataFrame:
+    """Check documented sample values against every value of the documented column.
 
-    ``source_tables`` maps qualified names to the ``table_name`` used in
-    ``counts`` (the value counts of ``operators.profile``); ``counts`` carries
-    every distinct value, so a sample is grounded wherever it occurs.
+    ``qualified`` maps the names of ``tables`` to those in documents.  Only documented columns are
+    read, and a cell is dropped where it is read unless some document lists its value, so what is
+    shuffled grows with the samples, not with the tables.
     """
-    names = parsed.sparkSession.createDataFrame(list(source_tables.items()), "parent_table string, table_name string")
+    spark = parsed.sparkSession
+    names = spark.createDataFrame([(full, name) for name, full in qualified.items()], "parent_table string, table_name string")
+    known = spark.createDataFrame([(t, c) for t, df in tables.items() for c in df.columns], "table_name string, column_name string")
+    key = ["table_name", "column_name", "sample_value"]
     entries = accepted_documents(parsed).select("doc_id", F.explode("entries").alias("e"))
     samples = (
         entries.where(F.col("e.is_mapping") & (F.col("e.sampleValues.kind") == "list"))
@@ -417,14 +426,20 @@ def ground_sample_values(parsed: DataFrame, counts: DataFrame, source_tables: di
             F.explode("e.sampleValues.items").alias("sample_value"),
         )
         .join(F.broadcast(names), "parent_table")
+        .join(F.broadcast(known), ["table_name", "column_name"], "left_semi")
         .dropDuplicates(["doc_id", "column_name", "sample_value"])
-    )
-    known = counts.select("table_name", "column_name").distinct()
-    samples = samples.join(known, ["table_name", "column_name"], "left_semi")
-    values = counts.where(F.col("value").isNotNull()).select(
-        "table_name", "column_name", F.col("value").alias("sample_value"), F.lit(True).alias("hit")
-    )
-    return samples.join(values, ["table_name", "column_name", "sample_value"], "left").select(
+        .checkpoint()
+    )
+    wanted = samples.select(key).distinct()
+    columns = {(r["table_name"], r["column_name"]) for r in samples.select("table_name", "column_name").distinct().collect()}
+    read = {t: df.select(*[f"`{c}`" for c in df.columns if (t, c) in columns]) for t, df in tables.items()}
+    read = {t: df for t, df in read.items() if df.columns}
+    if not read:
+        return samples.select("doc_id", "parent_table", "column_name", "sample_value", F.lit(False).alias("grounded"))
+    size = wanted.agg(F.sum(F.octet_length("sample_value") + 64)).first()[0]
+    found = cells(read).withColumnRenamed("value", "sample_value")
+    found = found.join(F.broadcast(wanted) if size <= BROADCAST_BYTES else wanted, key, "left_semi").distinct()
+    return samples.join(found.withColumn("hit", F.lit(True)), key, "left").select(
         "doc_id", "parent_table", "column_name", "sample_value", F.coalesce(F.col("hit"), F.lit(False)).alias("grounded")
     )
 
