@@ -1,6 +1,7 @@
 """Jobs by name: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds one Parquet folder per table (``{data_dir}/{name}.parquet``).
+Jobs that add to a catalog or a history keep it in ``colscope.session.kept_folder``.
 Jobs that write results put them below the session's shared work folder
 (``colscope.session.work_dir``) and return what they wrote.
 """
@@ -11,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colscope.operators import analysis, approx, catalog, enrich, metadata, profile, records, replies, sampling, search
-from colscope.session import run_folder, run_stamp, work_dir
+from colscope.session import kept_folder, run_folder, run_stamp, work_dir
 from colscope.sources.documents import parse_documents
 from colscope.sources.tables import read_table, read_tables
 
 
 def _sources(spark: SparkSession, data_dir: str):
+    work_dir(spark)
     return read_tables(spark, data_dir)
 
 
@@ -160,25 +162,25 @@ def validate_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dataset records of accepted documents, appended to this run's dataset catalog."""
+    """Dataset records of accepted documents, appended to the dataset catalog."""
     from colscope.plans.catalog_load import append_datasets
 
-    return append_datasets(metadata.ingest_datasets(_parsed(spark, data_dir)), f"{run_folder(spark, 'catalog')}/datasets")
+    return append_datasets(metadata.ingest_datasets(_parsed(spark, data_dir)), f"{kept_folder(spark, 'catalog')}/datasets")
 
 
 def ingest_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column records of accepted documents with their status; stored ones are appended."""
     from colscope.plans.catalog_load import append_columns
 
-    base = run_folder(spark, "catalog")
+    base = kept_folder(spark, "catalog")
     return append_columns(metadata.ingest_columns(_parsed(spark, data_dir)), f"{base}/columns", f"{base}/column_failures")
 
 
 def load_metadata_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every document into this run's catalogs; one outcome row per document."""
+    """Load every document into the catalogs; one outcome row per document."""
     from colscope.plans.catalog_load import load_catalog
 
-    return load_catalog(read_table(spark, data_dir, "metadata_docs"), run_folder(spark, "catalog"))
+    return load_catalog(read_table(spark, data_dir, "metadata_docs"), kept_folder(spark, "catalog"))
 
 
 def ingestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,7 +363,7 @@ def upsert_column_records(spark: SparkSession, data_dir: str) -> DataFrame:
     from colscope.plans.catalog_load import merge_current
 
     return merge_current(
-        read_table(spark, data_dir, "column_records"), read_table(spark, data_dir, "dataset_records"), run_folder(spark, "current")
+        read_table(spark, data_dir, "column_records"), read_table(spark, data_dir, "dataset_records"), kept_folder(spark, "current")
     )
 
 
@@ -425,18 +427,18 @@ def semantic_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the documents into fresh catalogs of this run; returns the outcome rows."""
+    """Stream the documents into the catalogs; returns the outcome rows."""
     from colscope.streaming.catalog_stream import stream_catalog_load as run
 
-    base = run_folder(spark, "stream_catalog")
-    return run(spark, f"{data_dir}/metadata_docs.parquet", f"{base}/catalog", f"{base}/checkpoint")
+    base = kept_folder(spark, "catalog")
+    return run(spark, f"{data_dir}/metadata_docs.parquet", base, f"{base}/stream_checkpoint")
 
 
 def stream_pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer search requests as a stream against the stored catalogs."""
     from colscope.streaming.search_stream import stream_pattern_search as run
 
-    base = run_folder(spark, "stream_search")
+    base = kept_folder(spark, "stream_search")
     return run(
         spark,
         f"{data_dir}/search_requests.parquet",
@@ -499,14 +501,14 @@ def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored column catalog up to date with the metadata documents."""
     from colscope.plans.refresh import refresh_catalog as run
 
-    return run(_parsed(spark, data_dir), read_table(spark, data_dir, "column_records"), run_folder(spark, "refreshed"))
+    return run(_parsed(spark, data_dir), read_table(spark, data_dir, "column_records"), kept_folder(spark, "refreshed"))
 
 
 def column_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly completeness and cardinality of every column of moves, kept in a history table."""
     from colscope.plans.profile_history import keep_runs, monthly_profile, read_history
 
-    history = f"{run_folder(spark, 'profile_history')}/runs"
+    history = f"{kept_folder(spark, 'profile_history')}/runs"
     keep_runs(monthly_profile(read_table(spark, data_dir, "moves"), "moves", "loaded_at"), history)
     return read_history(spark.read.parquet(history))
 
@@ -522,7 +524,7 @@ def document_chosen_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_folder(spark, "chosen_tables")
     names = [f"ops.{name}" for name in SALES_TABLES]
     records, statuses = document_tables(
-        spark, names, lambda name: read_table(spark, data_dir, name.removeprefix("ops.")), f"{base}/catalog", f"{base}/documents", run_stamp()
+        spark, names, lambda name: read_table(spark, data_dir, name.removeprefix("ops.")), kept_folder(spark, "catalog"), f"{base}/documents", run_stamp()
     )
     statuses.write.parquet(f"{base}/statuses")
     return records.select(
@@ -549,4 +551,4 @@ def recent_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of the moves that arrived in the 28 days up to each day, from figures kept per day."""
     from colscope.plans.daily_profile import keep_days, recent_profile
 
-    return recent_profile(keep_days(read_table(spark, data_dir, "moves"), "loaded_at", run_folder(spark, "daily_figures")))
+    return recent_profile(keep_days(read_table(spark, data_dir, "moves"), "loaded_at", kept_folder(spark, "daily_figures")))

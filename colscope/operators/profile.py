@@ -74,6 +74,48 @@ def value_counts(tables: Tables) -> DataFrame:
     return cells(tables).groupBy(*KEY, "value").agg(F.count(F.lit(1)).alias("frequency"))
 
 
+#: Longer values are counted by their first characters and a digest.
+HEAD_CHARS = 64
+#: Ranked long values up to this number are looked up in one pass that shuffles only them.
+BROADCAST_VALUES = 100_000
+
+
+def _shortened(value: Column) -> Column:
+    """A text that is equal for equal values only, and at most twice ``HEAD_CHARS`` long."""
+    digest = F.sha2(value, 256)
+    return F.when(F.char_length(value) > HEAD_CHARS, F.concat(F.left(value, F.lit(HEAD_CHARS)), F.lit("\0"), digest)).otherwise(value)
+
+
+def short_value_counts(tables: Tables) -> DataFrame:
+    """Like ``value_counts``, but with long values shortened, so that long texts are never shuffled."""
+    short = cells(tables).withColumn("value", _shortened(F.col("value")))
+    return short.groupBy(*KEY, "value").agg(F.count(F.lit(1)).alias("frequency"))
+
+
+def most_frequent_values(tables: Tables, k: int, counts: DataFrame | None = None) -> DataFrame:
+    """``ranked_values`` of whole tables; the text of long values is fetched only for those that rank.
+
+    Values are ranked by frequency and their first characters.  Long ones that tie in both all stay
+    until their texts decide.
+    """
+    counts = counts if counts is not None else short_value_counts(tables)
+    value = F.col("value")
+    first = Window.partitionBy(*KEY).orderBy(value.isNull(), F.col("frequency").desc(), F.left(value, F.lit(HEAD_CHARS)))
+    found = counts.withColumn("rank", F.rank().over(first)).where((F.col("rank") <= k) & value.isNotNull()).drop("rank").checkpoint()
+    key = [*KEY, "short"]
+    wanted = found.where(F.char_length(value) > HEAD_CHARS).select(*KEY, value.alias("short"))
+    columns = wanted.groupBy(*KEY).count().collect()
+    if columns:
+        named = {(r["table_name"], r["column_name"]) for r in columns}
+        read = {t: df.select(*[f"`{c}`" for c in df.columns if (t, c) in named]) for t, df in tables.items()}
+        long = cells({t: df for t, df in read.items() if df.columns}).where(F.char_length(value) > HEAD_CHARS)
+        if sum(r["count"] for r in columns) <= BROADCAST_VALUES:
+            wanted = F.broadcast(wanted)
+        texts = long.withColumn("short", _shortened(value)).join(wanted, key, "left_semi").groupBy(*key).agg(F.min("value").alias("text"))
+        found = found.withColumnRenamed("value", "short").join(texts, key, "left").select(*KEY, F.coalesce("text", "short").alias("value"), "frequency")
+    return ranked_values(found, k)
+
+
 def _with_schema(schema: DataFrame, stats: DataFrame) -> DataFrame:
     """Keep one row per declared column even when its table has no rows."""
     return F.broadcast(schema.select(*KEY, "ordinal_position")).join(stats, KEY, "left")
@@ -81,7 +123,7 @@ def _with_schema(schema: DataFrame, stats: DataFrame) -> DataFrame:
 
 def column_stats(tables: Tables, counts: DataFrame | None = None) -> DataFrame:
     """Exact row, null, non-null and distinct counts per column with their ratios."""
-    counts = counts if counts is not None else value_counts(tables)
+    counts = counts if counts is not None else short_value_counts(tables)
     agg = counts.groupBy(*KEY).agg(
         F.sum("frequency").alias("row_count"),
         F.sum(F.when(F.col("value").isNull(), F.col("frequency")).otherwise(0)).alias("null_count"),
@@ -117,17 +159,17 @@ def ranked_values(counts: DataFrame, k: int) -> DataFrame:
 
 def top_values(tables: Tables, k: int = 50, counts: DataFrame | None = None) -> DataFrame:
     """The ``k`` most frequent non-null values of every column over the whole table."""
-    counts = counts if counts is not None else value_counts(tables)
-    return ranked_values(counts, k).select(*KEY, "rank", "value", F.col("frequency").cast("long"))
+    ranked = ranked_values(counts, k) if counts is not None else most_frequent_values(tables, k)
+    return ranked.select(*KEY, "rank", "value", F.col("frequency").cast("long"))
 
 
 def value_distribution(
     tables: Tables, k: int = 20, counts: DataFrame | None = None, stats: DataFrame | None = None
 ) -> DataFrame:
     """Top ``k`` values of every column with their share of all rows (nulls in the base)."""
-    counts = counts if counts is not None else value_counts(tables)
-    stats = stats if stats is not None else column_stats(tables, counts)
-    top = ranked_values(counts, k)
+    short = short_value_counts(tables) if counts is None else None
+    stats = stats if stats is not None else column_stats(tables, short if counts is None else counts)
+    top = most_frequent_values(tables, k, short) if counts is None else ranked_values(counts, k)
     totals = stats.select(*KEY, "row_count")
     return top.join(totals, KEY).select(
         *KEY,

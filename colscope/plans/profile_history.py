@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colscope.functions.text import ratio_half_up, text_columns, timestamp_text
+from colscope.sources.tables import read_if_exists
 
 
 def monthly_profile(df: DataFrame, table_name: str, arrived: str) -> DataFrame:
@@ -48,18 +49,31 @@ def monthly_profile(df: DataFrame, table_name: str, arrived: str) -> DataFrame:
     )
 
 
+def _valid(history: DataFrame) -> DataFrame:
+    """The latest figures of every run."""
+    run = ["table_name", "run_month"]
+    latest = history.groupBy(run).agg(F.max("recorded_at").alias("recorded_at"))
+    return history.join(latest, [*run, "recorded_at"])
+
+
 def keep_runs(figures: DataFrame, history: str) -> None:
-    """Add the figures of one or more runs to the table at ``history``; they replace earlier ones of the same runs."""
+    """Add the figures of one or more runs to the table at ``history``; they replace earlier ones of the same runs.
+
+    Runs whose figures haven't changed since are not stored again.
+    """
+    known = read_if_exists(figures.sparkSession, history)
+    if known is not None:
+        figures = figures.checkpoint()
+        changed = figures.exceptAll(_valid(known).select(figures.columns)).select("table_name", "run_month").distinct()
+        figures = figures.join(changed, ["table_name", "run_month"], "left_semi").select(figures.columns)
     figures.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(history)
 
 
 def read_history(history: DataFrame) -> DataFrame:
     """The valid figures of every run, with their change since the run before."""
-    run = ["table_name", "run_month"]
-    valid = history.groupBy(run).agg(F.max("recorded_at").alias("recorded_at"))
     before = Window.partitionBy("table_name", "column_name").orderBy("run_month")
     change = lambda c, places: F.round(F.col(c) - F.lag(c).over(before), places)
-    return history.join(valid, [*run, "recorded_at"]).select(
+    return _valid(history).select(
         "table_name", "column_name", "run_month", "row_count", "null_count", "distinct_count", "null_percentage", "cardinality_ratio",
         change("null_percentage", 2).alias("null_percentage_change"),
         change("cardinality_ratio", 4).alias("cardinality_change"),

@@ -51,3 +51,18 @@ def run_stamp() -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of job ``name`` below the shared work folder."""
     return f"{work_dir(spark)}/{name}/run-{run_stamp()}-{uuid.uuid4().hex[:8]}"
+
+
+#: Session setting that names the folder in which catalogs and histories last from run to run.
+CATALOG_DIR = "spark.colscope.catalog.dir"
+
+
+def kept_folder(spark: SparkSession, name: str) -> str:
+    """The folder of the lasting table or catalog ``name``.
+
+    It lies below the folder that the setting ``spark.colscope.catalog.dir`` names, so that every run adds
+    to what earlier ones stored.  Without the setting each run starts anew in a folder of its own.
+    """
+    kept = spark.conf.get(CATALOG_DIR, None)
+    work_dir(spark)
+    return f"{kept.rstrip('/')}/{name}" if kept else run_folder(spark, name)
