@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import uuid
@@ -71,6 +72,7 @@ def _header(row: dict) -> bytes:
 def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Write one WARC record per page to new files in ``folder``; returns ``path, records, bytes`` per file.
 
+    Each record is compressed on its own, so that readers can start at any of them.
     ``folder`` must be storage that all executors reach.  Every attempt of a task writes
     files with names of their own and only the files of the attempt that succeeded are
     returned, so a lost executor leaves no record missing or doubled; read the archives
@@ -85,17 +87,17 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
             for n in range(batch.num_rows):
                 row = {name: batch.column(name)[n].as_py() for name in ("page_id", "url", "refers_to", "payload_digest", "payload_bytes")}
                 if out is None:
-                    path, records, size = f"{place}/{uuid.uuid4()}.warc", 0, 0
+                    path, records, size = f"{place}/{uuid.uuid4()}.warc.gz", 0, 0
                     system.create_dir(place, recursive=True)
                     out = system.open_output_stream(path)
                 body = b"" if row["refers_to"] is not None else batch.column("html")[n].as_buffer() or b""
-                head = _header(row) + _HTTP
-                out.write(head)
-                view = memoryview(body)
-                for at in range(0, len(view), CHUNK_BYTES):
-                    out.write(view[at : at + CHUNK_BYTES])
-                out.write(b"\r\n\r\n")
-                records, size = records + 1, size + len(head) + len(view) + 4
+                with gzip.GzipFile(fileobj=out, mode="wb", filename="", compresslevel=1) as record:
+                    record.write(_header(row) + _HTTP)
+                    view = memoryview(body)
+                    for at in range(0, len(view), CHUNK_BYTES):
+                        record.write(view[at : at + CHUNK_BYTES])
+                    record.write(b"\r\n\r\n")
+                records, size = records + 1, out.tell()
                 if size >= archive_bytes:
                     out.close()
                     out = None
@@ -202,7 +204,7 @@ def read_chunks(archives: DataFrame, page_type: str = "bigint", chunk_bytes: int
             for path in batch.column("path").to_pylist():
                 system, place = _open(path)
                 with system.open_input_stream(place, buffer_size=1 << 20) as raw:
-                    for headers, piece in _records(_Lines(raw)):
+                    for headers, piece in _records(_Lines(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw)):
                         for row in chunks(headers, piece):
                             held.append(row)
                             size += len(row["chunk"]) + 200
