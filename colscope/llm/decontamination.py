@@ -113,6 +113,6 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     """``docs`` without those that contain a passage of a benchmark item (see ``benchmark_hits``)."""
     hit = benchmark_hits(docs, benchmark, window).where("n_hit > 0").select(
         F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_text")
-    )
-    same = docs["doc_id"].eqNullSafe(F.col("hit_id")) & (F.xxhash64(docs["text"]) == F.col("hit_text"))
-    return docs.join(hit.distinct(), same, "left_anti")
+    ).distinct()
+    same = docs["doc_id"].eqNullSafe(hit["hit_id"]) & (F.xxhash64(docs["text"]) == hit["hit_text"])
+    return docs.join(hit, same, "left_anti")

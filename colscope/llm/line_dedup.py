@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from colscope.llm.pieces import SHINGLE_WORDS, SIMILARITY, cut, may_match, possibly_in, shingle_sets, similar
 from colscope.llm.words import ngram_hashes, word_hashes
@@ -133,18 +134,34 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     return _repeated(docs, least).select("doc_id", "line")
 
 
+@F.pandas_udf(T.StringType())
+def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    """Texts without the lines of the given numbers; null where there are none."""
+
+    def left(text, numbers):
+        if numbers is None:
+            return None
+        dropped = set(numbers)
+        return "\n".join(line for k, line in enumerate(text.split("\n")) if k not in dropped)
+
+    return pd.Series([left(t, n) for t, n in zip(texts, gone)], dtype="object")
+
+
 def remove_repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds; every row and column stays.
 
     Rows with the same ``doc_id`` and text are treated alike.  A text whose lines all go is empty.  ``n_chars``, if there is such a column, follows the text.
     """
-    row = [F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash")]
-    gone = _repeated(docs, least).groupBy(*row).agg(F.collect_set("line").alias("_gone"))
-    same = docs["doc_id"].eqNullSafe(gone["_of"]) & (F.xxhash64(docs["text"]) == gone["_hash"])
-    left = F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("_gone", k))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    cleaned = docs.join(gone, same, "left").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        size = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(size))
-    return cleaned.select(docs.columns)
+    key = [F.col("doc_id").alias("of"), F.col("text_hash").alias("hash")]
+    gone = _repeated(docs, least).groupBy(*key).agg(F.collect_set("line").alias("gone"))
+    # Packed, so that no column of the documents clashes with one of these.
+    rows = docs.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("row.text") == F.col("hash"))
+    changed = F.when(F.col("gone").isNotNull(), F.col("row.text"))
+    cleaned = rows.join(gone, same, "left").select("row", _without_lines(changed, F.col("gone")).alias("left"))
+    columns = {name: F.col(f"row.`{name}`") for name in docs.columns}
+    if "n_chars" in columns:
+        size = F.char_length("left").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.coalesce(size, columns["n_chars"])
+    columns["text"] = F.coalesce("left", columns["text"])
+    return cleaned.select(*[column.alias(name) for name, column in columns.items()])

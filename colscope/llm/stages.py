@@ -13,7 +13,8 @@ from colscope.sources.tables import read_table
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose toxicity score is 0.7 or more."""
     model = toxicity.train_on(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.with_scores(docs, model, "_toxicity").where(F.col("_toxicity") < 0.7).select(docs.columns)
+    name = "toxicity" + "_" * max(map(len, docs.columns))  # longer than any column, so none is replaced
+    return toxicity.with_scores(docs, model, name).where(F.col(name) < 0.7).select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

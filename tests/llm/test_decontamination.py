@@ -37,7 +37,7 @@ def test_hits_equal_brute_force(spark):
     got = [(r.doc_id, r.n_words, r.n_hit, tuple(sorted(r["items"]))) for r in decontamination.benchmark_hits(table, benchmark).collect()]
     want = [(i, n, h, tuple(sorted(f))) for i, t in docs for n, h, f in [brute_force(t, items)]]
     assert sorted(got, key=str) == sorted(want, key=str) and sum(bool(w[3]) for w in want) > 20
-    clean = decontamination.remove_contaminated(table, benchmark)
+    clean = decontamination.remove_contaminated(table.withColumn("hit_id", table["doc_id"]), benchmark)
     assert sorted((r.doc_id for r in clean.collect()), key=str) == sorted((w[0] for w in want if not w[2]), key=str)
     assert decontamination.benchmark_hits(table, benchmark.limit(0)).where("n_hit > 0").count() == 0
     assert decontamination.benchmark_hits(table.limit(0), benchmark).count() == 0

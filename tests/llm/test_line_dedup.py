@@ -56,3 +56,10 @@ def test_repeated_short_lines_go(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     cleaned = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert cleaned == {0: texts[0], 1: "\ntwo words", 2: texts[2], 3: ""}
+
+
+def test_very_many_equal_lines_and_columns_with_clashing_names(spark):
+    rows = [(1, "same line\n" * 200_000 + "end", 2_000_003, 7, "a"), (2, "one", 3, 8, "b"), (3, None, None, 9, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, gone int, `row` string")
+    cleaned = line_dedup.remove_repeated_lines(docs.withColumn("_gone", docs["gone"])).orderBy("doc_id").collect()
+    assert [tuple(r) for r in cleaned] == [(1, "same line\nend", 13, 7, "a", 7), (2, "one", 3, 8, "b", 8), (3, None, None, 9, "c", 9)]
