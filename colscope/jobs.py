@@ -552,3 +552,31 @@ def recent_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from colscope.plans.daily_profile import keep_days, recent_profile
 
     return recent_profile(keep_days(read_table(spark, data_dir, "moves"), "loaded_at", kept_folder(spark, "daily_figures")))
+
+
+def tables_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables to query for every search request, with matching and available columns."""
+    req, cols, ds = _search_inputs(spark, data_dir)
+    return search.tables_for_requests(search.similar_columns(req, cols), search.similar_datasets(req, ds), cols)
+
+
+def business_glossary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One entry per business term of the current column records."""
+    stored = read_table(spark, data_dir, "column_records")
+    return records.business_glossary(records.upsert_column_records(stored))
+
+
+def repair_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair every metadata document so that it loads in full; repaired ones are written as new files."""
+    from colscope.plans.document_upkeep import repair_documents as run
+
+    work_dir(spark)
+    return run(read_table(spark, data_dir, "metadata_docs"), run_folder(spark, "repaired_documents"))
+
+
+def update_table_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the documents of all tables in line with their declared columns."""
+    from colscope.plans.document_upkeep import update_documents
+
+    docs, columns = read_table(spark, data_dir, "metadata_docs"), read_table(spark, data_dir, "catalog_columns")
+    return update_documents(docs, _parsed_once(spark, data_dir), columns, run_folder(spark, "updated_documents"), run_stamp())

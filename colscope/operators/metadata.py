@@ -196,7 +196,7 @@ def review_documents(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _text_or_default(field: Column, default: str) -> Column:
+def text_or_default(field: Column, default: str) -> Column:
     return F.when(_present(field), field["text"]).otherwise(F.lit(default))
 
 
@@ -204,7 +204,7 @@ def dataset_candidates(parsed: DataFrame) -> DataFrame:
     """The dataset record of every accepted document, with defaults and JSON warnings."""
     ds = F.col("dataset")
     fields = {
-        name: _text_or_default(ds[DATASET_SOURCE[name]], default) for name, default in DATASET_DEFAULTS.items()
+        name: text_or_default(ds[DATASET_SOURCE[name]], default) for name, default in DATASET_DEFAULTS.items()
     }
     failed = _is_structured(ds["answerableQuestions"]) | _is_structured(ds["llmHints"])
     rows = parsed.where(F.col("error").isNull()).select(
@@ -273,7 +273,7 @@ def column_candidates(parsed: DataFrame) -> DataFrame:
     pk = e["isPrimaryKey"]
     is_pk = F.when(_present(pk), F.lower(pk["text"]).isin("true", "yes", "on")).otherwise(F.lit(False))
     fields = {
-        name: (fk_text if name == "foreign_key_info" else _text_or_default(e[COLUMN_SOURCE[name]], default))
+        name: (fk_text if name == "foreign_key_info" else text_or_default(e[COLUMN_SOURCE[name]], default))
         for name, default in COLUMN_DEFAULTS.items()
     }
     failed = ~e["is_mapping"] | _is_structured(fk)

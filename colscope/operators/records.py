@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colscope.functions.extract import strip_ws
+from colscope.functions.text import ratio_half_up
 
 SEMANTIC_FLAGS = {
     "operational": "operational_metric",
@@ -69,6 +70,33 @@ def upsert_column_records(column_records: DataFrame) -> DataFrame:
     )
 
 
+def business_glossary(current: DataFrame) -> DataFrame:
+    """One entry per business term of the ``current`` column records (see ``upsert_column_records``).
+
+    Spellings that differ in case and white space only are one term, shown as most records spell it.
+    ``agreement`` is the share of its records that have its ``semantic_type``, and ``description`` is the latest one that isn't blank.
+    """
+    spelling = strip_ws(F.regexp_replace("business_name", r"(?U)\s+", " "))
+    named = current.withColumns({"term": spelling, "key": F.lower(spelling)}).where(F.col("key") != "")
+
+    def most_frequent(name: str) -> DataFrame:
+        counted = named.groupBy("key", name).agg(F.count("*").alias("n"))
+        best = counted.groupBy("key").agg(F.min(F.struct(-F.col("n"), name)).alias("best"))
+        return best.select("key", F.col(f"best.{name}").alias(name), (-F.col("best.col1")).alias(f"{name}_records"))
+
+    latest = F.max(F.when(strip_ws(F.col("description")) != "", F.struct("ingested_at", "object_id", "description")))
+    entries = named.groupBy("key").agg(
+        latest["description"].alias("description"),
+        F.array_sort(F.collect_set("column_name")).alias("columns"),
+        F.array_sort(F.collect_set("parent_table")).alias("tables"),
+        F.count("*").alias("records"),
+    )
+    return entries.join(most_frequent("term"), "key").join(most_frequent("semantic_type"), "key").select(
+        "key", "term", "semantic_type", ratio_half_up(F.col("semantic_type_records"), F.col("records"), 4).alias("agreement"),
+        "description", "columns", "tables", "records",
+    )
+
+
 def business_name_conflicts(column_records: DataFrame) -> DataFrame:
     """Column names documented with more than one business name."""
     keyed = column_records.withColumn("column_key", F.lower(strip_ws(F.col("column_name"))))

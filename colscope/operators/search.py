@@ -8,7 +8,7 @@ over the hits, which are at most ``k`` per request.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colscope.functions.extract import decode_questions
@@ -78,8 +78,6 @@ def catalog_status(dataset_records: DataFrame, column_records: DataFrame) -> Dat
             F.count(F.when(usable(F.col("embedding")), 1)).alias("usable_vectors"),
         ).select(F.lit(name).alias("catalog"), F.col("records").cast("long"), F.col("usable_vectors").cast("long"))
 
-    from pyspark.sql import Window
-
     both = one(dataset_records, "DatasetMetadata").unionByName(one(column_records, "Column"))
     # Two rows: the window over all of them is a two-row task.
     cold = F.max(F.col("records")).over(Window.partitionBy(F.lit(0))) == 0
@@ -125,6 +123,34 @@ def pattern_search(
     )
 
 
+def tables_for_requests(column_hits: DataFrame, dataset_hits: DataFrame, column_records: DataFrame) -> DataFrame:
+    """The tables to query for each request, best first, with the columns that matched and all on offer.
+
+    Hits are those of ``similar_columns`` and ``similar_datasets``.  A table is as similar as its best hit;
+    ties go to the smaller name.
+    """
+    none = F.lit(None)
+    columns = column_hits.select(
+        "query_id", F.col("parent_table").alias("table_name"), "similarity",
+        F.struct("rank", "column_name").alias("column"), none.cast("struct<rank:int,description:string>").alias("dataset"),
+    )
+    datasets = dataset_hits.select(
+        "query_id", F.col("athena_table_name").alias("table_name"), "similarity",
+        none.cast("struct<rank:int,column_name:string>").alias("column"), F.struct("rank", "description").alias("dataset"),
+    )
+    tables = columns.unionByName(datasets).groupBy("query_id", "table_name").agg(
+        F.max("similarity").alias("similarity"),
+        F.array_distinct(F.transform(F.sort_array(F.collect_list("column")), lambda c: c["column_name"])).alias("matched_columns"),
+        F.min("dataset")["description"].alias("description"),
+    )
+    offered = column_records.groupBy(F.col("parent_table").alias("table_name")).agg(F.array_sort(F.collect_set("column_name")).alias("all_columns"))
+    order = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), "table_name")
+    return tables.withColumn("rank", F.row_number().over(order)).join(offered, "table_name", "left").select(
+        "query_id", "rank", "table_name", "similarity", "matched_columns",
+        F.coalesce("all_columns", F.array().cast("array<string>")).alias("all_columns"), "description",
+    )
+
+
 def title_cased(name: Column) -> Column:
     """True when every run of letters starts upper case and continues lower case."""
     return ~name.rlike(r"(?U)(^|[^\p{L}])\p{Ll}") & ~name.rlike(r"(?U)\p{L}\p{Lu}")
@@ -389,8 +415,6 @@ def approx_similar_columns(
         .cogroup(rec_cells.groupBy("cell"))
         .applyInPandas(_top_block(k, threshold), "query_id long, object_id string, similarity double")
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("object_id").asc())
     top = hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     fields = column_records.select("object_id", "column_name", "parent_table", "business_name", "semantic_type")

@@ -64,7 +64,7 @@ PARSED_SCHEMA = (
 ERRORS = ["empty", "invalid_yaml", "not_mapping", "missing_dataset", "missing_columns"]
 
 
-def _yaml_text(value) -> str:
+def scalar_text(value) -> str:
     """YAML text of a non-string scalar: true/false, numbers, ISO dates."""
     if isinstance(value, bool):
         return "true" if value else "false"
@@ -97,8 +97,8 @@ def _json_kind(text: str) -> str:
     return "number"
 
 
-def _dumps(value) -> str:
-    return json.dumps(value, default=_yaml_text, ensure_ascii=False, separators=(",", ":"), sort_keys=False)
+def json_of(value) -> str:
+    return json.dumps(value, default=scalar_text, ensure_ascii=False, separators=(",", ":"), sort_keys=False)
 
 
 def field_of(mapping: dict, key: str) -> dict:
@@ -111,10 +111,10 @@ def field_of(mapping: dict, key: str) -> dict:
     if isinstance(value, str):
         return {"kind": "str", "text": value, "json": _json_kind(value)}
     if isinstance(value, list):
-        return {"kind": "list", "text": _dumps(value), "json": None}
+        return {"kind": "list", "text": json_of(value), "json": None}
     if isinstance(value, dict):
-        return {"kind": "map", "text": _dumps(value), "json": None}
-    text = _yaml_text(value)
+        return {"kind": "map", "text": json_of(value), "json": None}
+    text = scalar_text(value)
     return {"kind": "scalar", "text": text, "json": _json_kind(text)}
 
 
@@ -124,8 +124,8 @@ def _item_text(value) -> str:
     if isinstance(value, str):
         return value
     if isinstance(value, (list, dict)):
-        return _dumps(value)
-    return _yaml_text(value)
+        return json_of(value)
+    return scalar_text(value)
 
 
 def samples_of(mapping: dict) -> dict:
@@ -141,7 +141,7 @@ def samples_of(mapping: dict) -> dict:
     return {"kind": "str" if isinstance(value, str) else "scalar", "items": [_item_text(value)]}
 
 
-def _load(text: str):
+def load_yaml(text: str):
     import yaml
 
     try:
@@ -168,7 +168,7 @@ def parse_document(doc_id: str, content: str | None, written_at=None) -> dict:
         out["error"] = "empty"
         return out
     try:
-        doc = _load(content)
+        doc = load_yaml(content)
     except Exception:
         out["error"] = "invalid_yaml"
         return out
