@@ -317,18 +317,19 @@ def ingest_columns(parsed: DataFrame, stored: DataFrame | None = None) -> DataFr
 
 
 def load_outcomes(
-    parsed: DataFrame, stored_datasets: DataFrame | None = None, stored_columns: DataFrame | None = None
+    parsed: DataFrame, stored_datasets: DataFrame | None = None, columns: DataFrame | None = None
 ) -> DataFrame:
     """Outcome of loading every document: what it created, what failed, and its status.
 
-    ``stored_*`` are the catalogs as they were before this load (``object_id,
-    doc_id``); records they already hold count as neither created nor failed.
+    ``stored_datasets`` is the catalog as it was before this load (``object_id,
+    doc_id``); records it already holds count as neither created nor failed.  ``columns`` is the
+    result of ``ingest_columns`` if it is there already.
     """
     ds = _first_seen(dataset_candidates(parsed).where(~F.col("failed")), ["written_at", "doc_id"], stored_datasets)
     ds_flags = ds.select("doc_id", F.col("first").alias("dataset_created"))
     ds_failed = dataset_candidates(parsed).where(F.col("failed")).select("doc_id", F.lit(True).alias("dataset_failed"))
     cols = (
-        ingest_columns(parsed, stored_columns)
+        (columns if columns is not None else ingest_columns(parsed))
         .groupBy("doc_id")
         .agg(
             F.count(F.when(F.col("status") == "stored", 1)).alias("columns_created"),

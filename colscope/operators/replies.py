@@ -6,14 +6,13 @@ repeated action re-reads a reply instead of calling the model again.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from colscope.functions.extract import brace_span, naming_fields, review_fields, strip_ws, yaml_method, yaml_text
 from colscope.functions.naming import business_name
+from colscope.session import run_folder
 from colscope.sources.model_calls import ask_once
 
 
@@ -185,34 +184,22 @@ NAMING_PROMPT = (
 )
 
 
-def _asker(model):
-    """Wrap a caller-supplied model (pandas Series of prompts -> Series of replies) as a pandas UDF.
-
-    A call that raises yields empty replies, which the parsers turn into their
-    fallbacks; the number of partitions bounds how many calls run at once.
-    """
-
-    @pandas_udf(T.StringType())
-    def ask(prompts: pd.Series) -> pd.Series:
-        try:
-            out = model(prompts)
-        except Exception:
-            return pd.Series([""] * len(prompts), dtype="object")
-        return pd.Series(out, dtype="object").fillna("")
-
-    return ask
+def _answered(rows: DataFrame, model, reply_dir: str | None) -> DataFrame:
+    """``rows`` with the model's ``reply`` to each ``prompt``, each asked once; a call that fails gives an empty reply."""
+    rows = rows.checkpoint()
+    replies = ask_once(rows, model, reply_dir or run_folder(rows.sparkSession, "model_replies"))
+    return rows.join(replies, "prompt").withColumn("reply", F.coalesce("reply", F.lit("")))
 
 
 def _received(received_at) -> F.Column:
     return F.lit(received_at).cast("timestamp") if received_at is not None else F.current_timestamp()
 
 
-def ask_for_names(columns: DataFrame, model, received_at=None) -> DataFrame:
+def ask_for_names(columns: DataFrame, model, received_at=None, reply_dir: str | None = None) -> DataFrame:
     """Ask a caller-supplied model to name columns; returns naming replies for ``refine_names``.
 
     ``columns`` has ``table_name`` and ``column_name``; each distinct pair is
-    asked once.  Write the result to a table before parsing it, so a retried
-    task does not ask again.
+    asked once, also over several runs with the same folder ``reply_dir`` of kept replies.
     """
     pairs = columns.select("table_name", "column_name").distinct()
     prompt = F.format_string(
@@ -221,12 +208,12 @@ def ask_for_names(columns: DataFrame, model, received_at=None) -> DataFrame:
         F.col("table_name"),
         business_name(F.col("column_name")),
     )
-    return pairs.select(
+    return _answered(pairs.withColumn("prompt", prompt), model, reply_dir).select(
         F.xxhash64("table_name", "column_name").alias("reply_id"),
         "table_name",
         F.lit("naming").alias("stage"),
         F.col("column_name").alias("subject"),
-        _asker(model)(prompt).alias("reply"),
+        "reply",
         _received(received_at).alias("received_at"),
     )
 
@@ -237,19 +224,19 @@ REVIEW_PROMPT = (
 )
 
 
-def ask_for_reviews(documents: DataFrame, model, received_at=None) -> DataFrame:
+def ask_for_reviews(documents: DataFrame, model, received_at=None, reply_dir: str | None = None) -> DataFrame:
     """Ask a caller-supplied model to review documents; returns review replies for ``extract_json``.
 
     ``documents`` has ``doc_id``, ``table_name`` and ``content``; each
-    document is asked once.
+    distinct content is asked once, also over several runs with the same folder ``reply_dir`` of kept replies.
     """
-    docs = documents.dropDuplicates(["doc_id"])
-    return docs.select(
+    docs = documents.dropDuplicates(["doc_id"]).withColumn("prompt", F.concat(F.lit(REVIEW_PROMPT), F.coalesce("content", F.lit(""))))
+    return _answered(docs, model, reply_dir).select(
         F.xxhash64("doc_id").alias("reply_id"),
         "table_name",
         F.lit("review").alias("stage"),
         F.col("doc_id").alias("subject"),
-        _asker(model)(F.concat(F.lit(REVIEW_PROMPT), F.col("content"))).alias("reply"),
+        "reply",
         _received(received_at).alias("received_at"),
     )
 

@@ -355,6 +355,10 @@ def column_similarity_groups(column_records: DataFrame, threshold: float = GROUP
     )
 
 
+#: Most cells that the approximate search cuts the space into: 8 MB of pivots.
+MAX_CELLS = 16_384
+
+
 def approx_similar_columns(
     requests: DataFrame,
     column_records: DataFrame,
@@ -362,6 +366,7 @@ def approx_similar_columns(
     threshold: float = COLUMN_THRESHOLD,
     cells: int | None = None,
     probes: int | None = None,
+    slice_records: int = 20_000,
 ) -> DataFrame:
     """Approximate column search: exact cosine only within the nearest cells of each request.
 
@@ -369,7 +374,7 @@ def approx_similar_columns(
     smallest id hashes, so the choice is repeatable); every record joins the
     cell of its nearest pivot, every request probes the ``probes`` cells with
     the nearest pivots, and exact cosine runs per (cell, requests of the cell)
-    in one cogroup task.  Recall grows with ``probes`` (by default a sixth of
+    in one cogroup task, or one per ``slice_records`` records of a large cell.  Recall grows with ``probes`` (by default a sixth of
     the cells, at least 8); no training pass is needed, so the index costs
     one pass over the records.
     """
@@ -380,10 +385,10 @@ def approx_similar_columns(
     recs = _vectors(column_records, "object_id")
     reqs = _vectors(requests, "query_id")
     n = recs.count()
-    cells = cells or max(2, min(256, int(n**0.5 // 2)))
+    cells = cells or max(2, min(MAX_CELLS, int(n**0.5 // 2)))
     # Probing a fixed share of the cells keeps recall steady as the catalog grows.
     probes = probes or min(cells, max(8, -(-cells // 6)))
-    # The pivots (at most 256 x 64 floats) travel with the task closures.
+    # The pivots (at most MAX_CELLS x 64 floats) travel with the task closures.
     pivot_rows = recs.orderBy(F.xxhash64("object_id"), "object_id").limit(cells).select("vec").collect()
     pivots = np.array([np.asarray(r["vec"], dtype=np.float64) for r in pivot_rows] or [np.ones(DIMENSIONS)])
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
@@ -410,9 +415,14 @@ def approx_similar_columns(
 
     rec_cells = recs.mapInPandas(nearest(1, "object_id", object), "object_id string, vec array<float>, cell int")
     probes_df = reqs.mapInPandas(nearest(probes, "query_id", "int64"), "query_id long, vec array<float>, cell int")
+    # A cell that many records share is cut into slices; each request of the cell goes to all of them.
+    rec_cells = rec_cells.checkpoint()
+    sizes = F.broadcast(rec_cells.groupBy("cell").agg(F.ceil(F.count("*") / slice_records).cast("int").alias("slices")))
+    rec_cells = rec_cells.join(sizes, "cell").withColumn("slice", F.pmod(F.xxhash64("object_id"), "slices").cast("int")).drop("slices")
+    probes_df = probes_df.join(sizes, "cell").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
     hits = (
-        probes_df.groupBy("cell")
-        .cogroup(rec_cells.groupBy("cell"))
+        probes_df.groupBy("cell", "slice")
+        .cogroup(rec_cells.groupBy("cell", "slice"))
         .applyInPandas(_top_block(k, threshold), "query_id long, object_id string, similarity double")
     )
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("object_id").asc())

@@ -4,6 +4,7 @@ import json
 
 import yaml
 
+from colscope.operators import replies
 from colscope.plans.generate import generate_metadata, synthesize
 from colscope.sources.model_calls import ask_once, stored_replies
 
@@ -108,3 +109,15 @@ def test_each_question_is_asked_once(spark, tmp_path):
         assert got == {"q5": "Q5\né", "bad": None, "mute": ""}
         assert asked(log).count("bad") == tries and asked(log).count("q5") == 1
     assert stored_replies(spark, store).count() == 302
+
+
+def test_naming_and_reviews_ask_nothing_again(spark, tmp_path):
+    log, store = tmp_path / "log", str(tmp_path / "replies")
+    model = counting_model(log, lambda prompt: '{"business_name": "Named", "validation_status": "APPROVED"}')
+    columns = spark.createDataFrame([("t", "a"), ("t", "b"), ("t", "a")], "table_name string, column_name string")
+    documents = spark.createDataFrame([("d1", "t", "x"), ("d2", "t", "x"), ("d3", "t", None)], "doc_id string, table_name string, content string")
+    for _ in range(2):
+        assert {r["business_name"] for r in replies.refine_names(replies.ask_for_names(columns, model, reply_dir=store)).collect()} == {"Named"}
+        reviews = replies.extract_json(replies.ask_for_reviews(documents, model, reply_dir=store)).collect()
+        assert [r["validation_status"] for r in reviews] == ["APPROVED"] * 3
+        assert len(asked(log)) == 4

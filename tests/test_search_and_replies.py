@@ -151,6 +151,7 @@ def test_approx_search_recall_and_correctness(spark):
     for r in approx:
         ranks.setdefault(r["query_id"], []).append(r["rank"])
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 8 for v in ranks.values())
+    assert set(search.approx_similar_columns(req, cols, slice_records=10).collect()) == set(approx)
 
 
 def test_similarity_groups_are_components(spark):
