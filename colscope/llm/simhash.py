@@ -136,8 +136,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def remove_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one with the smallest ``doc_id``.
 
-    Rows that repeat that ``doc_id`` stay, as do rows without one.
+    Ids can be missing or given twice, so a row is known by its id and its text.  Rows without an id
+    stay only where their group has no other, and of rows that are equal in both one stays.
     """
-    found = near_duplicates(docs, shingle_words, max_distance)
-    later = found.where(F.col("doc_id") > F.col("component_id")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti")
+    name = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.xxhash64("text"))
+    # Packed, so that no column of the documents clashes with the name.
+    rows = docs.select(name.alias("name"), F.struct("*").alias("row"))
+    found = near_duplicates(docs.select(name.alias("doc_id"), "text"), shingle_words, max_distance).checkpoint()
+    later = found.where("doc_id != component_id").select(F.col("doc_id").alias("name")).distinct()
+    kept = rows.join(later, "name", "left_anti")
+    equal = found.where("doc_id = component_id").groupBy(F.col("doc_id").alias("name")).count().where("count > 1").select("name").checkpoint()
+    if not equal.isEmpty():
+        once = kept.join(equal, "name", "left_semi").dropDuplicates(["name"])
+        kept = kept.join(equal, "name", "left_anti").unionByName(once)
+    return kept.select("row.*")

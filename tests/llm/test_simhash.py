@@ -71,5 +71,5 @@ def test_copies_and_odd_rows_get_a_group(spark):
     assert simhash.near_duplicates(docs).count() == len(rows)
     kept = simhash.remove_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == ([0, 2, 6, 7, 7] if (9, 2) in found else [0, 2, 6, 7, 7, 9])
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == ([2, 6, 7] if (9, 2) in found else [2, 6, 7, 9])
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
