@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from colscope.functions.extract import brace_span, naming_fields, review_fields, strip_ws, yaml_method, yaml_text
 from colscope.functions.naming import business_name
