@@ -5,57 +5,74 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.llm.pieces import SHINGLE_WORDS, SIMILARITY, cut, may_match, possibly_in, shingle_sets, similar
+from colscope.llm.pieces import SIMILARITY, cut, may_match, possibly_in, shingle_sets, similar
 from colscope.llm.words import ngram_hashes, word_hashes
 from colscope.session import run_folder
 
-#: Shingles are counted in a table of this fixed size.
-_COUNTERS = 1 << 20
+#: Words are counted in a table of this fixed size, one byte each.
+_COUNTERS = 1 << 24
 _BLOCKS = 64
+#: Sets are summed up in this many 64-bit numbers.
+_SKETCH = 2
 
 
-def _shingle_counts(docs: DataFrame) -> np.ndarray:
-    """How often shingles occur in all texts, counted by hash: rare ones may share a counter, so counts are upper bounds."""
+def _word_ranks(docs: DataFrame) -> np.ndarray:
+    """How common words are in all texts, by hash: eight times the binary logarithm of their count.
+
+    Words that share a counter count as equally common.  The order in which a line's words
+    are taken depends on this table, but what the join finds doesn't.
+    """
 
     def count(batches):
-        counts = np.zeros(_COUNTERS, dtype=np.int32)
         for batch in batches:
-            texts = word_hashes([(t.as_py() or "").encode("utf-8", "replace").lower() for t in batch.column(0)])
-            for at in range(0, len(texts), 500):
-                found = np.concatenate([ngram_hashes(t, SHINGLE_WORDS) for t in texts[at : at + 500]])
-                counts += np.bincount((found % np.uint64(_COUNTERS)).astype(np.int64), minlength=_COUNTERS).astype(np.int32)
-        blocks = counts.reshape(_BLOCKS, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(_BLOCKS)), pa.array([b.tobytes() for b in blocks])], ["block", "counts"])
+            texts = word_hashes((t.as_py() or "").encode("utf-8", "replace").lower() for t in batch.column(0))
+            words = ngram_hashes(np.concatenate([np.empty(0, np.uint64), *texts]), 1)
+            found, n = np.unique((words % np.uint64(_COUNTERS)).astype(np.int32), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n, pa.int64())], ["counter", "n"])
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        ranks = np.zeros(_COUNTERS // _BLOCKS, dtype=np.uint8)
+        ranks[rows["counter"] % len(ranks)] = np.minimum(8 * np.log2(rows["n"]), 255)
+        return pd.DataFrame({"block": [rows["counter"].iloc[0] // len(ranks)], "ranks": [ranks.tobytes()]})
+
+    counts = docs.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    blocks = counts.groupBy(F.floor(F.col("counter") / (_COUNTERS // _BLOCKS))).applyInPandas(pack, "block long, ranks binary")
+    table = np.zeros((_BLOCKS, _COUNTERS // _BLOCKS), dtype=np.uint8)
+    for row in blocks.toLocalIterator():
+        table[row["block"]] = np.frombuffer(row["ranks"], dtype=np.uint8)
+    return table.reshape(-1)
 
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, dtype=np.int32).astype(np.int64) for c in rows["counts"])
-        return pd.DataFrame({"block": [rows["block"].iloc[0]], "counts": [total.tobytes()]})
 
-    parts = docs.select("text").mapInArrow(count, "block long, counts binary")
-    found = parts.groupBy("block").applyInPandas(add, "block long, counts binary").toPandas().sort_values("block")
-    return np.concatenate([np.frombuffer(c, dtype=np.int64) for c in found["counts"]] or [np.zeros(_COUNTERS, np.int64)])
+def _sketches(words: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """Per set, numbers with a bit flipped for each of its words: two sets differ in at least as many words as bits."""
+    bits = np.uint64(1) << (words & np.uint64(63))
+    part = (words >> np.uint64(6)) % np.uint64(_SKETCH)
+    flipped = [np.where(part == k, bits, np.uint64(0)) for k in range(_SKETCH)]
+    return [np.bitwise_xor.reduceat(f, first).view(np.int64) if len(first) else np.empty(0, np.int64) for f in flipped]
 
 
-def _prefixes(docs: DataFrame, least: float) -> DataFrame:
-    """``(doc_id, text_hash, line, key, size, prefix)`` of every line with shingles.
+def _lines(docs: DataFrame, least: float) -> DataFrame:
+    """``(doc_id, text_hash, line, key, size, sketch, prefix)`` of every line with words.
 
-    ``prefix`` holds the line's rarest shingles, as many as it takes that two lines with
-    the wanted similarity must share one of them.
+    ``key`` and ``size`` are those of the line's set of words.  ``prefix`` holds its rarest
+    words, as many as it takes that two lines with the wanted similarity must share one of them.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs))
+    ranks = docs.sparkSession.sparkContext.broadcast(_word_ranks(docs))
 
     def run(batches):
-        def rank(shingles: np.ndarray) -> np.ndarray:
-            return counts.value[shingles % np.uint64(_COUNTERS)]
+        def rank(words: np.ndarray) -> np.ndarray:
+            return ranks.value[words % np.uint64(_COUNTERS)]
 
         for batch in batches:
-            for start, found in cut(batch.column(2), rank=rank):
+            for start, found in cut(batch.column(2), rank=rank, shingle_words=1):
                 length = found.size - np.ceil(least * found.size - 1e-9).astype(int) + 1
-                prefix = [found.shingles[a : a + n].view(np.int64) for a, n in zip(found.first, length)]
+                ends = np.cumsum(length)
+                taken = np.repeat(found.first - ends + length, length) + np.arange(length.sum())
+                offsets = pa.array(np.append(0, ends), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(found.text + start)),
@@ -63,13 +80,15 @@ def _prefixes(docs: DataFrame, least: float) -> DataFrame:
                         pa.array(found.number, pa.int32()),
                         pa.array(found.key.view(np.int64)),
                         pa.array(found.size, pa.int32()),
-                        pa.array(prefix, pa.list_(pa.int64())),
+                        *[pa.array(s) for s in _sketches(found.shingles, found.first)],
+                        pa.ListArray.from_arrays(offsets, pa.array(found.shingles[taken].view(np.int64))),
                     ],
-                    ["doc_id", "text_hash", "line", "key", "size", "prefix"],
+                    ["doc_id", "text_hash", "line", "key", "size", *[f"sketch{k}" for k in range(_SKETCH)], "prefix"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, text_hash long, line int, key long, size int, prefix array<long>"
+    sketch = "".join(f"sketch{k} long, " for k in range(_SKETCH))
+    schema = f"doc_id {kind}, text_hash long, line int, key long, size int, {sketch}prefix array<long>"
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)
 
 
@@ -80,32 +99,42 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def _matching_earlier(lines: DataFrame, firsts: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """``(key)`` of the lines that match one with an earlier ``first`` place.
+def _may_be_similar(least: float) -> Column:
+    """Whether lines ``x`` and ``y`` that share a word of their prefixes pass the length, position and sketch filters."""
+    differing = sum(F.bit_count(F.col(f"x.sketch{k}").bitwiseXOR(F.col(f"y.sketch{k}"))) for k in range(_SKETCH))
+    sizes = F.col("x.size") + F.col("y.size")
+    return may_match("x", "y", least) & (differing * (1 + least) <= sizes * (1 - least) + 1e-9)
 
-    All lines that share a token are compared with the earliest of them.  Those that match
-    it are settled; only the others are compared with the rest, so that a large group of
-    near-copies takes few comparisons.
+
+def _matching_earlier(distinct: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """``(key)`` of those ``distinct`` lines that match one with an earlier ``first`` place.
+
+    All lines that share a word of their prefixes are compared with the earliest of them.
+    Those that match it are settled; only the others are compared with the rest, so that a
+    large group of near-copies takes few comparisons.
     """
-    tokens = lines.select("key", F.explode("prefix").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    shared = shared.select("token").checkpoint()
-    likely = possibly_in(shared.select(F.col("token").alias("key")))
-    met = lines.select("key", "size", F.posexplode("prefix").alias("pos", "token")).where(likely("token")).distinct()
-    met = _stored(met.join(shared, "token").join(firsts, "key"))
-    sets = shingle_sets(met.select("key"), docs, 0).checkpoint()
+    words = distinct.select(F.explode("prefix").alias("key")).groupBy("key").agg(F.count("*").alias("n"))
+    shared = possibly_in(words.where("n > 1"))
+    about = ["key", "size", *[f"sketch{k}" for k in range(_SKETCH)]]
+    met = distinct.select(F.col("first.doc_id").alias("doc_id"), *about, F.posexplode("prefix").alias("pos", "word"))
+    met = _stored(met.where(shared("word")))
+    firsts = distinct.select("key", "first")
 
     def matched(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
-        return similar(pairs, sets, least).select(F.col("a").alias("key")).distinct().checkpoint()
-
-    heads = met.groupBy("token").agg(F.min(F.struct("first", "key", "size", "pos")).alias("y"))
-    x = met.select("token", F.struct("first", "key", "size", "pos").alias("x")).join(heads, "token").where("x.key <> y.key")
-    settled = matched(x.where(may_match("x", "y", least)))
-    x = x.join(settled, F.col("x.key") == settled["key"], "left_anti").select("token", "x", F.col("y.key").alias("head"))
-    earlier = (F.col("x.first") > F.col("y.first")) & (F.col("y.key") != F.col("head"))
-    rest = x.join(met.alias("y"), (x["token"] == F.col("y.token")) & earlier & may_match("x", "y", least))
-    return settled.unionByName(matched(rest)).distinct()
+        pairs = pairs.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct().checkpoint()
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        found = similar(pairs, shingle_sets(ends, docs, 0, shingle_words=1).join(ends, "key", "left_semi").checkpoint(), least)
+        found = found.join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
+        return found.where("first_a > first_b").select(F.col("a").alias("key")).distinct().checkpoint()
+
+    heads = met.groupBy("word").agg(F.min(F.struct("doc_id", *about, "pos")).alias("y"))
+    x = met.alias("x").join(heads.alias("head"), "word").select("x.*", "head.y")
+    x = x.select(F.struct(*met.columns).alias("x"), "y").where(F.col("x.key") != F.col("y.key"))
+    settled = matched(x.where(_may_be_similar(least)))
+    rest = met.join(settled, "key", "left_anti").alias("x")
+    earlier = F.struct("x.doc_id") >= F.struct("y.doc_id")
+    pairs = rest.join(met.alias("y"), (F.col("x.word") == F.col("y.word")) & (F.col("x.key") != F.col("y.key")) & earlier & _may_be_similar(least))
+    return settled.unionByName(matched(pairs)).distinct()
 
 
 def _repeated(docs: DataFrame, least: float) -> DataFrame:
@@ -113,11 +142,12 @@ def _repeated(docs: DataFrame, least: float) -> DataFrame:
 
     Ids can be missing or given twice, so a row is known by its id and its text.
     """
-    lines = _stored(_prefixes(docs, least))
+    lines = _stored(_lines(docs, least))
     place = F.struct("doc_id", "text_hash", "line")
-    firsts = _stored(lines.groupBy("key").agg(F.min(place).alias("first")))
-    gone = _matching_earlier(lines, firsts, docs, least)
-    kept = firsts.join(gone, "key", "left_anti").select("key", F.col("first").alias("kept"))
+    same = [F.first(c).alias(c) for c in lines.columns if c not in ("doc_id", "text_hash", "line", "key")]
+    distinct = _stored(lines.groupBy("key").agg(F.min(place).alias("first"), *same))
+    gone = _matching_earlier(distinct, docs, least)
+    kept = distinct.join(gone, "key", "left_anti").select("key", F.col("first").alias("kept"))
     found = lines.join(kept, "key", "left").where(F.col("kept").isNull() | (place != F.col("kept")))
     return found.select("doc_id", "text_hash", "line")
 
@@ -125,10 +155,8 @@ def _repeated(docs: DataFrame, least: float) -> DataFrame:
 def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``(doc_id, line)`` of every line that matches an earlier one, lines counted from 0.
 
-    Two lines match if their sets of five-word shingles have a Jaccard similarity of at
-    least ``least``; a line of fewer than five words has one, all of its words, and so matches
-    only its exact copies.  Lines without words never match.  Lines are
-    ordered by ``doc_id`` (null first), a hash of the text, and place.  Lines with equal
+    Two lines match if their sets of words, A-Z in lower case, have a Jaccard similarity of
+    at least ``least``.  Lines without words never match.  Lines are ordered by ``doc_id`` (null first), a hash of the text, and place.  Lines with equal
     sets are compared once.
     """
     return _repeated(docs, least).select("doc_id", "line")

@@ -42,7 +42,7 @@ def _cuts(words: np.ndarray, reach: int) -> np.ndarray:
     return words == lowest
 
 
-def _pieces(texts: list[bytes], passage_reach: int, rank=None) -> Pieces:
+def _pieces(texts: list[bytes], passage_reach: int, rank=None, shingle_words: int = SHINGLE_WORDS) -> Pieces:
     joined = b"\n".join(texts)
     words, starts = hashes_and_starts(joined)
     ends = np.cumsum([len(t) + 1 for t in texts])
@@ -54,11 +54,11 @@ def _pieces(texts: list[bytes], passage_reach: int, rank=None) -> Pieces:
     begin = np.flatnonzero(new)
     length = np.diff(begin, append=len(words))
     piece = np.cumsum(new) - 1
-    runs = ngram_hashes(words, SHINGLE_WORDS) if len(words) >= SHINGLE_WORDS else np.empty(0, np.uint64)
+    runs = ngram_hashes(words, shingle_words) if len(words) >= shingle_words else np.empty(0, np.uint64)
     inside = piece[: len(runs)] == piece[len(words) - len(runs) :]
     owner, runs = piece[: len(runs)][inside], runs[inside]
     if not passage_reach:
-        for n in range(1, SHINGLE_WORDS):  # a shorter line has one shingle, all of its words
+        for n in range(1, shingle_words):  # a shorter line has one shingle, all of its words
             short = np.flatnonzero(length == n)
             whole = ngram_hashes(words[(begin[short][:, None] + np.arange(n)).reshape(-1)], n)[::n]
             owner, runs = np.append(owner, short), np.append(runs, whole)
@@ -84,7 +84,7 @@ def _pieces(texts: list[bytes], passage_reach: int, rank=None) -> Pieces:
     )
 
 
-def cut(texts: pa.Array, passage_reach: int = 0, rank=None):
+def cut(texts: pa.Array, passage_reach: int = 0, rank=None, shingle_words: int = SHINGLE_WORDS):
     """Yield ``(number of the first text, Pieces)`` for groups of texts.
 
     Pieces are lines.  With ``passage_reach``, lines are also cut before each word whose
@@ -97,10 +97,10 @@ def cut(texts: pa.Array, passage_reach: int = 0, rank=None):
         group.append(data)
         size += len(data)
         if size >= _GROUP_BYTES:
-            yield start, _pieces(group, passage_reach, rank)
+            yield start, _pieces(group, passage_reach, rank, shingle_words)
             group, size, start = [], 0, number + 1
     if group:
-        yield start, _pieces(group, passage_reach, rank)
+        yield start, _pieces(group, passage_reach, rank, shingle_words)
 
 
 def _bit_table(keys: DataFrame) -> np.ndarray:
@@ -139,7 +139,7 @@ def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return ((bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1).astype(bool)
 
 
-def shingle_sets(keys: DataFrame, docs: DataFrame, passage_reach: int) -> DataFrame:
+def shingle_sets(keys: DataFrame, docs: DataFrame, passage_reach: int, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``(key, shingles)`` of the pieces named by ``keys`` (``key``), and of a few others.
 
     The sets are read from the texts again, so that those of all other pieces are never stored.
@@ -148,7 +148,7 @@ def shingle_sets(keys: DataFrame, docs: DataFrame, passage_reach: int) -> DataFr
 
     def run(batches):
         for batch in batches:
-            for _, found in cut(batch.column(0), passage_reach):
+            for _, found in cut(batch.column(0), passage_reach, shingle_words=shingle_words):
                 pick = np.flatnonzero(_marked(wanted.value, found.key.view(np.int64)))
                 sets = [found.shingles[found.first[i] : found.first[i] + found.size[i]].view(np.int64) for i in pick]
                 yield pa.RecordBatch.from_arrays(

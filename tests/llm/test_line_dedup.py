@@ -8,10 +8,9 @@ def brute_force(rows, least):
     lines = []
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
         for number, line in enumerate((text or "").split("\n")):
-            words = line.lower().split()
-            shingles = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+            words = set(line.lower().split())
             if words:
-                lines.append((doc_id, number, shingles))
+                lines.append((doc_id, number, words))
     return {
         (d, n)
         for k, (d, n, s) in enumerate(lines)
@@ -63,3 +62,17 @@ def test_very_many_equal_lines_and_columns_with_clashing_names(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, gone int, `row` string")
     cleaned = line_dedup.remove_repeated_lines(docs.withColumn("_gone", docs["gone"])).orderBy("doc_id").collect()
     assert [tuple(r) for r in cleaned] == [(1, "same line\nend", 13, 7, "a", 7), (2, "one", 3, 8, "b", 8), (3, None, None, 9, "c", 9)]
+
+
+def test_a_line_with_one_changed_word_goes(spark):
+    words = [f"w{k}" for k in range(30)]
+    changed = words[:15] + ["other"] + words[16:]
+    half = words[:15] + [f"v{k}" for k in range(15)]
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate((words, changed, half))], "doc_id long, text string")
+    assert [tuple(r) for r in line_dedup.repeated_lines(docs).collect()] == [(1, 0)]
+
+
+def test_large_groups_of_near_copies_keep_their_first_line(spark):
+    rows = [(k, " ".join([f"w{j}" for j in range(20)] + [f"own{k}"])) for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in line_dedup.repeated_lines(docs).collect()) == list(range(1, 3000))
