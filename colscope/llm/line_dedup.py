@@ -16,8 +16,8 @@ from colscope.session import run_folder
 #: Words are counted in a table of this fixed size, one byte each.
 _COUNTERS = 1 << 24
 _BLOCKS = 64
-#: Sets are summed up in this many 64-bit numbers.
-_SKETCH = 2
+#: Lines that share a word which is no more common than this are all compared with each other.
+_FEW = 500
 
 
 def _word_ranks(docs: DataFrame) -> np.ndarray:
@@ -47,12 +47,10 @@ def _word_ranks(docs: DataFrame) -> np.ndarray:
     return table.reshape(-1)
 
 
-def _sketches(words: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-    """Per set, numbers with a bit flipped for each of its words: two sets differ in at least as many words as bits."""
-    bits = np.uint64(1) << (words & np.uint64(63))
-    part = (words >> np.uint64(6)) % np.uint64(_SKETCH)
-    flipped = [np.where(part == k, bits, np.uint64(0)) for k in range(_SKETCH)]
-    return [np.bitwise_xor.reduceat(f, first).view(np.int64) if len(first) else np.empty(0, np.int64) for f in flipped]
+def _sketches(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Per set, a number with a bit flipped for each of its words: two sets differ in at least as many words as bits."""
+    flipped = np.uint64(1) << (words & np.uint64(63))
+    return np.bitwise_xor.reduceat(flipped, first).view(np.int64) if len(first) else np.empty(0, np.int64)
 
 
 def _lines(docs: DataFrame, least: float) -> DataFrame:
@@ -60,6 +58,7 @@ def _lines(docs: DataFrame, least: float) -> DataFrame:
 
     ``key`` and ``size`` are those of the line's set of words.  ``prefix`` holds its rarest
     words, as many as it takes that two lines with the wanted similarity must share one of them.
+    Words that occur once in all texts stand as 0, and those that occur often are odd numbers.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(_word_ranks(docs))
 
@@ -72,6 +71,8 @@ def _lines(docs: DataFrame, least: float) -> DataFrame:
                 length = found.size - np.ceil(least * found.size - 1e-9).astype(int) + 1
                 ends = np.cumsum(length)
                 taken = np.repeat(found.first - ends + length, length) + np.arange(length.sum())
+                words, common = found.shingles[taken] | np.uint64(1), rank(found.shingles[taken])
+                words = np.where(common == 0, np.uint64(0), words ^ (common <= 8 * np.log2(_FEW)).astype(np.uint64))
                 offsets = pa.array(np.append(0, ends), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -80,15 +81,14 @@ def _lines(docs: DataFrame, least: float) -> DataFrame:
                         pa.array(found.number, pa.int32()),
                         pa.array(found.key.view(np.int64)),
                         pa.array(found.size, pa.int32()),
-                        *[pa.array(s) for s in _sketches(found.shingles, found.first)],
-                        pa.ListArray.from_arrays(offsets, pa.array(found.shingles[taken].view(np.int64))),
+                        pa.array(_sketches(found.shingles, found.first)),
+                        pa.ListArray.from_arrays(offsets, pa.array(words.view(np.int64))),
                     ],
-                    ["doc_id", "text_hash", "line", "key", "size", *[f"sketch{k}" for k in range(_SKETCH)], "prefix"],
+                    ["doc_id", "text_hash", "line", "key", "size", "sketch", "prefix"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sketch = "".join(f"sketch{k} long, " for k in range(_SKETCH))
-    schema = f"doc_id {kind}, text_hash long, line int, key long, size int, {sketch}prefix array<long>"
+    schema = f"doc_id {kind}, text_hash long, line int, key long, size int, sketch long, prefix array<long>"
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)
 
 
@@ -101,7 +101,7 @@ def _stored(df: DataFrame) -> DataFrame:
 
 def _may_be_similar(least: float) -> Column:
     """Whether lines ``x`` and ``y`` that share a word of their prefixes pass the length, position and sketch filters."""
-    differing = sum(F.bit_count(F.col(f"x.sketch{k}").bitwiseXOR(F.col(f"y.sketch{k}"))) for k in range(_SKETCH))
+    differing = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
     sizes = F.col("x.size") + F.col("y.size")
     return may_match("x", "y", least) & (differing * (1 + least) <= sizes * (1 - least) + 1e-9)
 
@@ -109,32 +109,36 @@ def _may_be_similar(least: float) -> Column:
 def _matching_earlier(distinct: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """``(key)`` of those ``distinct`` lines that match one with an earlier ``first`` place.
 
-    All lines that share a word of their prefixes are compared with the earliest of them.
-    Those that match it are settled; only the others are compared with the rest, so that a
-    large group of near-copies takes few comparisons.
+    Lines that share a rare word of their prefixes are compared with each other.  Those that
+    share a common one are compared with the earliest of them first; only lines that match
+    none so far are then compared with the rest, so that a large group of near-copies takes
+    few comparisons.
     """
-    words = distinct.select(F.explode("prefix").alias("key")).groupBy("key").agg(F.count("*").alias("n"))
-    shared = possibly_in(words.where("n > 1"))
-    about = ["key", "size", *[f"sketch{k}" for k in range(_SKETCH)]]
-    met = distinct.select(F.col("first.doc_id").alias("doc_id"), *about, F.posexplode("prefix").alias("pos", "word"))
-    met = _stored(met.where(shared("word")))
+    met = distinct.select("key", "size", "sketch", F.posexplode("prefix").alias("pos", "word")).where("word <> 0")
+    rare, common = met.where("word & 1 = 0"), distinct.where(F.exists("prefix", lambda w: w.bitwiseAND(F.lit(1)) == 1))
+    common = common.select("first", "key", "size", "sketch", F.posexplode("prefix").alias("pos", "word")).where("word & 1 = 1")
     firsts = distinct.select("key", "first")
+    fits = (F.col("x.key") != F.col("y.key")) & _may_be_similar(least)
+
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
 
     def matched(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct().checkpoint()
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        found = similar(pairs, shingle_sets(ends, docs, 0, shingle_words=1).join(ends, "key", "left_semi").checkpoint(), least)
-        found = found.join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
-        return found.where("first_a > first_b").select(F.col("a").alias("key")).distinct().checkpoint()
-
-    heads = met.groupBy("word").agg(F.min(F.struct("doc_id", *about, "pos")).alias("y"))
-    x = met.alias("x").join(heads.alias("head"), "word").select("x.*", "head.y")
-    x = x.select(F.struct(*met.columns).alias("x"), "y").where(F.col("x.key") != F.col("y.key"))
-    settled = matched(x.where(_may_be_similar(least)))
-    rest = met.join(settled, "key", "left_anti").alias("x")
-    earlier = F.struct("x.doc_id") >= F.struct("y.doc_id")
-    pairs = rest.join(met.alias("y"), (F.col("x.word") == F.col("y.word")) & (F.col("x.key") != F.col("y.key")) & earlier & _may_be_similar(least))
-    return settled.unionByName(matched(pairs)).distinct()
+        pairs = pairs.distinct().checkpoint()
+        keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        sets = shingle_sets(keys, docs, 0, shingle_words=1).checkpoint()
+        found = similar(pairs, sets, least).join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
+        later = F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b"))
+        return found.select(later.alias("key")).distinct().checkpoint()
+
+    pairs = rare.alias("x").join(rare.alias("y"), (F.col("x.word") == F.col("y.word")) & (F.col("x.key") < F.col("y.key")) & fits)
+    heads = common.groupBy("word").agg(F.min(F.struct("first", "key", "size", "sketch", "pos")).alias("y"))
+    stars = common.select("word", F.struct("key", "size", "sketch", "pos").alias("x")).join(heads, "word").where(fits)
+    settled = matched(ends(pairs).unionByName(ends(stars)))
+    left = common.join(settled, "key", "left_anti").alias("x")
+    earlier = F.col("x.first") > F.col("y.first")
+    rest = left.join(common.alias("y"), (F.col("x.word") == F.col("y.word")) & earlier & fits)
+    return settled.unionByName(matched(ends(rest))).distinct()
 
 
 def _repeated(docs: DataFrame, least: float) -> DataFrame:
@@ -185,8 +189,12 @@ def remove_repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     # Packed, so that no column of the documents clashes with one of these.
     rows = docs.select(F.struct("*").alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("row.text") == F.col("hash"))
+    gone = _stored(gone)
+    # Only texts that may lose lines are sent to where the line numbers are.
+    concerned = possibly_in(gone.select(F.xxhash64("of", "hash").alias("key")))(F.xxhash64("row.doc_id", F.xxhash64("row.text")))
     changed = F.when(F.col("gone").isNotNull(), F.col("row.text"))
-    cleaned = rows.join(gone, same, "left").select("row", _without_lines(changed, F.col("gone")).alias("left"))
+    cleaned = rows.where(concerned).join(gone, same, "left").select("row", _without_lines(changed, F.col("gone")).alias("left"))
+    cleaned = cleaned.unionByName(rows.where(~concerned).withColumn("left", F.lit(None).cast("string")))
     columns = {name: F.col(f"row.`{name}`") for name in docs.columns}
     if "n_chars" in columns:
         size = F.char_length("left").cast(docs.schema["n_chars"].dataType)
