@@ -126,7 +126,7 @@ def _matching_earlier(distinct: DataFrame, docs: DataFrame, least: float) -> Dat
     def matched(pairs: DataFrame) -> DataFrame:
         pairs = pairs.distinct().checkpoint()
         keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        sets = shingle_sets(keys, docs, 0, shingle_words=1).checkpoint()
+        sets = shingle_sets(keys, docs, 0, shingle_words=1)  # not stored: both joins below use its one shuffle
         found = similar(pairs, sets, least).join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
         later = F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b"))
         return found.select(later.alias("key")).distinct().checkpoint()
