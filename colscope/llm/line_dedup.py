@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from colscope.llm.pieces import SIMILARITY, cut, may_match, possibly_in, shingle_sets, similar
 from colscope.llm.words import ngram_hashes, word_hashes
-from colscope.session import run_folder
+from colscope.session import dropped_shuffles, run_folder
 
 #: Words are counted in a table of this fixed size, one byte each.
 _COUNTERS = 1 << 24
@@ -93,9 +93,10 @@ def _lines(docs: DataFrame, least: float) -> DataFrame:
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    """``df``, computed once; Parquet files take less space than a checkpoint."""
+    """``df``, computed once; Parquet files take less space than a checkpoint, and what was shuffled for them goes."""
     folder = run_folder(df.sparkSession, "line_dedup")
-    df.write.parquet(folder)
+    with dropped_shuffles(df.sparkSession):
+        df.write.parquet(folder)
     return df.sparkSession.read.parquet(folder)
 
 
@@ -114,9 +115,8 @@ def _matching_earlier(distinct: DataFrame, docs: DataFrame, least: float) -> Dat
     none so far are then compared with the rest, so that a large group of near-copies takes
     few comparisons.
     """
-    met = distinct.select("key", "size", "sketch", F.posexplode("prefix").alias("pos", "word")).where("word <> 0")
-    rare, common = met.where("word & 1 = 0"), distinct.where(F.exists("prefix", lambda w: w.bitwiseAND(F.lit(1)) == 1))
-    common = common.select("first", "key", "size", "sketch", F.posexplode("prefix").alias("pos", "word")).where("word & 1 = 1")
+    met = distinct.select("first", "key", "size", "sketch", F.posexplode("prefix").alias("pos", "word"))
+    rare, common = met.where("word <> 0 and word & 1 = 0").drop("first"), met.where("word & 1 = 1")
     firsts = distinct.select("key", "first")
     fits = (F.col("x.key") != F.col("y.key")) & _may_be_similar(least)
 
@@ -124,12 +124,14 @@ def _matching_earlier(distinct: DataFrame, docs: DataFrame, least: float) -> Dat
         return pairs.select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
 
     def matched(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.distinct().checkpoint()
+        pairs = _stored(pairs.distinct())
+        if pairs.isEmpty():
+            return pairs.select(F.col("a").alias("key"))
         keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
         sets = shingle_sets(keys, docs, 0, shingle_words=1)  # not stored: both joins below use its one shuffle
         found = similar(pairs, sets, least).join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
         later = F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b"))
-        return found.select(later.alias("key")).distinct().checkpoint()
+        return _stored(found.select(later.alias("key")).distinct())
 
     pairs = rare.alias("x").join(rare.alias("y"), (F.col("x.word") == F.col("y.word")) & (F.col("x.key") < F.col("y.key")) & fits)
     heads = common.groupBy("word").agg(F.min(F.struct("first", "key", "size", "sketch", "pos")).alias("y"))

@@ -1,4 +1,9 @@
+import glob
 import random
+import tempfile
+import time
+
+from pyspark.sql import functions as F
 
 from colscope.llm import line_dedup
 
@@ -76,3 +81,20 @@ def test_large_groups_of_near_copies_keep_their_first_line(spark):
     rows = [(k, " ".join([f"w{j}" for j in range(20)] + [f"own{k}"])) for k in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r.doc_id for r in line_dedup.repeated_lines(docs).collect()) == list(range(1, 3000))
+
+
+def test_a_finished_step_leaves_no_shuffle_files(spark):
+    def files():
+        return set(glob.glob(f"{tempfile.gettempdir()}/blockmgr-*/*/shuffle_*.data"))
+
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    before = files()
+    counts.collect()
+    after = files()
+    assert after - before
+    line_dedup._stored(counts)
+    for _ in range(100):  # files are deleted in the background
+        if not files() - after:
+            break
+        time.sleep(0.1)
+    assert not files() - after
