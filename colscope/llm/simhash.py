@@ -14,6 +14,8 @@ from colscope.functions.graph import connected_components
 
 #: Shingles whose bits are counted at a time, so that long texts need little memory.
 _SHINGLES = 1 << 16
+#: Two ways to halve a fingerprint: its lower bits, and every other bit.
+_HALVES = (0xFFFFFFFF, 0x5555555555555555)
 
 
 def fingerprint(text: str | None, shingle_words: int = 3, seed: int = 42) -> int:
@@ -70,21 +72,23 @@ def _variants(masks: list[int]) -> Column:
     return F.explode(F.transform(F.lit(masks), lambda m: F.col("fingerprint").bitwiseXOR(m.cast("long"))))
 
 
-def _with_company(prints: DataFrame) -> DataFrame:
-    """Fingerprints that agree with another one on a half but for one bit; all others have no link.
+def _with_company(prints: DataFrame, half: int) -> DataFrame:
+    """Fingerprints that agree with another one, but for one bit, on the bits of ``half`` or on the others; all others have no link.
 
-    Up to three differing bits leave at most one of them in one of the halves.
+    Up to three differing bits leave at most one of them in one of the halves.  Two halves that
+    differ in one bit differ in parity, so only those with an odd number of set bits go to their neighbours.
     """
-    low = F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF))
-    high = F.shiftrightunsigned("fingerprint", 32)
-    near = F.lit([0, *(1 << b for b in range(32))])
-    keys = F.concat(
-        F.transform(near, lambda m: low.bitwiseXOR(m.cast("long"))),
-        F.transform(near, lambda m: -1 - high.bitwiseXOR(m.cast("long"))),
-    )
-    halves = prints.select("fingerprint", F.explode(keys).alias("half"))
-    shared = halves.groupBy("half").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("a < b")
-    return halves.join(shared.select("half"), "half", "left_semi").select("fingerprint").distinct()
+
+    def keys(mask: int) -> Column:
+        own = F.col("fingerprint").bitwiseAND(F.lit(_signed(mask)))
+        flips = F.lit([_signed(1 << b) for b in range(64) if mask >> b & 1])
+        near = F.transform(flips, lambda m: F.struct(own.bitwiseXOR(m.cast("long")).alias("half"), F.lit(False).alias("own")))
+        alone = F.array(F.struct(own.alias("half"), F.lit(True).alias("own")))
+        return F.when(F.bit_count(own) % 2 == 1, F.concat(alone, near)).otherwise(alone)
+
+    halves = prints.select("fingerprint", F.inline(F.concat(keys(half), keys(~half & ((1 << 64) - 1)))))
+    shared = halves.groupBy("half").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"), F.max("own").alias("met"))
+    return halves.join(shared.where("a < b and met").select("half"), "half", "left_semi").select("fingerprint").distinct()
 
 
 def links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
@@ -102,7 +106,9 @@ def links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     if not 0 <= max_distance <= 3:
         raise ValueError("max_distance must be 0 to 3: balls of variants grow too large beyond")
     reach, further = max_distance // 2, (max_distance + 1) // 2
-    company = _with_company(prints).checkpoint()
+    company = prints
+    for half in _HALVES:  # chance neighbours on one half grow with the square of the prints, and few of them pass twice
+        company = _with_company(company, half).checkpoint()
     near = company.select("fingerprint", _variants([m for r in range(reach + 1) for m in _flips(r)]).alias("variant"))
     lowest = near.groupBy("variant").agg(F.min("fingerprint").alias("lowest"))
     met = near

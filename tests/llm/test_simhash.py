@@ -62,6 +62,12 @@ def test_links_join_everything_within_the_distance(spark):
         assert group == brute_groups(prints, distance)
 
 
+def test_only_prints_within_a_bit_on_a_half_are_looked_at_further(spark):
+    prints = [(1 << 40) + 1, (5 << 50) + 2, (77 << 32) + 0xFFF0, (3 << 60 >> 1) + 0xFFF1]  # the first two differ in two lower bits
+    table = spark.createDataFrame([(v,) for v in prints], "fingerprint long")
+    assert {r.fingerprint for r in simhash._with_company(table, 0xFFFFFFFF).collect()} == set(prints[2:])
+
+
 def test_copies_and_odd_rows_get_a_group(spark):
     text = " ".join(f"word{i}" for i in range(400))
     rows = [(5, text), (2, text.upper()), (9, text + " end"), (7, "other words stand here"), (None, text), (8, None), (6, ""), (7, "other words stand here")]
