@@ -161,3 +161,13 @@ def test_stream_load_equals_batch_load_and_survives_restart(spark, tmp_path):
     again = {r["doc_id"]: r.asDict() for r in stream_catalog_load(spark, str(flat), out, ckpt).collect()}
     assert again == batch
     assert spark.read.parquet(f"{out}/columns").count() == spark.read.parquet(str(tmp_path / "batch" / "columns")).count()
+
+
+def test_few_parsed_documents_are_held_at_a_time():
+    import pandas as pd
+
+    from colscope.sources import documents
+
+    docs = pd.DataFrame({"doc_id": [str(k) for k in range(1050)], "content": "DatasetMetadata: {}\nColumn: []", "written_at": None})
+    parts = list(documents._parse_batches(iter([docs])))
+    assert max(map(len, parts)) <= 100 and pd.concat(parts)["doc_id"].tolist() == docs["doc_id"].tolist()
