@@ -251,3 +251,22 @@ def test_stream_search_equals_batch(spark, tmp_path):
     assert streamed == batch
     again = {r["query_id"]: r.asDict() for r in stream_pattern_search(spark, str(flat), cols, ds, out, ckpt).collect()}
     assert again == batch
+
+
+def test_links_of_a_large_group_are_few_and_connect_it():
+    import numpy as np
+    import pandas as pd
+
+    from colscope.functions import vectors
+
+    rng = np.random.default_rng(4)
+    vecs = np.ones((600, 64)) + rng.normal(size=(600, 64)) * 0.1
+    vecs[300:] *= np.where(np.arange(64) < 32, 1, -1)
+    records = pd.DataFrame({"object_id": [f"{k:03d}" for k in range(600)], "vec": list(vecs)})
+    found = vectors._link_block(0.85)(records.rename(columns={"object_id": "query_id"}), records)
+    assert len(found) < 2 * len(records)
+    group = {name: name for name in records["object_id"]}
+    for _ in range(5):
+        for a, b in zip(found["query_id"], found["object_id"]):
+            group[a] = group[b] = min(group[a], group[b])
+    assert group == {f"{k:03d}": "000" if k < 300 else "300" for k in range(600)}
