@@ -85,3 +85,16 @@ def test_stream_counts_equal_batch_and_survive_replay(spark, tmp_path):
     assert first == batch
     again = {r["column_name"]: r.asDict() for r in stream_column_stats(spark, str(src), "t", out, ckpt).collect()}
     assert again == batch
+
+
+def test_stream_takes_many_small_files_in_one_batch(spark, tmp_path):
+    from colscope.sources.tables import read_stream
+
+    src, sizes = str(tmp_path / "src"), []
+    spark.range(60).repartition(6).write.parquet(src)
+    query = (
+        read_stream(spark, src).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+        .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    assert sizes == [60]
