@@ -270,3 +270,23 @@ def test_links_of_a_large_group_are_few_and_connect_it():
         for a, b in zip(found["query_id"], found["object_id"]):
             group[a] = group[b] = min(group[a], group[b])
     assert group == {f"{k:03d}": "000" if k < 300 else "300" for k in range(600)}
+
+
+def test_only_the_kinds_asked_for_are_searched(spark):
+    vec = [1.0] * 64
+    reqs = spark.createDataFrame(
+        [(1, "column_similarity", vec), (2, "dataset_context", vec), (3, None, vec)], "query_id long, search_type string, embedding array<float>"
+    )
+    cols = spark.createDataFrame(
+        [("c", "n", "t", "b", "s", "d", vec)],
+        "object_id string, column_name string, parent_table string, business_name string, semantic_type string, description string, embedding array<float>",
+    )
+    sets = spark.createDataFrame(
+        [("d", "t", "a.t", "d", "[]", vec)],
+        "object_id string, table_name string, athena_table_name string, description string, answerable_questions string, embedding array<float>",
+    )
+    columns, datasets = search.hits_asked_for(reqs, cols, sets)
+    assert sorted(r["query_id"] for r in columns.collect()) == [1, 3]
+    assert sorted(r["query_id"] for r in datasets.collect()) == [2, 3]
+    found = {r["query_id"]: (r["column_hits"], r["dataset_hits"]) for r in search.pattern_search(reqs, cols, sets).collect()}
+    assert found == {1: (1, 0), 2: (0, 1), 3: (1, 1)}
