@@ -249,6 +249,9 @@ def test_stream_search_equals_batch(spark, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     streamed = {r["query_id"]: r.asDict() for r in stream_pattern_search(spark, str(flat), cols, ds, out, ckpt).collect()}
     assert streamed == batch
+    asked = {r["query_id"]: r["search_type"] for r in spark.read.parquet(str(flat)).collect()}
+    kinds = {(r["kind"], asked[r["query_id"]]) for r in spark.read.parquet(f"{out}/hits").collect()}
+    assert kinds == {("column", t) for t in types if t != "dataset_context"} | {("dataset", t) for t in types if t != "column_similarity"}
     again = {r["query_id"]: r.asDict() for r in stream_pattern_search(spark, str(flat), cols, ds, out, ckpt).collect()}
     assert again == batch
 
@@ -290,3 +293,27 @@ def test_only_the_kinds_asked_for_are_searched(spark):
     assert sorted(r["query_id"] for r in datasets.collect()) == [2, 3]
     found = {r["query_id"]: (r["column_hits"], r["dataset_hits"]) for r in search.pattern_search(reqs, cols, sets).collect()}
     assert found == {1: (1, 0), 2: (0, 1), 3: (1, 1)}
+
+
+def test_best_records_over_many_tiles_equal_a_full_sort(monkeypatch):
+    import numpy as np
+    import pandas as pd
+
+    from colscope.functions import vectors
+
+    monkeypatch.setattr(vectors, "TILE_REQUESTS", 7)
+    monkeypatch.setattr(vectors, "TILE_RECORDS", 16)
+    rng = np.random.default_rng(8)
+    held = rng.normal(size=(150, 64)).astype(np.float32) + 1
+    held[100:] = held[:50]  # stored twice, so they tie
+    ids = [f"{k:03d}" for k in rng.permutation(150)]
+    asked = rng.normal(size=(20, 64)).astype(np.float32) + 1
+    asked[3] = -1  # finds nothing
+    records = pd.DataFrame({"object_id": ids, "vec": list(held)})
+    found = vectors._top_block(5, 0.45)(pd.DataFrame({"query_id": range(20), "vec": list(asked)}), records)
+    q, r = asked.astype(float), held.astype(float)
+    near = np.round((q / np.linalg.norm(q, axis=1, keepdims=True)) @ (r / np.linalg.norm(r, axis=1, keepdims=True)).T, 12)
+    for query in range(20):
+        best = sorted((-s, i) for s, i in zip(near[query], ids) if s > 0.45)[:5]
+        assert found[found["query_id"] == query]["object_id"].tolist() == [i for _, i in best]
+    assert 3 not in set(found["query_id"]) and len(found) > 50
