@@ -87,6 +87,22 @@ def test_stream_counts_equal_batch_and_survive_replay(spark, tmp_path):
     assert again == batch
 
 
+def test_stream_counts_add_up_over_batches_without_running_state(spark, tmp_path):
+    from colscope.streaming.stats_stream import _store_counts
+
+    src, out, ckpt = (str(tmp_path / name) for name in ("src", "out", "ckpt"))
+    first = spark.createDataFrame([(1, "a"), (1, None), (2, "x" * 500)], "k int, s string")
+    first.write.parquet(src)
+    _store_counts("t", f"{out}/batch_counts")(first, 0)  # as if a first run had stopped before it noted the batch as done
+    for added in (None, [(1, "a"), (3, "x" * 500)], [(3, None)]):
+        if added:
+            spark.createDataFrame(added, "k int, s string").write.mode("append").parquet(src)
+        found = stream_column_stats(spark, src, "t", out, ckpt).collect()
+        whole = profile.column_stats({"t": spark.read.parquet(src)}).collect()
+        assert sorted(found) == sorted(whole)
+    assert not (tmp_path / "ckpt" / "state").exists()
+
+
 def test_stream_takes_many_small_files_in_one_batch(spark, tmp_path):
     from colscope.sources.tables import read_stream
 
