@@ -114,3 +114,15 @@ def test_stream_takes_many_small_files_in_one_batch(spark, tmp_path):
     )
     query.awaitTermination()
     assert sizes == [60]
+
+
+def test_stream_reads_a_table_of_one_file_by_its_uri(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    (tmp_path / "in").mkdir()
+    for name, rows in (("t.parquet", 3), ("other.parquet", 5)):
+        pq.write_table(pa.table({"k": list(range(rows))}), tmp_path / "in" / name)
+    for n, scheme in enumerate(("file://", "")):
+        found = stream_column_stats(spark, f"{scheme}{tmp_path}/in/t.parquet", "t", str(tmp_path / f"out{n}"), str(tmp_path / f"ckpt{n}")).collect()
+        assert [(r["row_count"], r["distinct_count"]) for r in found] == [(3, 3)]
