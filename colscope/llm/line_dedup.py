@@ -5,17 +5,19 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.llm.pieces import SIMILARITY, cut, may_match, possibly_in, shingle_sets, similar
+from colscope.llm.pieces import SIMILARITY, cut, marked, may_match, possibly_in, similar
 from colscope.llm.words import ngram_hashes, word_hashes
 from colscope.session import dropped_shuffles, run_folder
 
 #: Words are counted in a table of this fixed size, one byte each.
 _COUNTERS = 1 << 24
-_BLOCKS = 64
+#: The table is added up in so many blocks; a place in one fits 16 bits.
+_BLOCKS = 1024
 #: Lines that share a word which is no more common than this are all compared with each other.
 _FEW = 500
 
@@ -27,20 +29,28 @@ def _word_ranks(docs: DataFrame) -> np.ndarray:
     are taken depends on this table, but what the join finds doesn't.
     """
 
+    size = _COUNTERS // _BLOCKS
+
     def count(batches):
         for batch in batches:
             texts = word_hashes((t.as_py() or "").encode("utf-8", "replace").lower() for t in batch.column(0))
             words = ngram_hashes(np.concatenate([np.empty(0, np.uint64), *texts]), 1)
             found, n = np.unique((words % np.uint64(_COUNTERS)).astype(np.int32), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n, pa.int64())], ["counter", "n"])
+            blocks, first = np.unique(found // size, return_index=True)
+            places = [p.tobytes() for p in np.split((found % size).astype(np.uint16), first[1:])]
+            counts = [c.tobytes() for c in np.split(n.astype(np.uint32), first[1:])]
+            columns = [pa.array(blocks, pa.int32()), pa.array(places[: len(blocks)], pa.binary()), pa.array(counts[: len(blocks)], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "places", "counts"])
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        ranks = np.zeros(_COUNTERS // _BLOCKS, dtype=np.uint8)
-        ranks[rows["counter"] % len(ranks)] = np.minimum(8 * np.log2(rows["n"]), 255)
-        return pd.DataFrame({"block": [rows["counter"].iloc[0] // len(ranks)], "ranks": [ranks.tobytes()]})
-
-    counts = docs.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    blocks = counts.groupBy(F.floor(F.col("counter") / (_COUNTERS // _BLOCKS))).applyInPandas(pack, "block long, ranks binary")
+        total = np.zeros(size, dtype=np.int64)
+        for places, counts in zip(rows["places"], rows["counts"]):
+            total[np.frombuffer(places, dtype=np.uint16)] += np.frombuffer(counts, dtype=np.uint32)
+        ranks = np.minimum(8 * np.log2(np.maximum(total, 1)), 255).astype(np.uint8)
+        return pd.DataFrame({"block": [rows["block"].iloc[0]], "ranks": [ranks.tobytes()]})
+
+    counts = docs.select("text").mapInArrow(count, "block int, places binary, counts binary")
+    blocks = counts.groupBy("block").applyInPandas(pack, "block int, ranks binary")
     table = np.zeros((_BLOCKS, _COUNTERS // _BLOCKS), dtype=np.uint8)
     for row in blocks.toLocalIterator():
         table[row["block"]] = np.frombuffer(row["ranks"], dtype=np.uint8)
@@ -107,6 +117,36 @@ def _may_be_similar(least: float) -> Column:
     return may_match("x", "y", least) & (differing * (1 + least) <= sizes * (1 - least) + 1e-9)
 
 
+def _word_sets(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(key, shingles)``, the sets of words of the lines at ``places`` (``text_hash, line``), and of a few others.
+
+    Texts are read again, so that the sets of all other lines are never stored; only the lines asked for are cut into words.
+    """
+    wanted = marked(places.select(F.col("text_hash").bitwiseXOR(F.col("line").cast("long")).alias("key")))
+
+    def run(batches):
+        for batch in batches:
+            texts = batch.column(1)
+            n_lines = pc.add(pc.count_substring(texts, "\n"), 1).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            text = np.repeat(np.arange(len(texts)), n_lines)
+            line = np.arange(len(text)) - np.repeat(np.cumsum(n_lines) - n_lines, n_lines)
+            place = batch.column(0).to_numpy()[text] ^ line
+            pick = np.flatnonzero(wanted(place))
+            pick = np.sort(pick[np.unique(place[pick], return_index=True)[1]])  # copies of a text have the same lines
+            lines, last, parts = [], -1, []
+            for t, k in zip(text[pick].tolist(), line[pick].tolist()):
+                if t != last:
+                    last, parts = t, texts[t].as_py().split("\n")
+                lines.append(parts[k])
+            for _, found in cut(pa.array(lines, pa.large_string()), shingle_words=1):
+                offsets = pa.array(np.append(found.first, len(found.shingles)), pa.int32())
+                sets = pa.ListArray.from_arrays(offsets, pa.array(found.shingles.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(found.key.view(np.int64)), sets], ["key", "shingles"])
+
+    texts = docs.select(F.xxhash64("text"), "text")
+    return texts.mapInArrow(run, "key long, shingles array<long>").dropDuplicates(["key"])
+
+
 def _matching_earlier(distinct: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """``(key)`` of those ``distinct`` lines that match one with an earlier ``first`` place.
 
@@ -128,8 +168,9 @@ def _matching_earlier(distinct: DataFrame, docs: DataFrame, least: float) -> Dat
         if pairs.isEmpty():
             return pairs.select(F.col("a").alias("key"))
         keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        sets = shingle_sets(keys, docs, 0, shingle_words=1)  # not stored: both joins below use its one shuffle
-        found = similar(pairs, sets, least).join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
+        places = _stored(firsts.join(keys, "key"))
+        sets = _word_sets(places.select("first.text_hash", "first.line"), docs)  # not stored: both joins below use its one shuffle
+        found = similar(pairs, sets, least).join(places.toDF("a", "first_a"), "a").join(places.toDF("b", "first_b"), "b")
         later = F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b"))
         return _stored(found.select(later.alias("key")).distinct())
 

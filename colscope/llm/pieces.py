@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,6 +43,26 @@ def _cuts(words: np.ndarray, reach: int) -> np.ndarray:
     return words == lowest
 
 
+def _order(owner: np.ndarray, runs: np.ndarray, ranks: np.ndarray | None) -> np.ndarray:
+    """The order by owner, rank (a byte, if given) and hash.
+
+    All three are packed into one number, which sorts much faster; where that leaves out bits
+    of hashes that matter, they are sorted in full.
+    """
+    if not len(runs):
+        return np.empty(0, np.int64)
+    above = int(owner.max()).bit_length() + (0 if ranks is None else 8)
+    packed = owner.astype(np.uint64)
+    if ranks is not None:
+        packed = packed << np.uint64(8) | ranks
+    packed = packed << np.uint64(64 - above) | runs >> np.uint64(above) if above else runs
+    order = np.argsort(packed)
+    packed, sorted_runs = packed[order], runs[order]
+    if ((packed[1:] == packed[:-1]) & (sorted_runs[1:] != sorted_runs[:-1])).any():
+        return np.lexsort((runs, owner) if ranks is None else (runs, ranks, owner))
+    return order
+
+
 def _pieces(texts: list[bytes], passage_reach: int, rank=None, shingle_words: int = SHINGLE_WORDS) -> Pieces:
     joined = b"\n".join(texts)
     words, starts = hashes_and_starts(joined)
@@ -62,7 +83,7 @@ def _pieces(texts: list[bytes], passage_reach: int, rank=None, shingle_words: in
             short = np.flatnonzero(length == n)
             whole = ngram_hashes(words[(begin[short][:, None] + np.arange(n)).reshape(-1)], n)[::n]
             owner, runs = np.append(owner, short), np.append(runs, whole)
-    order = np.lexsort((runs, owner) if rank is None else (runs, rank(runs), owner))
+    order = _order(owner, runs, None if rank is None else rank(runs))
     owner, runs = owner[order], runs[order]
     once = (np.diff(owner, prepend=-1) != 0) | (np.diff(runs.view(np.int64), prepend=0) != 0)
     owner, runs = owner[once], runs[once]
@@ -110,16 +131,22 @@ def _bit_table(keys: DataFrame) -> np.ndarray:
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         bits = np.zeros(per_block, dtype=np.uint8)
         bits[rows["bit"].to_numpy() % per_block] = 1
-        return pd.DataFrame({"block": [rows["bit"].iloc[0] // per_block], "bits": [np.packbits(bits).tobytes()]})
+        return pd.DataFrame({"block": [rows["bit"].iloc[0] // per_block], "bits": [zlib.compress(np.packbits(bits).tobytes(), 1)]})
 
     places = keys.select(F.pmod("key", F.lit(_BITS)).alias("bit")).distinct()
     blocks = places.groupBy(F.floor(F.col("bit") / per_block)).applyInPandas(fill, "block long, bits binary").toPandas()
     table = np.zeros((_BLOCKS, per_block // 8), dtype=np.uint8)
     for block, bits in zip(blocks["block"], blocks["bits"]):
-        table[block] = np.frombuffer(bits, dtype=np.uint8)
+        table[block] = np.frombuffer(zlib.decompress(bits), dtype=np.uint8)
     return table.reshape(-1)
 
 
+def marked(keys: DataFrame):
+    """The test of ``possibly_in`` as a function of NumPy arrays, for use within tasks."""
+    wanted = keys.sparkSession.sparkContext.broadcast(_bit_table(keys))
+    return lambda values: _marked(wanted.value, values)
+
+
 def possibly_in(keys: DataFrame):
     """A filter for columns of longs that passes all of ``keys`` (``key``) and keeps nearly all others back.
 

@@ -18,8 +18,14 @@ ALNUM_BYTES = bytes(
 _PIECE = 1 << 20
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
+_SPACE_BYTES = _SPACES.tobytes()
 _BYTE_CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_BLOCK_BITS = 14
+_BLOCK = 1 << _BLOCK_BITS
+#: Powers of the factor from 1 on, and of its inverse from 0 on.
+_POWERS = np.cumprod(np.full(_BLOCK, _FACTOR))
+_INVERSES = np.cumprod(np.append(np.uint64(1), np.full(_BLOCK - 1, np.uint64(pow(int(_FACTOR), -1, 1 << 64)))))
 
 
 def ascii_lower(text: Column) -> Column:
@@ -42,16 +48,26 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def hashes_and_starts(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash and the start of every word of ``data``, words parted by white space."""
+    """A 64-bit hash and the start of every word of ``data``, words parted by white space.
+
+    A word's hash is a polynomial of its bytes, taken as the difference of two running sums.
+    """
     codes = np.frombuffer(data, dtype=np.uint8)
-    inside = np.flatnonzero(~_SPACES[codes])
-    if not inside.size:
+    spaces = np.frombuffer(data.translate(_SPACE_BYTES), dtype=bool)
+    edges = np.flatnonzero(np.diff(spaces, prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    if not starts.size:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    first = np.flatnonzero(np.diff(inside, prepend=-2) > 1)
-    sizes = np.diff(first, append=inside.size)
-    offset = np.arange(inside.size) - np.repeat(first, sizes)
-    powers = np.cumprod(np.full(int(sizes.max()), _FACTOR))
-    return mixed(np.add.reduceat(_BYTE_CODES[codes[inside]] * powers[offset], first)), inside[first]
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    for at in range(0, len(codes), _BLOCK):  # each block fits the cache
+        terms = _BYTE_CODES.take(codes[at : at + _BLOCK], mode="clip")
+        terms *= _POWERS[: len(terms)]
+        terms *= np.uint64(pow(int(_FACTOR), at, 1 << 64))
+        terms[:1] += sums[at : at + 1]
+        np.cumsum(terms, out=sums[at + 1 : at + 1 + len(terms)])
+    far = np.array([pow(int(_FACTOR), -at, 1 << 64) for at in range(0, len(codes), _BLOCK)], dtype=np.uint64)
+    shift = far[starts >> _BLOCK_BITS] * _INVERSES[starts & (_BLOCK - 1)]
+    return mixed((sums[ends] - sums[starts]) * shift), starts
 
 
 def word_hashes(texts: Iterable[bytes]) -> list[np.ndarray]:

@@ -3,9 +3,10 @@ import random
 import tempfile
 import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from colscope.llm import line_dedup
+from colscope.llm import line_dedup, pieces
 
 
 def brute_force(rows, least):
@@ -98,3 +99,19 @@ def test_a_finished_step_leaves_no_shuffle_files(spark):
             break
         time.sleep(0.1)
     assert not files() - after
+
+
+def test_only_the_lines_asked_for_are_cut_into_words(spark):
+    docs = spark.createDataFrame([(1, "a b\n\nc d e\nf"), (2, None), (3, "g h"), (4, "a b\n\nc d e\nf")], "doc_id long, text string")
+    places = docs.where("doc_id = 1").select(F.xxhash64("text").alias("text_hash"), F.lit(2).alias("line"))
+    assert [len(r.shingles) for r in line_dedup._word_sets(places, docs).collect()] == [3]
+
+
+def test_words_are_ordered_by_line_rank_and_hash_even_if_their_first_bits_agree():
+    rng = np.random.default_rng(1)
+    owner, ranks = np.sort(rng.integers(0, 50, 3000)), rng.integers(0, 4, 3000).astype(np.uint8)
+    for hashes in (rng.integers(0, 2**63, 3000, dtype=np.uint64), rng.integers(0, 40, 3000, dtype=np.uint64)):
+        for given in (None, ranks):
+            wanted = np.lexsort((hashes, owner) if given is None else (hashes, given, owner))
+            found = pieces._order(owner, hashes, given)
+            assert (hashes[found] == hashes[wanted]).all() and (owner[found] == owner[wanted]).all()
