@@ -178,14 +178,22 @@ def train_on(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS)
     """Train on at most ``sample_rows`` labelled documents, those whose ids hash lowest.
 
     ``docs`` holds ``doc_id, text`` and ``labels`` ``doc_id, toxic``; rows without a label or
-    an id are not used.
+    an id are not used.  The sample is bounded, so one task fits the model; only its weights come to the driver.
     """
     draw = F.xxhash64("doc_id", F.lit("toxicity"))
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(draw, "doc_id").limit(sample_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-    found = rows.orderBy("doc_id").toPandas()
-    return train(found["text"].where(found["text"].notna(), None).tolist(), found["toxic"].astype(int).tolist())
+
+    def fit(found: pd.DataFrame) -> pd.DataFrame:
+        found = found.sort_values("doc_id")
+        model = train(found["text"].where(found["text"].notna(), None).tolist(), found["toxic"].astype(int).tolist())
+        return pd.DataFrame({"weights": [model.weights.tobytes()], "slope": [model.scale[0]], "shift": [model.scale[1]]})
+
+    fitted = rows.groupBy().applyInPandas(fit, "weights binary, slope double, shift double").collect()
+    if not fitted:
+        return train([], [])
+    return ToxicityModel(np.frombuffer(fitted[0]["weights"]), (fitted[0]["slope"], fitted[0]["shift"]))
 
 
 def with_scores(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
