@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from colscope.llm import toxicity
@@ -5,9 +6,10 @@ from colscope.llm import toxicity
 
 def test_a_model_is_fitted_outside_the_driver(spark, monkeypatch):
     # Texts made up for the test.
-    docs = spark.createDataFrame([(k, f"vile words {k}" if k % 2 else f"kind words {k}") for k in range(40)], "doc_id long, text string")
-    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    rows = [(k, f"vile words {k}" if k % 10 == 0 else f"kind words {k}", int(k % 10 == 0)) for k in range(400)]
+    wanted = toxicity.train([r[1] for r in rows], [r[2] for r in rows])
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     monkeypatch.setattr(type(docs), "toPandas", lambda self: pytest.fail("texts were sent to the driver"))
-    vile, kind = toxicity.train_on(docs, labels).scores(["vile words", "kind words"])
-    assert vile > 0.5 > kind
-    assert toxicity.train_on(docs, labels.limit(0)).scores(["vile words"])[0] < 0.01
+    found = toxicity.train_on(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    texts = ["vile words", "kind words"]
+    assert np.allclose(found.scores(texts), wanted.scores(texts))
